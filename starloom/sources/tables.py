@@ -67,17 +67,18 @@ def publish_table(df: DataFrame, database: str, table: str, location: str) -> st
     return path
 
 
-def mark_complete(spark: SparkSession, root: str, token: str) -> None:
-    """Record that everything below ``root`` was written by the build ``token``."""
-    spark.createDataFrame([(token,)], "build string").coalesce(1).write.mode("overwrite").json(
-        f"{root.rstrip('/')}/_complete"
-    )
+def mark_build(spark: SparkSession, root: str, token: str, status: str) -> None:
+    """Record the state (``building`` or ``complete``) of the build ``token`` of ``root``."""
+    spark.createDataFrame([(token, status)], "build string, status string").coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{root.rstrip('/')}/_complete")
 
 
 def completed_build(spark: SparkSession, root: str) -> str | None:
-    """The build token of a completed ``root``, or None if it never completed."""
+    """The token of the build that completed ``root``, or None if none did."""
     try:
-        rows = spark.read.schema("build string").json(f"{root.rstrip('/')}/_complete").collect()
+        rows = spark.read.schema("build string, status string").json(f"{root.rstrip('/')}/_complete").collect()
     except AnalysisException:
         return None
-    return rows[0]["build"] if rows else None
+    done = [r["build"] for r in rows if r["status"] == "complete"]
+    return done[0] if done else None
