@@ -240,7 +240,7 @@ def _report(spark: SparkSession, tables_dir: str, name: str, output_root: str |
     path = f"{_root(spark, 'reports', output_root)}/{name}"
     write_parquet(city_reports.CITY_REPORTS[name](star), path)
     stored = spark.read.parquet(path)
-    order = city_reports.REPORT_ORDER.get(name)
+    order = city_reports.report_order(name)
     return stored.orderBy(*order) if order else stored
 
 

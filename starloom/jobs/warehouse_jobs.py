@@ -137,5 +137,5 @@ def rebuild_warehouse(spark: SparkSession, tables_dir: str, output_root: str | N
     )
     if completed_build(spark, root) is None:
         raise RuntimeError(f"warehouse at {root} did not complete")
-    order = city_reports.REPORT_ORDER["avg_cost_by_city_cuisine"]
+    order = city_reports.report_order("avg_cost_by_city_cuisine")
     return spark.read.parquet(f"{root}/reports/avg_cost_by_city_cuisine").orderBy(*order)

@@ -112,15 +112,18 @@ CITY_REPORTS = {
     "top_cost_by_city": top_cost_by_city,
 }
 
-# Sort order each stored report is read back in; None for unordered reports.
-REPORT_ORDER = {
-    "avg_cost_by_city_cuisine": [
-        F.col("city").asc(),
-        F.col("average_cost_of_2_based_on_cuisines").desc_nulls_last(),
-        F.col("cuisines").asc(),
-    ],
-    "min_rating_by_city_delivery": [F.col("city").asc(), F.col("has_online_delivery").desc()],
-}
+def report_order(name: str) -> list | None:
+    """Sort order a stored report is read back in; None for unordered reports."""
+    if name == "avg_cost_by_city_cuisine":
+        return [
+            F.col("city").asc(),
+            F.col("average_cost_of_2_based_on_cuisines").desc_nulls_last(),
+            F.col("cuisines").asc(),
+        ]
+    if name == "min_rating_by_city_delivery":
+        return [F.col("city").asc(), F.col("has_online_delivery").desc()]
+    return None
+
 
 # Flat-table statements of what each report returns, for DuckDB over a view
 # ``outlet_listings``.  Each file line counts once.
