@@ -236,7 +236,8 @@ def tag_rows_uniquely(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, tables_dir: str, name: str, output_root: str | None) -> DataFrame:
-    star = _star(spark, tables_dir)
+    # Reports read only the fact's keys and measures, so the fact id is not built.
+    star = build_star(_stage_rows(spark, tables_dir), number_fact=False)
     path = f"{_root(spark, 'reports', output_root)}/{name}"
     write_parquet(city_reports.CITY_REPORTS[name](star), path)
     stored = spark.read.parquet(path)

@@ -141,11 +141,14 @@ def build_fact(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     key_order: Sequence[str] = FACT_KEY_ORDER,
     measures: Sequence[str] = MEASURES,
+    number: bool = True,
 ) -> DataFrame:
     """The fact: ``fact_id``, one key per dimension in ``key_order``, the measures.
 
     ``order_within_name`` are staged columns that order rows sharing a
-    restaurant name; they must make the order total.
+    restaurant name; they must make the order total.  With ``number`` false the
+    fact has no ``fact_id`` and needs no global sort, which is all that reports
+    over the keys require.
     """
     keep = list(key_order) + list(measures) + list(order_within_name)
     fact = staged.select(*keep)
@@ -154,10 +157,11 @@ def build_fact(
     for attribute in sorted(key_order, key=lambda a: dimension_rows.get(a, 0)):
         small = dimension_rows.get(attribute, 0) <= broadcast_rows
         fact = lookup_key(fact, dimensions[attribute], attribute, broadcast=small)
+    columns = [f"{a}_id" for a in key_order] + list(measures)
+    if not number:
+        return fact.select(*columns)
     order = [F.col("restaurant_name_id").asc_nulls_first()] + [F.col(c).asc() for c in order_within_name]
-    numbered = dense_number(fact, order, "fact_id")
-    columns = ["fact_id"] + [f"{a}_id" for a in key_order] + list(measures)
-    return numbered.select(*columns)
+    return dense_number(fact, order, "fact_id").select("fact_id", *columns)
 
 
 def build_star(
@@ -165,10 +169,13 @@ def build_star(
     *,
     order_within_name: Sequence[str] = ("source_file", "line_no"),
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    number_fact: bool = True,
 ) -> Star:
     """Dimensions and fact from the same staged rows, always together."""
     dims, rows, stacked = build_dimensions(staged, DIMENSIONS)
-    fact = build_fact(staged, dims, rows, order_within_name=order_within_name, broadcast_rows=broadcast_rows)
+    fact = build_fact(
+        staged, dims, rows, order_within_name=order_within_name, broadcast_rows=broadcast_rows, number=number_fact
+    )
     return Star(dimensions=dims, fact=fact, dimension_rows=rows, stacked=stacked)
 
 
