@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,9 @@ from starloom.schema import ATTRIBUTE_TYPES, ATTRIBUTES, DIMENSIONS, FACT_KEY_OR
 
 # Dimensions with at most this many rows are broadcast to the fact build.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Up to this many distinct values over all dimensions are keyed by one window
+# per dimension; more use the distributed numbering.
+DEFAULT_SMALL_VALUES = 1_000_000
 
 _DIM = "dimension"
 _TEXT = "text_value"
@@ -84,9 +87,19 @@ def stacked_dimension_values(staged: DataFrame, attributes: Sequence[str]) -> Da
     )
 
 
-def number_stacked_dimensions(stacked: DataFrame) -> DataFrame:
-    """Key every stacked value 1..n within its dimension, NULL first."""
+def number_stacked_dimensions(stacked: DataFrame, small_values: int = DEFAULT_SMALL_VALUES) -> DataFrame:
+    """Key every stacked value 1..n within its dimension, NULL first.
+
+    ``stacked`` must be materialised (its count is cheap).  When all dimensions
+    together hold at most ``small_values`` values, a window per dimension numbers
+    them: a checked bound on what one task sorts.  Beyond it the distributed
+    numbering takes over, so a dimension that grows with the data (restaurant
+    names) never lands in one task.
+    """
     order = [F.col(_TEXT).asc_nulls_first(), F.col(_NUM).asc_nulls_first()]
+    if stacked.count() <= small_values:
+        w = Window.partitionBy(_DIM).orderBy(*order)
+        return stacked.withColumn(_ID, F.row_number().over(w).cast("bigint"))
     return dense_number_within(stacked, _DIM, order, _ID)
 
 
@@ -106,7 +119,8 @@ def build_dimensions(
     Returns the tables by attribute, their exact row counts, and the numbered
     stacked form ``(dimension, text_value, num_value, id)``.
     """
-    numbered = freeze(number_stacked_dimensions(stacked_dimension_values(staged, attributes)), "dimensions")
+    values = freeze(stacked_dimension_values(staged, attributes), "dimension-values")
+    numbered = freeze(number_stacked_dimensions(values), "dimensions")
     # One row per dimension: a bounded collect that sizes the key lookups.
     rows = {r[_DIM]: r["n"] for r in numbered.groupBy(_DIM).agg(F.count(F.lit(1)).alias("n")).collect()}
     types = {a: staged.schema[a].dataType for a in attributes}

@@ -32,12 +32,16 @@ def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_lines(df: DataFrame, key: Sequence[str] = ROW_KEY) -> DataFrame:
     """Keep one row per file line.
 
-    Rows sharing the key are copies of one another, so which one survives does
-    not matter.  The plan is a partial and a final hash aggregate on the key,
-    which has no hot values: a key holds at most the number of times a file
-    was loaded.
+    Rows sharing the key (a file line loaded more than once) are equal in every
+    column, so removing duplicate rows over the projected columns keeps exactly
+    one row per key.  That plans as a partial and a final hash aggregate, with no
+    sort and no hot values: a key holds at most the number of times a file was
+    loaded.  ``df`` must contain the key columns.
     """
-    return df.dropDuplicates(list(key))
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"line key columns missing: {missing}")
+    return df.distinct()
 
 
 def listing_rows(
