@@ -14,6 +14,8 @@ from starloom.schema import ATTRIBUTES, FLAG_VALUES, ROW_KEY, TEXT_COLUMNS
 
 REPLACEMENT_CHAR = "\ufffd"
 CAPTURE_COLUMNS = ATTRIBUTES + ["scraped_at"]
+# Largest band table the range lookup broadcasts.
+MAX_BANDS = 10_000
 
 
 def validation_reasons(flag_columns=("has_table_booking", "has_online_delivery")) -> Column:
@@ -41,9 +43,13 @@ def validate_listings(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
 def rating_text_consistency(rows: DataFrame, bands: DataFrame) -> DataFrame:
     """Rated rows whose text rating is not the band of their stars.
 
-    ``bands`` is the fixed four-row band table, so it is broadcast and the
-    range condition runs as a nested loop over four rows per listing row.
+    ``bands`` is the small band table (four rows); its size is checked before it
+    is broadcast, and the range condition then runs as a nested loop over a few
+    rows per listing row, with no shuffle of the listing rows.
     """
+    band_count = bands.count()
+    if band_count > MAX_BANDS:
+        raise ValueError(f"{band_count} rating bands; at most {MAX_BANDS} can be broadcast for the range lookup")
     rated = rows.where(F.col("rating_stars_out_of_5").isNotNull() & F.col("rating_in_text").isNotNull())
     b = bands.select(
         F.col("band").alias("expected_band"), F.col("lower_stars").alias("__lo"), F.col("upper_stars").alias("__hi")
