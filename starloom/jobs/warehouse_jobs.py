@@ -22,50 +22,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import normalize_columns
 from starloom.plans import city_reports
 from starloom.plans.star import build_star
-from starloom.schema import ATTRIBUTES, SOURCE_SCHEMA
+from starloom.schema import ATTRIBUTES
 from starloom.session import output_root as _new_root
 from starloom.session import unique_name
 from starloom.sources import feed
+from starloom.sources.csv_files import read_listing_csv, write_listing_csv
 from starloom.sources.listings import feed_lines, listing_rows
 from starloom.sources.tables import completed_build, mark_build, publish_table, write_parquet
 
-# Options that make a CSV write and read an exact round trip: quotes are
-# doubled rather than backslash-escaped, and the writer keeps outer spaces.
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-
-
 def _root(spark: SparkSession, label: str, output_root: str | None) -> str:
     return output_root.rstrip("/") if output_root else _new_root(spark, label)
 
 
-def write_listing_csv(rows: DataFrame, path: str) -> None:
-    """Write the 11 attributes as headered CSV files under the source header names."""
-    source_names = [f.name for f in SOURCE_SCHEMA.fields]
-    out = rows.select(*[F.col(a).alias(n) for a, n in zip(ATTRIBUTES, source_names)])
-    write_csv = out.write.mode("overwrite")
-    for k, v in CSV_OPTIONS.items():
-        write_csv = write_csv.option(k, v)
-    write_csv.csv(path)
-
-
-def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered listing CSV files under the declared schema, binding by position."""
-    reader = spark.read.schema(SOURCE_SCHEMA).option("enforceSchema", "true").option("mode", "PERMISSIVE")
-    for k, v in CSV_OPTIONS.items():
-        reader = reader.option(k, v)
-    return normalize_columns(reader.csv(path))
-
-
 def export_listings_csv(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Write listing rows as CSV and return them read back under the declared schema."""
     path = f"{_root(spark, 'export', output_root)}/listings_csv"

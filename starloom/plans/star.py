@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions.columns import select_attributes
 from starloom.operators.numbering import dense_number, dense_number_within, freeze
 from starloom.schema import ATTRIBUTE_TYPES, ATTRIBUTES, DIMENSIONS, FACT_KEY_ORDER, MEASURES
 
@@ -178,6 +179,15 @@ def build_fact(
     return dense_number(fact, order, "fact_id").select("fact_id", *columns)
 
 
+def dimension_columns(staged: DataFrame, position: Sequence[str] = ("id", "source_file", "line_no", "file")) -> list[str]:
+    """The dimension attributes of a staged table, chosen from its schema.
+
+    Every column except the row-position columns and the measures, in schema
+    order.
+    """
+    return select_attributes(staged, 0, None, exclude=list(position) + list(MEASURES))
+
+
 def build_star(
     staged: DataFrame,
     *,
@@ -186,7 +196,10 @@ def build_star(
     number_fact: bool = True,
 ) -> Star:
     """Dimensions and fact from the same staged rows, always together."""
-    dims, rows, stacked = build_dimensions(staged, DIMENSIONS)
+    attributes = dimension_columns(staged, position=("id", *order_within_name))
+    if sorted(attributes) != sorted(DIMENSIONS):
+        raise ValueError(f"staged columns give dimensions {attributes}, expected {DIMENSIONS}")
+    dims, rows, stacked = build_dimensions(staged, attributes)
     fact = build_fact(
         staged, dims, rows, order_within_name=order_within_name, broadcast_rows=broadcast_rows, number=number_fact
     )

@@ -135,3 +135,28 @@ def test_rebuild_twice_on_one_root(spark, small_dir, scratch_dir):
     assert [tuple(r) for r in first] == [tuple(r) for r in second]
     staged = spark.read.parquet(f"{scratch_dir}/staged")
     assert staged.count() == staged.select("id").distinct().count()
+
+
+def test_csv_ingest_ids_follow_file_then_line_across_splits(spark, scratch_dir):
+    from starloom.sources.csv_files import ingest_csv_files
+    from starloom.schema import SOURCE_HEADER
+
+    # Files made up for the test: a small file and a larger one read in many splits.
+    small = [f'S{i},Town,"Lane, {i}",Tea,{100 + i},No,Yes,4.{i % 10},Good,1,{i}' for i in range(5)]
+    large = [f"L{i:05d},City,Road {i % 7},Momos,{200 + i % 50},Yes,No,3.5,Good,2,{i}" for i in range(3000)]
+    landed = f"{scratch_dir}/landed"
+    import os
+
+    os.makedirs(landed)
+    for name, lines in (("1.csv", small), ("2.csv", large)):
+        with open(f"{landed}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(SOURCE_HEADER + "\n" + "\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        staged = ingest_csv_files(spark, landed, f"{scratch_dir}/staged")
+        got = [(r["id"], r["restaurant_name"]) for r in staged.orderBy("id").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    names = [line.split(",")[0] for line in small + large]
+    assert got == [(i + 1, n) for i, n in enumerate(names)]
