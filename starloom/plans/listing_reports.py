@@ -453,3 +453,32 @@ SELECT landing_date, COUNT(*) AS rows, SUM(CASE WHEN lag > 48 * 3600000000 THEN
        MAX(lag) / 3600000000.0 AS max_lag_hours
 FROM l GROUP BY landing_date
 """
+
+TOP_VOTED_BY_CUISINE_SQL = f"""
+WITH {_LISTING}
+SELECT cuisines, restaurant_name, votes FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY cuisines
+                               ORDER BY votes DESC NULLS LAST, restaurant_name ASC NULLS FIRST) AS pos
+  FROM listing WHERE cuisines IS NOT NULL
+) WHERE pos <= 3
+"""
+
+TOP_COST_BY_CUISINE_WITH_TIES_SQL = f"""
+WITH {_LISTING}
+SELECT cuisines, restaurant_name, average_cost_for_two FROM (
+  SELECT *, RANK() OVER (PARTITION BY cuisines
+                         ORDER BY average_cost_for_two DESC NULLS LAST, restaurant_name ASC NULLS FIRST) AS pos
+  FROM listing WHERE cuisines IS NOT NULL
+) WHERE pos <= 3
+"""
+
+TOP_RATED_BY_LOCALITY_SQL = f"""
+WITH {_LISTING}
+SELECT city, locality, restaurant_name, rating_stars_out_of_5 FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY city, locality
+                               ORDER BY rating_stars_out_of_5 DESC, restaurant_name) AS pos
+  FROM listing
+  WHERE city IS NOT NULL AND locality IS NOT NULL AND restaurant_name IS NOT NULL
+    AND rating_stars_out_of_5 IS NOT NULL
+) WHERE pos <= 3
+"""

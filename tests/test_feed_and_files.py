@@ -160,3 +160,49 @@ def test_csv_ingest_ids_follow_file_then_line_across_splits(spark, scratch_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     names = [line.split(",")[0] for line in small + large]
     assert got == [(i + 1, n) for i, n in enumerate(names)]
+
+
+def _parsed_feed_table(spark, tables_dir, path):
+    """Feed rows parsed by the (separately checked) line parser, stored for DuckDB."""
+    feed.parse_lines(spark.read.parquet(f"{tables_dir}/feed_lines.parquet")).write.parquet(path)
+
+
+def test_refresh_equals_a_full_rebuild_over_both_sources(spark, small_dir, scratch_dir):
+    from starloom.plans.star_sql import _key
+    from starloom.schema import FACT_KEY_ORDER, MEASURES
+
+    got = W.refresh_star_with_feed(spark, small_dir, output_root=f"{scratch_dir}/out").collect()
+    _parsed_feed_table(spark, small_dir, f"{scratch_dir}/parsed")
+    attrs = ", ".join(ATTRIBUTES)
+    sql = (
+        f"WITH listing AS (SELECT source_file AS file, line_no, {attrs} FROM (SELECT DISTINCT * FROM outlet_listings) "
+        f"UNION ALL SELECT file_name, line_no, {attrs} FROM '{scratch_dir}/parsed/*.parquet') "
+        "SELECT ROW_NUMBER() OVER (ORDER BY restaurant_name NULLS FIRST, file, line_no) AS fact_id, "
+        f"{', '.join(_key(a) for a in FACT_KEY_ORDER)}, {', '.join(MEASURES)} FROM listing"
+    )
+    assert_same_rows(got, duckdb_rows(small_dir, sql))
+
+
+def test_rebuild_report_matches_the_parsed_rows(spark, small_dir, scratch_dir):
+    got = W.rebuild_warehouse(spark, small_dir, output_root=f"{scratch_dir}/out").collect()
+    _parsed_feed_table(spark, small_dir, f"{scratch_dir}/parsed")
+    sql = (
+        "SELECT city, cuisines, ROUND(AVG(average_cost_for_two), 0) FROM "
+        f"'{scratch_dir}/parsed/*.parquet' WHERE city IS NOT NULL AND cuisines IS NOT NULL GROUP BY ALL "
+        "ORDER BY 1, 3 DESC NULLS LAST, 2"
+    )
+    assert [tuple(r) for r in got] == [tuple(r) for r in duckdb_rows(small_dir, sql)]
+
+
+def test_rebuild_after_a_stop_completes_cleanly(spark, small_dir, scratch_dir):
+    from starloom.sources.tables import mark_build
+
+    root = f"{scratch_dir}/out"
+    # A stopped run: the root is marked as building and only the stage was written.
+    mark_build(spark, root, "stopped", "building")
+    feed.ingest_lines(spark.read.parquet(f"{small_dir}/feed_lines.parquet")).limit(5).write.parquet(f"{root}/staged")
+    assert completed_build(spark, root) is None
+    first = W.rebuild_warehouse(spark, small_dir, output_root=root).collect()
+    clean = W.rebuild_warehouse(spark, small_dir, output_root=f"{scratch_dir}/clean").collect()
+    assert [tuple(r) for r in first] == [tuple(r) for r in clean]
+    assert spark.read.parquet(f"{root}/staged").count() == spark.read.parquet(f"{scratch_dir}/clean/staged").count()

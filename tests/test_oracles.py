@@ -43,6 +43,9 @@ CASES = [
     (L.city_summary, listing_reports.CITY_SUMMARY_SQL),
     (L.shared_chains_between_cities, footprint.SHARED_CHAINS_BETWEEN_CITIES_SQL),
     (L.avg_rating_by_city_delivery, listing_reports.AVG_RATING_BY_CITY_DELIVERY_SQL),
+    (L.top_voted_by_cuisine, listing_reports.TOP_VOTED_BY_CUISINE_SQL),
+    (L.top_cost_by_cuisine_with_ties, listing_reports.TOP_COST_BY_CUISINE_WITH_TIES_SQL),
+    (L.top_rated_by_locality, listing_reports.TOP_RATED_BY_LOCALITY_SQL),
     (L.median_cost_by_city, listing_reports.MEDIAN_COST_BY_CITY_SQL),
     (L.cuisine_rank_by_city, listing_reports.CUISINE_RANK_BY_CITY_SQL),
     (L.outlet_count_rollup, listing_reports.OUTLET_COUNT_ROLLUP_SQL),
@@ -73,7 +76,8 @@ def test_matches_statement_small(spark, small_dir, job, sql):
 ODD_CASES = [c for c in CASES if c[0] in {
     S.build_fact, S.top_cost_by_city, S.top_voted_by_city, S.min_rating_by_city_delivery, S.build_all_dimensions,
     L.outlets_by_chain, L.validate_listings, L.dedupe_listings, L.latest_outlet_snapshot, L.median_cost_by_city,
-    L.text_whitespace_audit, L.outlet_count_rollup, L.rating_change_events,
+    L.text_whitespace_audit, L.outlet_count_rollup, L.rating_change_events, L.top_voted_by_cuisine,
+    L.top_cost_by_cuisine_with_ties,
 }]
 
 
