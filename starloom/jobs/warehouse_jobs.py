@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans import city_reports
-from starloom.plans.star import build_star
-from starloom.schema import ATTRIBUTES
+from starloom.plans.star import Star, build_star
+from starloom.schema import ATTRIBUTES, DIMENSIONS
 from starloom.session import output_root as _new_root
 from starloom.session import unique_name
 from starloom.sources import feed
@@ -92,9 +92,6 @@ def build_warehouse(
 
 def build_star_from_tables(spark: SparkSession, dim_db: str, fact_db: str, sizes: dict[str, int]):
     """The published star, read back by table name."""
-    from starloom.plans.star import Star
-    from starloom.schema import DIMENSIONS
-
     dims = {a: spark.table(f"`{dim_db}`.`{a}`") for a in DIMENSIONS}
     return Star(dimensions=dims, fact=spark.table(f"`{fact_db}`.`fact_table`"), dimension_rows=sizes)
 
