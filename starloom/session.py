@@ -14,10 +14,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_LOCAL_FOLDERS: dict[int, str] = {}
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return (spark.conf.get("spark.master", "") or "").startswith("local")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -28,17 +29,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     by other executors.
     """
     value = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
     if value:
         return value.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             f"{_CHECKPOINT_KEY} is not set; point it at shared storage before running jobs"
         )
-    value = tempfile.mkdtemp(prefix="starloom-ckpt-")
-    spark.conf.set(_CHECKPOINT_KEY, value)
-    spark.sparkContext.setCheckpointDir(value)
+    value = _LOCAL_FOLDERS.get(id(spark))
+    if value is None:
+        value = tempfile.mkdtemp(prefix="starloom-ckpt-")
+        _LOCAL_FOLDERS[id(spark)] = value
+        try:
+            spark.conf.set(_CHECKPOINT_KEY, value)
+        except Exception:
+            # Some deployments refuse runtime changes to core settings; the
+            # folder is then remembered for this session object only.
+            pass
     return value
 
 
