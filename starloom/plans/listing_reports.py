@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.ranking import top_k_per_group
+from starloom.operators.ranking import group_dense_rank, top_k_per_group
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
@@ -85,9 +85,7 @@ def cuisine_share_by_city(rows: DataFrame) -> DataFrame:
 
 def cuisine_rank_by_city(rows: DataFrame) -> DataFrame:
     """Dense rank of cuisines within each city by listing rows."""
-    counts = _city_counts(rows, "cuisines")
-    w = Window.partitionBy("city").orderBy(F.col("rows").desc())
-    return counts.withColumn("cuisine_rank", F.dense_rank().over(w).cast("bigint"))
+    return group_dense_rank(_city_counts(rows, "cuisines"), ["city"], [F.col("rows").desc()], "cuisine_rank")
 
 
 def _per_city(rows: DataFrame, *columns: str) -> DataFrame:

@@ -51,9 +51,10 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(_data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(_data_root(), "odd")
-    ) else os.path.join(_data_root(), "odd")
+    """Small tables with nulls, repeated rows and repeated keys, beside the scale folders."""
+    root = _data_root()
+    inside = os.path.join(root, "odd")
+    return inside if os.path.isdir(inside) else os.path.join(os.path.dirname(root.rstrip("/")), "odd")
 
 
 @pytest.fixture()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import normalize_columns
 from starloom.operators.numbering import dense_number
 from starloom.plans import city_reports
-from starloom.plans.star import build_dimensions, build_star, decode_fact
+from starloom.plans.star import build_dimension, build_dimensions, build_star, decode_fact
 from starloom.plans.star_maintenance import extend_dimension, null_key_audit
 from starloom.schema import ATTRIBUTES, LISTING_SCHEMA
 
@@ -84,9 +84,11 @@ def test_small_group_and_null_measure(spark):
 
 
 def test_double_key_four_equals_four_point_zero(spark):
-    df = _rows(spark, [_row(1, stars=4.0), _row(2, stars=float("4"))])
+    df = _rows(spark, [_row(1, stars=4.0), _row(2, stars=float("4")), _row(3, stars=None)])
     dims, sizes, _ = build_dimensions(df, ["rating_stars_out_of_5"])
-    assert sizes["rating_stars_out_of_5"] == 1
+    assert sizes["rating_stars_out_of_5"] == 2
+    single = build_dimension(df, "rating_stars_out_of_5")
+    assert sorted(map(tuple, single.collect()), key=repr) == [(1, None), (2, 4.0)]
 
 
 def test_decode_round_trip_keeps_duplicates(spark):
