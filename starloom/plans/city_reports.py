@@ -1,7 +1,8 @@
 """The six city reports, answered through the star schema.
 
-Each report first aggregates or ranks on the fact's integer keys and only then
-joins the (small) result to the dimensions it shows.  Keys follow value order, so
+Each report reads a fact with only the keys it shows (:meth:`Star.keyed`), first
+aggregates or ranks on those integer keys and only then joins the (small) result
+to the dimensions.  Keys follow value order, so
 ordering by ``restaurant_name_id`` or ``rating_stars_out_of_5_id`` is ordering by
 the name or the stars; a NULL value has a NULL key and drops out, as in an inner
 star join.  The large name dimension is therefore joined to at most ``k`` rows per
@@ -29,7 +30,7 @@ def _present(*keys: str):
 def restaurant_count_by_city(star: Star) -> DataFrame:
     """Listing rows (outlets, not distinct names) per city; unsorted."""
     counts = (
-        star.fact.where(_present("city_id"))
+        star.keyed(["city"]).where(_present("city_id"))
         .groupBy("city_id")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -40,7 +41,7 @@ def avg_cost_by_city_cuisine(star: Star) -> DataFrame:
     """Mean cost for two per city and cuisine, rounded half away from zero."""
     name = "average_cost_of_2_based_on_cuisines"
     means = (
-        star.fact.where(_present("city_id", "cuisines_id"))
+        star.keyed(["city", "cuisines"]).where(_present("city_id", "cuisines_id"))
         .groupBy("city_id", "cuisines_id")
         .agg(F.round(F.avg("average_cost_for_two"), 0).alias(name))
     )
@@ -53,8 +54,9 @@ def avg_cost_by_city_cuisine(star: Star) -> DataFrame:
 
 def min_rating_by_city_delivery(star: Star) -> DataFrame:
     """Lowest stars per city and delivery flag (as stored); Yes sorts before No."""
+    keys = ["city", "has_online_delivery", "rating_stars_out_of_5"]
     lows = (
-        star.fact.where(_present("city_id", "has_online_delivery_id", "rating_stars_out_of_5_id"))
+        star.keyed(keys).where(_present("city_id", "has_online_delivery_id", "rating_stars_out_of_5_id"))
         .groupBy("city_id", "has_online_delivery_id")
         .agg(F.min("rating_stars_out_of_5_id").alias("rating_stars_out_of_5_id"))
     )
@@ -68,7 +70,9 @@ def min_rating_by_city_delivery(star: Star) -> DataFrame:
 def top_rated_by_city(star: Star, k: int = TOP_K) -> DataFrame:
     """The k best-rated outlets per city by stars descending, then name."""
     best = top_k_per_group(
-        star.fact.where(_present("city_id", "restaurant_name_id", "rating_stars_out_of_5_id")),
+        star.keyed(["city", "restaurant_name", "rating_stars_out_of_5"]).where(
+            _present("city_id", "restaurant_name_id", "rating_stars_out_of_5_id")
+        ),
         ["city_id"],
         [F.col("rating_stars_out_of_5_id").desc(), F.col("restaurant_name_id").asc()],
         k,
@@ -81,7 +85,7 @@ def top_rated_by_city(star: Star, k: int = TOP_K) -> DataFrame:
 def top_voted_by_city(star: Star, k: int = TOP_K) -> DataFrame:
     """The k most-voted outlets per city by raw votes (NULL last), then name."""
     best = top_k_per_group(
-        star.fact.where(_present("city_id", "restaurant_name_id")),
+        star.keyed(["city", "restaurant_name"]).where(_present("city_id", "restaurant_name_id")),
         ["city_id"],
         [F.col("votes").desc_nulls_last(), F.col("restaurant_name_id").asc()],
         k,
@@ -92,7 +96,7 @@ def top_voted_by_city(star: Star, k: int = TOP_K) -> DataFrame:
 def top_cost_by_city(star: Star, k: int = TOP_K) -> DataFrame:
     """The k dearest outlets per city, keeping rows tied in cost and name at the cut."""
     best = top_k_per_group(
-        star.fact.where(_present("city_id", "restaurant_name_id")),
+        star.keyed(["city", "restaurant_name"]).where(_present("city_id", "restaurant_name_id")),
         ["city_id"],
         [F.col("average_cost_for_two").desc_nulls_last(), F.col("restaurant_name_id").asc()],
         k,

@@ -48,12 +48,27 @@ _ID = "id"
 
 @dataclass
 class Star:
-    """Published star: dimension tables by attribute, the fact, and row counts."""
+    """A star: dimension tables by attribute, the fact, and dimension row counts.
+
+    A star built from staged rows also keeps them, so :meth:`keyed` can give a
+    report a fact with only the keys it reads instead of all eight lookups.
+    """
 
     dimensions: dict[str, DataFrame]
     fact: DataFrame
     dimension_rows: dict[str, int] = field(default_factory=dict)
     stacked: DataFrame | None = None
+    staged: DataFrame | None = None
+    broadcast_rows: int = 1_000_000
+
+    def keyed(self, attributes: Sequence[str]) -> DataFrame:
+        """Fact rows with the keys of ``attributes`` and the measures, no ``fact_id``."""
+        if self.staged is None:
+            return self.fact.select(*[f"{a}_id" for a in attributes], *MEASURES)
+        return build_fact(
+            self.staged, self.dimensions, self.dimension_rows, order_within_name=(),
+            broadcast_rows=self.broadcast_rows, key_order=list(attributes), number=False,
+        )
 
 
 def _is_numeric(attribute_type: T.DataType) -> bool:
@@ -200,7 +215,8 @@ def build_star(
     fact = build_fact(
         staged, dims, rows, order_within_name=order_within_name, broadcast_rows=broadcast_rows, number=number_fact
     )
-    return Star(dimensions=dims, fact=fact, dimension_rows=rows, stacked=stacked)
+    return Star(dimensions=dims, fact=fact, dimension_rows=rows, stacked=stacked, staged=staged,
+                broadcast_rows=broadcast_rows)
 
 
 def star_join(star: Star, attributes: Sequence[str], fact: DataFrame | None = None,
