@@ -17,7 +17,7 @@ from starloom.plans.footprint import shared_names_between_cities
 from starloom.schema import ATTRIBUTES, OUTLET_KEY
 from starloom.session import output_root as _new_root
 from starloom.sources import feed
-from starloom.sources.listings import feed_lines, listing_rows, rating_bands
+from starloom.sources.listings import feed_lines, listing_columns, listing_rows, rating_bands
 from starloom.sources.tables import write_parquet
 
 
@@ -125,7 +125,8 @@ def cost_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_outlets_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outlets first seen per landing day."""
-    return listing_reports.new_outlets_by_landing_day(_rows(spark, tables_dir, *OUTLET_KEY, "landed_at"))
+    # A first landing is a minimum: reloaded copies of lines cannot change it.
+    return listing_reports.new_outlets_by_landing_day(listing_columns(spark, tables_dir, [*OUTLET_KEY, "landed_at"]))
 
 
 def scrape_freshness_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +214,8 @@ def duplicate_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_listings(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Keep one row per capture and store the de-duplicated table."""
     path = f"{_root(spark, 'dedupe', output_root)}/listings"
-    write_parquet(quality.dedupe_listings(_rows(spark, tables_dir, *ATTRIBUTES, "scraped_at")), path)
+    # The kept copy is a minimum over file lines, so reloaded lines need no extra pass.
+    write_parquet(quality.dedupe_listings(listing_columns(spark, tables_dir, [*ATTRIBUTES, "scraped_at"])), path)
     return spark.read.parquet(path)
 
 
@@ -238,7 +240,8 @@ def chain_counts_folded_names(spark: SparkSession, tables_dir: str) -> DataFrame
 def latest_outlet_snapshot(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Each outlet's latest capture, stored as the snapshot table."""
     path = f"{_root(spark, 'snapshot', output_root)}/snapshot"
-    write_parquet(history.latest_outlet_snapshot(_rows(spark, tables_dir, *ATTRIBUTES, "scraped_at")), path)
+    # The latest capture is a maximum, so reloaded lines need no extra pass.
+    write_parquet(history.latest_outlet_snapshot(listing_columns(spark, tables_dir, [*ATTRIBUTES, "scraped_at"])), path)
     return spark.read.parquet(path)
 
 
@@ -252,7 +255,7 @@ def merge_feed_into_current_outlets(
     so the overwrite never reads what it replaces.
     """
     path = f"{_root(spark, 'current', output_root)}/current_outlets"
-    snapshot = history.latest_outlet_snapshot(_rows(spark, tables_dir, *ATTRIBUTES, "scraped_at"))
+    snapshot = history.latest_outlet_snapshot(listing_columns(spark, tables_dir, [*ATTRIBUTES, "scraped_at"]))
     write_parquet(history.snapshot_as_state(snapshot), path)
     upsert_feed(spark, path, feed.parse_lines(feed_lines(spark, tables_dir)))
     return spark.read.parquet(path)

@@ -31,7 +31,7 @@ from starloom.plans.star_maintenance import (
 from starloom.schema import ATTRIBUTES, DIMENSIONS
 from starloom.session import output_root as _new_root
 from starloom.session import unique_name
-from starloom.sources.listings import listing_rows
+from starloom.sources.listings import listing_columns, listing_rows
 from starloom.sources.tables import publish_table, write_parquet
 
 UTC = dt.timezone.utc
@@ -46,8 +46,11 @@ def _stage_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_rows(spark, tables_dir)
 
 
-def _star(spark: SparkSession, tables_dir: str) -> Star:
-    return build_star(_stage_rows(spark, tables_dir))
+def _star(spark: SparkSession, tables_dir: str, number_fact: bool = True) -> Star:
+    # Distinct attribute values do not depend on reloaded copies of lines, so the
+    # dimensions read the table without the de-duplicating shuffle.
+    values = listing_columns(spark, tables_dir, DIMENSIONS)
+    return build_star(_stage_rows(spark, tables_dir), number_fact=number_fact, values=values)
 
 
 # ---------------------------------------------------------------- staging
@@ -237,7 +240,7 @@ def tag_rows_uniquely(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, tables_dir: str, name: str, output_root: str | None) -> DataFrame:
     # Reports read only the fact's keys and measures, so the fact id is not built.
-    star = build_star(_stage_rows(spark, tables_dir), number_fact=False)
+    star = _star(spark, tables_dir, number_fact=False)
     path = f"{_root(spark, 'reports', output_root)}/{name}"
     write_parquet(city_reports.CITY_REPORTS[name](star), path)
     stored = spark.read.parquet(path)

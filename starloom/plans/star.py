@@ -206,12 +206,18 @@ def build_star(
     order_within_name: Sequence[str] = ("source_file", "line_no"),
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     number_fact: bool = True,
+    values: DataFrame | None = None,
 ) -> Star:
-    """Dimensions and fact from the same staged rows, always together."""
+    """Dimensions and fact from the same staged rows, always together.
+
+    ``values`` may supply rows with exactly the distinct attribute values of
+    ``staged`` more cheaply (such as the table before reloaded copies of lines
+    are dropped); the dimensions are then built from it.
+    """
     attributes = dimension_columns(staged, position=("id", *order_within_name))
     if sorted(attributes) != sorted(DIMENSIONS):
         raise ValueError(f"staged columns give dimensions {attributes}, expected {DIMENSIONS}")
-    dims, rows, stacked = build_dimensions(staged, attributes)
+    dims, rows, stacked = build_dimensions(staged if values is None else values, attributes)
     fact = build_fact(
         staged, dims, rows, order_within_name=order_within_name, broadcast_rows=broadcast_rows, number=number_fact
     )

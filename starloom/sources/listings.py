@@ -62,6 +62,18 @@ def listing_rows(
     return rows if with_key else rows.select(*cols)
 
 
+def listing_columns(spark: SparkSession, tables_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The requested columns of every delivered row, reloaded lines included.
+
+    Only for duplicate-insensitive questions (minimum, maximum, distinct values):
+    a reloaded line is an exact copy of a row already present, so it cannot
+    change their answers, and skipping :func:`listing_rows` saves a shuffle of
+    every row.
+    """
+    wanted = ROW_KEY + [c for c in columns if c not in ROW_KEY]
+    return raw_listings(spark, tables_dir).select(*wanted)
+
+
 def rating_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four text-rating bands with their star bounds (fixed, four rows)."""
     return read_table(spark, tables_dir, "rating_bands")
