@@ -80,7 +80,7 @@ def _publish_dimensions(star_dims: dict[str, DataFrame], database: str, location
 def build_locality_dimension(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """The locality dimension, published as table ``locality``."""
     root = _root(spark, "locality-dim", output_root)
-    dims, _, _ = build_dimensions(_stage_rows(spark, tables_dir), ["locality"])
+    dims, _, _ = build_dimensions(listing_columns(spark, tables_dir, ["locality"]), ["locality"])
     database = unique_name("listing_dim")
     publish_table(dims["locality"], database, "locality", f"{root}/dimension")
     return spark.table(f"`{database}`.`locality`")
@@ -89,7 +89,7 @@ def build_locality_dimension(spark: SparkSession, tables_dir: str, output_root:
 def build_rating_stars_dimension(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """The star-rating dimension keyed by exact double value, published."""
     root = _root(spark, "stars-dim", output_root)
-    dims, _, _ = build_dimensions(_stage_rows(spark, tables_dir), ["rating_stars_out_of_5"])
+    dims, _, _ = build_dimensions(listing_columns(spark, tables_dir, ["rating_stars_out_of_5"]), ["rating_stars_out_of_5"])
     database = unique_name("listing_dim")
     publish_table(dims["rating_stars_out_of_5"], database, "rating_stars_out_of_5", f"{root}/dimension")
     return spark.table(f"`{database}`.`rating_stars_out_of_5`")
@@ -98,7 +98,7 @@ def build_rating_stars_dimension(spark: SparkSession, tables_dir: str, output_ro
 def build_all_dimensions(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """All eight dimensions, each published; returns them stacked as text."""
     root = _root(spark, "dimensions", output_root)
-    dims, _, stacked = build_dimensions(_stage_rows(spark, tables_dir), DIMENSIONS)
+    dims, _, stacked = build_dimensions(listing_columns(spark, tables_dir, DIMENSIONS), DIMENSIONS)
     _publish_dimensions(dims, unique_name("listing_dim"), f"{root}/dimension")
     return stacked_as_text(stacked)
 
@@ -166,7 +166,8 @@ def lookup_keys_against_earlier_dimension(
 ) -> DataFrame:
     """City and star keys from dimensions built on files landed before ``cutoff``."""
     rows = listing_rows(spark, tables_dir, ["city", "rating_stars_out_of_5", "landed_at"])
-    dims, sizes, _ = build_dimensions(rows.where(_before(cutoff)), ["city", "rating_stars_out_of_5"])
+    earlier = listing_columns(spark, tables_dir, ["city", "rating_stars_out_of_5", "landed_at"]).where(_before(cutoff))
+    dims, sizes, _ = build_dimensions(earlier, ["city", "rating_stars_out_of_5"])
     out = lookup_against(rows, dims, sizes, ["city", "rating_stars_out_of_5"])
     return out.select("source_file", "line_no", "city", "city_id", "rating_stars_out_of_5", "rating_stars_out_of_5_id")
 
@@ -175,7 +176,7 @@ def dimension_key_changes_job(
     spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2026, 3, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Values whose surrogate key differs between a build before ``cutoff`` and a full build."""
-    rows = listing_rows(spark, tables_dir, DIMENSIONS + ["landed_at"])
+    rows = listing_columns(spark, tables_dir, DIMENSIONS + ["landed_at"])
     return dimension_key_changes(rows.where(_before(cutoff)), rows, DIMENSIONS)
 
 
@@ -190,7 +191,7 @@ def extend_locality_dimension(
     Existing keys never change; new values take the next ids in value order.
     """
     root = _root(spark, "locality-ext", output_root)
-    rows = listing_rows(spark, tables_dir, ["locality", "landed_at"])
+    rows = listing_columns(spark, tables_dir, ["locality", "landed_at"])
     old, _, _ = build_dimensions(rows.where(_before(cutoff)), ["locality"])
     database = unique_name("listing_dim")
     location = f"{root}/dimension"
