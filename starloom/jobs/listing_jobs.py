@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.numbering import freeze
 from starloom.operators.ranking import top_k_per_group
 from starloom.plans import history, listing_reports, quality
 from starloom.plans.footprint import shared_names_between_cities
@@ -18,7 +17,7 @@ from starloom.schema import ATTRIBUTES, OUTLET_KEY
 from starloom.session import output_root as _new_root
 from starloom.sources import feed
 from starloom.sources.listings import feed_lines, listing_columns, listing_rows, rating_bands
-from starloom.sources.tables import write_parquet
+from starloom.sources.tables import read_upserted, upsert_latest, write_parquet
 
 
 def _root(spark: SparkSession, label: str, output_root: str | None) -> str:
@@ -256,15 +255,18 @@ def merge_feed_into_current_outlets(
     """
     path = f"{_root(spark, 'current', output_root)}/current_outlets"
     snapshot = history.latest_outlet_snapshot(listing_columns(spark, tables_dir, [*ATTRIBUTES, "scraped_at"]))
-    write_parquet(history.snapshot_as_state(snapshot), path)
+    upsert_latest(history.snapshot_as_state(snapshot), path, OUTLET_KEY, history.observation_order())
     upsert_feed(spark, path, feed.parse_lines(feed_lines(spark, tables_dir)))
-    return spark.read.parquet(path)
+    return read_upserted(spark, path)
 
 
 def upsert_feed(spark: SparkSession, current_path: str, feed_rows: DataFrame) -> None:
-    """Merge ``feed_rows`` into the current-outlet table stored at ``current_path``."""
-    merged = history.merge_observations(spark.read.parquet(current_path), feed_rows)
-    write_parquet(freeze(merged, "current-outlets"), current_path)
+    """Upsert parsed ``feed_rows`` into the current-outlet table at ``current_path``.
+
+    Only the key buckets the feed touches are rewritten; merging the same feed
+    again changes nothing.
+    """
+    upsert_latest(history.feed_observations(feed_rows), current_path, OUTLET_KEY, history.observation_order())
 
 
 def votes_change_by_outlet(spark: SparkSession, tables_dir: str) -> DataFrame:

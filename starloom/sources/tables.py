@@ -7,8 +7,11 @@ both writers refuse that up front.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from starloom.operators.numbering import freeze
+
 
 def _norm(path: str) -> str:
     p = path
@@ -82,3 +85,47 @@ def completed_build(spark: SparkSession, root: str) -> str | None:
         return None
     done = [r["build"] for r in rows if r["status"] == "complete"]
     return done[0] if done else None
+
+
+BUCKET = "bucket"
+
+
+def upsert_latest(
+    df_updates: DataFrame, table: str, key: list[str], order, buckets: int = 16
+) -> None:
+    """Upsert ``df_updates`` into the Parquet table at ``table``, keeping per key the row with the largest ``order``.
+
+    The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.  Only
+    the buckets the updates touch are read, merged and replaced (dynamic
+    partition overwrite), so a merge costs the touched buckets, not the table.
+    The merged rows are written below the checkpoint folder first, so the
+    overwrite never reads what it replaces.  Re-applying the same updates
+    leaves the table unchanged.  ``buckets`` must stay the same for a table;
+    choose it so one bucket holds a few hundred megabytes.
+    """
+    spark = df_updates.sparkSession
+    updates = df_updates.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)))
+    # At most ``buckets`` values: a bounded collect.
+    touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
+    if not touched:
+        return
+    try:
+        current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
+        both = current.unionByName(updates.select(*current.columns))
+    except AnalysisException:
+        both = updates
+    others = [c for c in both.columns if c not in key and c != BUCKET]
+    best = both.groupBy(*key, BUCKET).agg(F.max(F.struct(order.alias("__order"), *[F.col(c) for c in others])).alias("__best"))
+    merged = freeze(best.select(*key, BUCKET, *[F.col(f"__best.{c}").alias(c) for c in others]), "upsert")
+    (
+        merged.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table)
+    )
+
+
+def read_upserted(spark: SparkSession, table: str) -> DataFrame:
+    """A table written by :func:`upsert_latest`, without its bucket column."""
+    return spark.read.parquet(table).drop(BUCKET)

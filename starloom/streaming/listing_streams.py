@@ -29,7 +29,7 @@ from starloom.plans.history import latest_outlet_snapshot
 from starloom.plans.listing_reports import utc_date
 from starloom.schema import ATTRIBUTES, OUTLET_KEY
 from starloom.sources import feed
-from starloom.sources.tables import write_parquet
+from starloom.sources.tables import read_upserted, upsert_latest
 
 CAPTURE_COLUMNS = ATTRIBUTES + ["scraped_at"]
 
@@ -139,31 +139,17 @@ def daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def merge_latest(spark: SparkSession, table: str, updates: DataFrame, key: list[str], order) -> None:
-    """Replace rows of ``table`` by key with ``updates`` where ``order`` is larger.
+def latest_outlet_state(stream: DataFrame, checkpoint: str, table: str, available_now: bool = True) -> StreamingQuery:
+    """Each outlet's latest capture; a late capture never replaces a newer one.
 
-    The merged table is frozen below the checkpoint folder before it replaces
-    ``table``, so the overwrite never reads what it replaces.
+    Each batch's changed outlets are upserted into ``table`` bucket by bucket;
+    :func:`latest_state_table` reads the result.
     """
-    try:
-        current = spark.read.parquet(table)
-        both = current.unionByName(updates.select(current.columns))
-    except AnalysisException:
-        both = updates
-    best = both.groupBy(*key).agg(F.max(F.struct(order.alias("__o"), *[F.col(c) for c in both.columns if c not in key])).alias("__b"))
-    merged = best.select(*key, "__b.*").drop("__o")
-    write_parquet(freeze(merged, "stream-merge"), table)
-
-
-def latest_outlet_state(stream: DataFrame, checkpoint: str, table: str, available_now: bool = True) -> StreamingQuery:
-    """Each outlet's latest capture; a late capture never replaces a newer one."""
     latest = latest_outlet_snapshot(stream)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(
-            batch.sparkSession, table, batch, OUTLET_KEY,
-            F.struct(F.col("scraped_at"), F.col("source_file"), F.col("line_no")),
-        )
+        order = F.struct(F.col("scraped_at"), F.col("source_file"), F.col("line_no"))
+        upsert_latest(batch, table, OUTLET_KEY, order)
 
     return _start(latest.writeStream.outputMode("update").foreachBatch(store), checkpoint, available_now)
 
@@ -193,3 +179,8 @@ def dedupe_captures(stream: DataFrame, checkpoint: str, output: str, available_n
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     return _start(captures.writeStream.outputMode("update").foreachBatch(store), checkpoint, available_now)
+
+
+def latest_state_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current outlet state written by :func:`latest_outlet_state`."""
+    return read_upserted(spark, table)

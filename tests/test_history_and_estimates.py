@@ -11,6 +11,7 @@ from starloom.jobs import listing_jobs as L
 from starloom.jobs import star_jobs as S
 from starloom.jobs.model_jobs import rating_from_attributes_model
 from starloom.plans import history
+from starloom.sources.tables import read_upserted
 from tests.helpers import duckdb_rows
 
 
@@ -94,7 +95,7 @@ def test_merge_is_idempotent_and_prefers_newer(spark, small_dir, scratch_dir):
     from starloom.sources.listings import feed_lines
 
     L.upsert_feed(spark, f"{scratch_dir}/current_outlets", parse_lines(feed_lines(spark, small_dir)))
-    after = sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/current_outlets").collect()))
+    after = sorted(map(tuple, read_upserted(spark, f"{scratch_dir}/current_outlets").collect()))
     assert before == after
     keys = [r[:3] for r in after]
     assert len(keys) == len(set(keys))
