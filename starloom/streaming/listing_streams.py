@@ -8,8 +8,8 @@ or repeating a file; sinks are either the exactly-once file sink or an idempoten
 
 State and its bounds:
 
-* city counts keep one row per city plus the seen ``(source_file, line_no)``
-  keys, which a reloaded file needs for exact counts;
+* city counts and file ingest keep the seen ``(file, line)`` keys of the last
+  day of landings (a watermark on ``landed_at``), which reloaded files need;
 * daily counts keep one row per (day, city) window and drop windows behind a
   three-day event-time watermark;
 * latest state keeps one row per outlet;
@@ -50,14 +50,21 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def city_counts(stream: DataFrame, checkpoint: str, table: str, available_now: bool = True) -> StreamingQuery:
+def city_counts(
+    stream: DataFrame, checkpoint: str, table: str, reload_window: str = "1 day", available_now: bool = True
+) -> StreamingQuery:
     """Running count of listing rows per non-NULL city, stored at ``table``.
 
-    A reloaded line (same file and line) counts once.  Each batch rewrites the
-    small per-city table in full, so a replayed batch writes the same table.
+    A reloaded line (same file and line) counts once.  Files arrive in landing
+    order and every row of a file carries the file's ``landed_at``, so the
+    memory of seen lines only needs to reach ``reload_window`` behind the newest
+    landing: older keys leave the state instead of accumulating forever.  Each
+    batch rewrites the small per-city table in full, so a replayed batch writes
+    the same table.
     """
     counts = (
-        stream.dropDuplicates(["source_file", "line_no"])
+        stream.withWatermark("landed_at", reload_window)
+        .dropDuplicatesWithinWatermark(["source_file", "line_no"])
         .where(F.col("city").isNotNull())
         .groupBy("city")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -69,12 +76,17 @@ def city_counts(stream: DataFrame, checkpoint: str, table: str, available_now: b
     return _start(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint, available_now)
 
 
-def ingest_files(lines: DataFrame, checkpoint: str, staged: str, available_now: bool = True) -> StreamingQuery:
+def ingest_files(
+    lines: DataFrame, checkpoint: str, staged: str, reload_window: str = "1 day", available_now: bool = True
+) -> StreamingQuery:
     """Parse landed CSV lines as they arrive and append the rows to ``staged``.
 
-    The file sink commits each batch once, so restarts never duplicate rows.
+    The file sink commits each batch once, so restarts never duplicate rows.  A
+    reloaded line is dropped; as lines carry their file's ``landed_at``, the
+    memory of seen lines is bounded to ``reload_window`` behind the newest
+    landing.
     """
-    parsed = feed.parse_lines(lines).drop("landed_at")
+    parsed = feed.parse_lines(lines.withWatermark("landed_at", reload_window)).drop("landed_at")
     return _start(parsed.writeStream.outputMode("append").format("parquet").option("path", staged), checkpoint,
                   available_now)
 
