@@ -44,16 +44,16 @@ def bipartite_components(
     appears in an edge (nodes without edges keep their label).
     """
     e = freeze(edges.select(left, right).distinct(), "cc-edges")
-    lab_l = freeze(left_labels.select(left, "label"), "cc-left")
-    lab_r = freeze(right_labels.select(right, "label"), "cc-right")
+    lab_l = left_labels.select(left, "label")
+    lab_r = right_labels.select(right, "label")
     while True:
         to_right = e.join(lab_l, left).groupBy(right).agg(F.min("label").alias("label"))
         new_r = freeze(_lower(lab_r, to_right, right), "cc-right")
         to_left = e.join(new_r.select(right, "label"), right).groupBy(left).agg(F.min("label").alias("label"))
         new_l = freeze(_lower(lab_l, to_left, left), "cc-left")
-        changed = (
-            new_r.where("changed").limit(1).count() + new_l.where("changed").limit(1).count()
+        moved = new_r.where("changed").select(F.lit(1).alias("x")).unionByName(
+            new_l.where("changed").select(F.lit(1).alias("x"))
         )
         lab_l, lab_r = new_l.drop("changed"), new_r.drop("changed")
-        if changed == 0:
+        if moved.limit(1).count() == 0:
             return lab_l, lab_r
