@@ -206,3 +206,17 @@ def test_rebuild_after_a_stop_completes_cleanly(spark, small_dir, scratch_dir):
     clean = W.rebuild_warehouse(spark, small_dir, output_root=f"{scratch_dir}/clean").collect()
     assert [tuple(r) for r in first] == [tuple(r) for r in clean]
     assert spark.read.parquet(f"{root}/staged").count() == spark.read.parquet(f"{scratch_dir}/clean/staged").count()
+
+
+def test_publish_star_twice_gives_the_same_tables(spark, small_dir, scratch_dir):
+    from starloom.jobs.star_jobs import publish_star
+
+    names = dict(output_root=f"{scratch_dir}/star", dimension_database="star_dim_t", fact_database="star_fact_t")
+    first = sorted(map(tuple, publish_star(spark, small_dir, **names).collect()))
+    second = sorted(map(tuple, publish_star(spark.newSession(), small_dir, **names).collect()))
+    assert first == second
+    counts = dict(first)
+    expected = duckdb_rows(small_dir, "SELECT COUNT(*), COUNT(DISTINCT city) + MAX(CASE WHEN city IS NULL THEN 1 ELSE 0 END) "
+                                      "FROM (SELECT DISTINCT * FROM outlet_listings)")[0]
+    assert counts["fact_table"] == expected[0] and counts["city"] == expected[1]
+    assert spark.read.parquet(f"{scratch_dir}/star/fact/fact_table").count() == expected[0]
