@@ -1,0 +1 @@
+"""Sources and sinks: listing tables, landed CSV lines and files, Parquet and catalog tables."""
