@@ -84,6 +84,7 @@ def build_warehouse(
     star = build_star(staged, order_within_name=("id",))
     _publish_star(star, root, dimension_database, fact_database)
     stored = build_star_from_tables(spark, dimension_database, fact_database, star.dimension_rows)
+    stored.dimension_bytes = star.dimension_bytes
     for name, report in city_reports.CITY_REPORTS.items():
         write_parquet(report(stored), f"{root}/reports/{name}")
     mark_build(spark, root, token, "complete")

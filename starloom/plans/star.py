@@ -14,10 +14,10 @@ Scale notes:
   unpivoted to ``(dimension, value)``, de-duplicated with map-side partial
   aggregation and numbered by :func:`dense_number_within`, which never sends all
   values to one task.
-* Key lookups broadcast a dimension only when its row count, which the numbering
-  step measures exactly, is below ``broadcast_rows``; the restaurant names grow with
-  the data and otherwise take a shuffle join, where adaptive execution splits the
-  partition of a hot chain.
+* Key lookups broadcast a dimension only when its measured row count and bytes are
+  below ``broadcast_rows`` and 64 MB; the restaurant names grow with the data and
+  otherwise take a shuffle join, where adaptive execution splits the partition of
+  a hot chain.
 * ``fact_id`` is numbered on integer keys, so the final range sort compares longs.
 """
 
@@ -34,8 +34,9 @@ from starloom.functions.columns import select_attributes
 from starloom.operators.numbering import dense_number, dense_number_within, freeze
 from starloom.schema import ATTRIBUTES, DIMENSIONS, FACT_KEY_ORDER, MEASURES
 
-# Dimensions with at most this many rows are broadcast to the fact build.
+# Dimensions with at most this many rows and bytes are broadcast to key lookups.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Up to this many distinct values over all dimensions are keyed by one window
 # per dimension; more use the distributed numbering.
 DEFAULT_SMALL_VALUES = 1_000_000
@@ -60,6 +61,11 @@ class Star:
     stacked: DataFrame | None = None
     staged: DataFrame | None = None
     broadcast_rows: int = 1_000_000
+    dimension_bytes: dict[str, int] = field(default_factory=dict)
+
+    def broadcastable(self, attribute: str) -> bool:
+        """Whether the dimension of ``attribute`` is measured small enough to broadcast."""
+        return fits_broadcast(attribute, self.dimension_rows, self.dimension_bytes, self.broadcast_rows)
 
     def keyed(self, attributes: Sequence[str]) -> DataFrame:
         """Fact rows with the keys of ``attributes`` and the measures, no ``fact_id``."""
@@ -68,9 +74,29 @@ class Star:
         return build_fact(
             self.staged, self.dimensions, self.dimension_rows, order_within_name=(),
             broadcast_rows=self.broadcast_rows, key_order=list(attributes), number=False,
+            dimension_bytes=self.dimension_bytes,
         )
 
 
+def fits_broadcast(
+    attribute: str,
+    rows: dict[str, int],
+    sizes_in_bytes: dict[str, int] | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> bool:
+    """A dimension is broadcast only when its measured rows and bytes are both small."""
+    if attribute not in rows or rows[attribute] > broadcast_rows:
+        return False
+    return sizes_in_bytes is None or sizes_in_bytes.get(attribute, 0) <= broadcast_bytes
+
+
+def dimension_bytes(stacked: DataFrame) -> dict[str, int]:
+    """Approximate in-memory bytes per dimension: value bytes plus a fixed cost per row."""
+    size = F.coalesce(F.octet_length(F.col(_TEXT)), F.lit(0)) + F.lit(24)
+    return {r[_DIM]: int(r["b"]) for r in stacked.groupBy(_DIM).agg(F.sum(size).alias("b")).collect()}
+
+
 def _is_numeric(attribute_type: T.DataType) -> bool:
     return isinstance(attribute_type, (T.DoubleType, T.FloatType, T.IntegerType, T.LongType))
 
@@ -169,6 +195,7 @@ def build_fact(
     key_order: Sequence[str] = FACT_KEY_ORDER,
     measures: Sequence[str] = MEASURES,
     number: bool = True,
+    dimension_bytes: dict[str, int] | None = None,
 ) -> DataFrame:
     """The fact: ``fact_id``, one key per dimension in ``key_order``, the measures.
 
@@ -182,7 +209,7 @@ def build_fact(
     # Small dimensions first, so their broadcast joins pipeline in one stage
     # before the rows are shuffled for any large one.
     for attribute in sorted(key_order, key=lambda a: dimension_rows.get(a, 0)):
-        small = dimension_rows.get(attribute, 0) <= broadcast_rows
+        small = fits_broadcast(attribute, dimension_rows, dimension_bytes, broadcast_rows)
         fact = lookup_key(fact, dimensions[attribute], attribute, broadcast=small)
     columns = [f"{a}_id" for a in key_order] + list(measures)
     if not number:
@@ -218,15 +245,17 @@ def build_star(
     if sorted(attributes) != sorted(DIMENSIONS):
         raise ValueError(f"staged columns give dimensions {attributes}, expected {DIMENSIONS}")
     dims, rows, stacked = build_dimensions(staged if values is None else values, attributes)
+    sizes = dimension_bytes(stacked)
     fact = build_fact(
-        staged, dims, rows, order_within_name=order_within_name, broadcast_rows=broadcast_rows, number=number_fact
+        staged, dims, rows, order_within_name=order_within_name, broadcast_rows=broadcast_rows, number=number_fact,
+        dimension_bytes=sizes,
     )
     return Star(dimensions=dims, fact=fact, dimension_rows=rows, stacked=stacked, staged=staged,
-                broadcast_rows=broadcast_rows)
+                broadcast_rows=broadcast_rows, dimension_bytes=sizes)
 
 
 def star_join(star: Star, attributes: Sequence[str], fact: DataFrame | None = None,
-              broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              broadcast_rows: int | None = None) -> DataFrame:
     """Inner-join the fact to the dimensions of ``attributes`` on their keys.
 
     Fact rows with a NULL or orphan key in any of them drop out.
@@ -234,13 +263,14 @@ def star_join(star: Star, attributes: Sequence[str], fact: DataFrame | None = No
     out = star.fact if fact is None else fact
     for a in attributes:
         dim = star.dimensions[a]
-        if star.dimension_rows.get(a, 0) <= broadcast_rows:
+        limit = star.broadcast_rows if broadcast_rows is None else broadcast_rows
+        if fits_broadcast(a, star.dimension_rows, star.dimension_bytes, limit):
             dim = F.broadcast(dim)
         out = out.join(dim, on=f"{a}_id", how="inner")
     return out
 
 
-def decode_fact(star: Star, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def decode_fact(star: Star, broadcast_rows: int | None = None) -> DataFrame:
     """Flat listing rows recovered from the fact through all eight dimensions."""
     joined = star_join(star, FACT_KEY_ORDER, broadcast_rows=broadcast_rows)
     return joined.select(*ATTRIBUTES)

@@ -12,6 +12,7 @@ from starloom.plans.star import (
     DEFAULT_BROADCAST_ROWS,
     Star,
     build_dimensions,
+    fits_broadcast,
     lookup_key,
     stacked_as_text,
 )
@@ -24,6 +25,7 @@ def lookup_against(
     dimension_rows: dict[str, int],
     attributes: Sequence[str],
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    dimension_bytes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Add ``<attribute>_id`` for each attribute, keeping the value column.
 
@@ -34,7 +36,7 @@ def lookup_against(
     for a in attributes:
         keyed = out.withColumn("__value", F.col(a))
         dim = dimensions[a].withColumnRenamed(a, "__value")
-        out = lookup_key(keyed, dim, "__value", broadcast=dimension_rows.get(a, 0) <= broadcast_rows)
+        out = lookup_key(keyed, dim, "__value", broadcast=fits_broadcast(a, dimension_rows, dimension_bytes, broadcast_rows))
     return out
 
 

@@ -146,3 +146,24 @@ def test_staged_ids_are_dense(spark, small_dir):
     staged = stage_listings(spark, small_dir)
     stats = staged.agg(F.min("id"), F.max("id"), F.count("id"), F.countDistinct("id")).collect()[0]
     assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
+
+
+def test_large_dimension_path_gives_the_same_star(spark, small_dir):
+    """With no dimension small enough to broadcast, lookups are shuffle joins."""
+    from starloom.sources.listings import listing_rows
+
+    rows = listing_rows(spark, small_dir)
+    small = build_star(rows)
+    expected_fact = sorted(map(tuple, small.fact.collect()))
+    expected_report = sorted(map(tuple, city_reports.top_cost_by_city(small).collect()))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = build_star(rows, broadcast_rows=0)
+        assert sorted(map(tuple, large.fact.collect())) == expected_fact
+        report = city_reports.top_cost_by_city(large)
+        assert sorted(map(tuple, report.collect())) == expected_report
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
