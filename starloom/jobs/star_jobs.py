@@ -20,7 +20,6 @@ from starloom.plans.star import (
     build_dimensions,
     build_star,
     decode_fact,
-    dimension_bytes,
     stacked_as_text,
 )
 from starloom.plans.star_maintenance import (
@@ -168,8 +167,8 @@ def lookup_keys_against_earlier_dimension(
     """City and star keys from dimensions built on files landed before ``cutoff``."""
     rows = listing_rows(spark, tables_dir, ["city", "rating_stars_out_of_5", "landed_at"])
     earlier = listing_columns(spark, tables_dir, ["city", "rating_stars_out_of_5", "landed_at"]).where(_before(cutoff))
-    dims, sizes, stacked = build_dimensions(earlier, ["city", "rating_stars_out_of_5"])
-    out = lookup_against(rows, dims, sizes, ["city", "rating_stars_out_of_5"], dimension_bytes=dimension_bytes(stacked))
+    dims, sizes, _ = build_dimensions(earlier, ["city", "rating_stars_out_of_5"])
+    out = lookup_against(rows, dims, sizes, ["city", "rating_stars_out_of_5"], dimension_bytes=sizes.in_bytes)
     return out.select("source_file", "line_no", "city", "city_id", "rating_stars_out_of_5", "rating_stars_out_of_5_id")
 
 

@@ -91,10 +91,22 @@ def fits_broadcast(
     return sizes_in_bytes is None or sizes_in_bytes.get(attribute, 0) <= broadcast_bytes
 
 
-def dimension_bytes(stacked: DataFrame) -> dict[str, int]:
-    """Approximate in-memory bytes per dimension: value bytes plus a fixed cost per row."""
+class DimensionSizes(dict):
+    """Rows per dimension; ``in_bytes`` holds each dimension's approximate size in memory."""
+
+    def __init__(self, rows: dict[str, int], in_bytes: dict[str, int]):
+        super().__init__(rows)
+        self.in_bytes = in_bytes
+
+
+def _measure(numbered: DataFrame) -> DimensionSizes:
+    """Rows and bytes (value bytes plus a fixed cost per row) per dimension, in one pass.
+
+    One row per dimension comes back to the driver.
+    """
     size = F.coalesce(F.octet_length(F.col(_TEXT)), F.lit(0)) + F.lit(24)
-    return {r[_DIM]: int(r["b"]) for r in stacked.groupBy(_DIM).agg(F.sum(size).alias("b")).collect()}
+    found = numbered.groupBy(_DIM).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).collect()
+    return DimensionSizes({r[_DIM]: int(r["n"]) for r in found}, {r[_DIM]: int(r["b"]) for r in found})
 
 
 def _is_numeric(attribute_type: T.DataType) -> bool:
@@ -155,16 +167,20 @@ def build_dimensions(
 ) -> tuple[dict[str, DataFrame], dict[str, int], DataFrame]:
     """All dimensions of ``attributes`` in one job.
 
-    Returns the tables by attribute, their exact row counts, and the numbered
-    stacked form ``(dimension, text_value, num_value, id)``.
+    Returns the tables by attribute, their exact row counts (with their sizes in
+    bytes as ``in_bytes``), and the numbered stacked form ``(dimension,
+    text_value, num_value, id)``.
     """
     values = freeze(stacked_dimension_values(staged, attributes), "dimension-values")
     numbered = freeze(number_stacked_dimensions(values), "dimensions")
     # One row per dimension: a bounded collect that sizes the key lookups.
-    rows = {r[_DIM]: r["n"] for r in numbered.groupBy(_DIM).agg(F.count(F.lit(1)).alias("n")).collect()}
+    measured = _measure(numbered)
     types = {a: staged.schema[a].dataType for a in attributes}
     tables = {a: dimension_from_stacked(numbered, a, types[a]) for a in attributes}
-    return tables, {a: int(rows.get(a, 0)) for a in attributes}, numbered
+    sizes = DimensionSizes(
+        {a: measured.get(a, 0) for a in attributes}, {a: measured.in_bytes.get(a, 0) for a in attributes}
+    )
+    return tables, sizes, numbered
 
 
 def build_dimension(staged: DataFrame, attribute: str) -> DataFrame:
@@ -245,7 +261,7 @@ def build_star(
     if sorted(attributes) != sorted(DIMENSIONS):
         raise ValueError(f"staged columns give dimensions {attributes}, expected {DIMENSIONS}")
     dims, rows, stacked = build_dimensions(staged if values is None else values, attributes)
-    sizes = dimension_bytes(stacked)
+    sizes = rows.in_bytes
     fact = build_fact(
         staged, dims, rows, order_within_name=order_within_name, broadcast_rows=broadcast_rows, number=number_fact,
         dimension_bytes=sizes,
