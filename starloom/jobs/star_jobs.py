@@ -198,17 +198,17 @@ def extend_locality_dimension(
     publish_table(old["locality"], database, "locality", location)
     table = f"`{database}`.`locality`"
     published = spark.table(table)
+    # The largest key before the append (one aggregate value): keys above it are new.
+    old_max = published.agg(F.coalesce(F.max("locality_id"), F.lit(0)).alias("m")).collect()[0]["m"]
     added = extend_dimension(published, rows.select("locality"), "locality")
     # Append only: rows already in the table are never rewritten.
     added.select("locality_id", "locality").write.format("parquet").mode("append").option(
         "path", f"{location}/locality"
     ).saveAsTable(table)
     spark.catalog.refreshTable(table)
-    existing = spark.table(table)
-    old_ids = published.select("locality_id").distinct()
-    return existing.join(
-        old_ids.withColumn("is_old", F.lit(True)), "locality_id", "left"
-    ).select("locality_id", "locality", F.col("is_old").isNull().alias("is_new"))
+    return spark.table(table).select(
+        "locality_id", "locality", (F.col("locality_id") > F.lit(old_max)).alias("is_new")
+    )
 
 
 # ---------------------------------------------------------------- ordering

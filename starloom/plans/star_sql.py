@@ -88,3 +88,45 @@ WITH {_LISTING}
 SELECT source_file, line_no, city, votes FROM listing
 ORDER BY city NULLS FIRST, votes DESC NULLS LAST, source_file, line_no
 """
+
+PUBLISH_STAR_SQL = f"WITH {_LISTING}\n" + "\nUNION ALL\n".join(
+    [f"SELECT '{a}' AS table_name, COUNT(*) AS row_count FROM (SELECT DISTINCT {a} FROM listing)" for a in DIMENSIONS]
+    + ["SELECT 'fact_table', COUNT(*) FROM listing"]
+)
+
+_MARCH_FIRST = "TIMESTAMPTZ '2026-03-01 00:00:00+00'"
+
+EXTEND_LOCALITY_DIMENSION_SQL = f"""
+WITH {_LISTING},
+old AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY locality NULLS FIRST) AS locality_id, locality
+  FROM (SELECT DISTINCT locality FROM listing WHERE landed_at < {_MARCH_FIRST})
+),
+k AS (SELECT COUNT(*) AS k FROM old),
+added AS (
+  SELECT DISTINCT locality FROM listing l
+  WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.locality IS NOT DISTINCT FROM l.locality)
+)
+SELECT locality_id, locality, false AS is_new FROM old
+UNION ALL
+SELECT k.k + ROW_NUMBER() OVER (ORDER BY locality NULLS FIRST), locality, true FROM added, k
+"""
+
+
+def _keyed_values(a: str, where: str) -> str:
+    return (
+        f"SELECT '{a}' AS dimension, CAST({a} AS VARCHAR) AS value, "
+        f"ROW_NUMBER() OVER (ORDER BY {a} NULLS FIRST) AS id FROM (SELECT DISTINCT {a} FROM listing {where})"
+    )
+
+
+DIMENSION_KEY_CHANGES_SQL = f"""
+WITH {_LISTING},
+old AS ({" UNION ALL ".join(_keyed_values(a, f"WHERE landed_at < {_MARCH_FIRST}") for a in DIMENSIONS)}),
+new AS ({" UNION ALL ".join(_keyed_values(a, "") for a in DIMENSIONS)})
+SELECT COALESCE(o.dimension, n.dimension) AS dimension,
+       CASE WHEN o.dimension IS NOT NULL THEN o.value ELSE n.value END AS value,
+       o.id AS old_id, n.id AS new_id
+FROM old o FULL OUTER JOIN new n ON o.dimension = n.dimension AND o.value IS NOT DISTINCT FROM n.value
+WHERE o.id IS DISTINCT FROM n.id
+"""

@@ -120,7 +120,12 @@ def test_dimension_key_changes_against_two_builds(spark, small_dir):
 
 
 def test_extend_locality_dimension_laws(spark, small_dir):
+    from starloom.plans.star_sql import EXTEND_LOCALITY_DIMENSION_SQL
+    from tests.helpers import assert_same_rows
+
     rows = S.extend_locality_dimension(spark, small_dir).collect()
+    assert_same_rows(rows, duckdb_rows(small_dir, EXTEND_LOCALITY_DIMENSION_SQL))
+    assert any(r["is_new"] for r in rows)
     ids = sorted(r["locality_id"] for r in rows)
     assert ids == list(range(1, len(ids) + 1))
     values = [r["locality"] for r in rows]

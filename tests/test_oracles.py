@@ -30,6 +30,9 @@ CASES = [
     (S.null_key_audit_job, star_sql.NULL_KEY_AUDIT_SQL),
     (S.lookup_keys_against_earlier_dimension, star_sql.LOOKUP_AGAINST_EARLIER_SQL),
     (S.number_listings_globally, star_sql.NUMBER_LISTINGS_GLOBALLY_SQL),
+    (S.publish_star, star_sql.PUBLISH_STAR_SQL),
+    (S.extend_locality_dimension, star_sql.EXTEND_LOCALITY_DIMENSION_SQL),
+    (S.dimension_key_changes_job, star_sql.DIMENSION_KEY_CHANGES_SQL),
     (L.file_header_audit, feed.FILE_HEADER_AUDIT_SQL),
     (L.outlets_by_chain, listing_reports.OUTLETS_BY_CHAIN_SQL),
     (L.delivery_share_by_cuisine, listing_reports.DELIVERY_SHARE_BY_CUISINE_SQL),
@@ -77,7 +80,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     S.build_fact, S.top_cost_by_city, S.top_voted_by_city, S.min_rating_by_city_delivery, S.build_all_dimensions,
     L.outlets_by_chain, L.validate_listings, L.dedupe_listings, L.latest_outlet_snapshot, L.median_cost_by_city,
     L.text_whitespace_audit, L.outlet_count_rollup, L.rating_change_events, L.top_voted_by_cuisine,
-    L.top_cost_by_cuisine_with_ties,
+    L.top_cost_by_cuisine_with_ties, S.extend_locality_dimension, S.dimension_key_changes_job,
 }]
 
 
