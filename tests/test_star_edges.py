@@ -167,3 +167,22 @@ def test_large_dimension_path_gives_the_same_star(spark, small_dir):
         assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_scans_are_pruned_and_plans_stay_in_the_jvm(spark, small_dir):
+    import re
+
+    from starloom.jobs import listing_jobs, star_jobs
+
+    summary = listing_jobs.city_summary(spark, small_dir)
+    summary.collect()
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\]", plan)
+    assert scans, plan
+    for columns in scans:
+        read = {c.strip().split("#")[0] for c in columns.split(",")}
+        assert read <= {"source_file", "line_no", "city", "restaurant_name", "average_cost_for_two",
+                        "rating_stars_out_of_5", "has_online_delivery"}, read
+    for df in (summary, star_jobs.top_rated_by_city(spark, small_dir)):
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in text and "PythonUDF" not in text
