@@ -37,7 +37,7 @@ from starloom.session import scratch_path
 
 #: Every difference modulo 31 is a difference of two of these.
 COVER, MODULUS = (0, 1, 3, 8, 12, 18), 31
-CHUNK_BYTES, CHUNK_DOCS = 4 << 20, 60_000
+CHUNK_BYTES, CHUNK_DOCS = 2 << 20, 60_000
 _BUCKET_BYTES, _LEAST_BUCKETS = 16 << 20, 64
 _LAST = np.iinfo(np.int64).max
 _SAMPLED = np.isin(np.arange(MODULUS), COVER)
@@ -57,18 +57,20 @@ class Chunk:
         return mixed(range_hashes(self.sums, places, places + length))
 
     def docs(self, places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.offsets, places, side="right") - 1
+        """The document of each of some ascending places."""
+        return np.repeat(np.arange(len(self.keys)), np.diff(np.searchsorted(places, self.offsets)))
 
     def whole_texts(self) -> tuple[np.ndarray, np.ndarray]:
         return mixed(range_hashes(self.sums, self.offsets[:-1], self.offsets[1:]) + np.diff(self.offsets).astype(np.uint64)), np.arange(len(self.keys))
 
-    def room(self, fresh: np.ndarray, length: int) -> np.ndarray:
-        """By position: whether ``length`` bytes follow in a text that is no copy."""
-        edges = np.zeros(len(self.data) + 1, np.int8)
-        ends = np.maximum(self.offsets[1:] - length + 1, self.offsets[:-1])
-        np.add.at(edges, self.offsets[:-1][fresh], 1)
-        np.add.at(edges, ends[fresh], -1)
-        return np.cumsum(edges[:-1], dtype=np.int8) > 0
+    def room(self, fresh: np.ndarray, length: int, pattern: np.ndarray = np.ones(1, bool)) -> np.ndarray:
+        """By position: whether ``length`` bytes follow in a text that is no copy, and the pattern, repeated in each text, holds."""
+        out = np.zeros(len(self.data), bool)
+        starts = np.diff(self.offsets) - length + 1
+        pattern = np.resize(pattern, max(int(starts.max(initial=0)), 0))
+        for doc in np.flatnonzero(fresh & (starts > 0)).tolist():
+            out[self.offsets[doc] : self.offsets[doc] + starts[doc]] = pattern[: starts[doc]]
+        return out
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,13 +197,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         return ~_answered(chunk, chunk.whole_texts(), copies, earlier=True)
 
     def sampled(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-        places = np.flatnonzero(chunk.room(fresh(chunk), name_length))
-        docs = chunk.docs(places)
-        chosen = _SAMPLED[(places - chunk.offsets[docs]) % MODULUS]
-        places, docs = places[chosen], docs[chosen]
-        chunk.places = places
-        # Half of the hash is enough here; keep the bits that are compared.
-        return chunk.names(places, name_length) >> np.uint64(16) << np.uint64(16), docs
+        chunk.places = np.flatnonzero(chunk.room(fresh(chunk), name_length, _SAMPLED))
+        # Part of the hash is enough here; keep the bits that are compared.
+        return chunk.names(chunk.places, name_length) >> np.uint64(16) << np.uint64(16), chunk.docs(chunk.places)
 
     repeated = _ask(chunks, sampled, buckets, earlier=False)
 
