@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma splits fields only when an even number of quotes follows it to the end
-# of the line, that is, when it stands outside any quoted field.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# One field and the comma before it, read from the left: text without commas, and quoted
+# stretches in which commas do not count.  A quote that is never closed reaches to the end
+# of the line.  Possessive repeats neither backtrack nor recurse, whatever the line holds.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
-INT_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+INT_PATTERN = r"\A-?[0-9]+\z"
+DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -35,7 +36,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a CSV line, as an array of strings."""
-    return F.transform(F.split(line, _FIELD_SEPARATOR, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), unquote)
 
 
 def empty_to_null(value: Column) -> Column:

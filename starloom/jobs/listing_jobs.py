@@ -7,16 +7,18 @@ file lines happens on those narrow rows.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.ranking import top_k_per_group
 from starloom.plans import history, listing_reports, quality
 from starloom.plans.footprint import shared_names_between_cities
-from starloom.schema import ATTRIBUTES, OUTLET_KEY
+from starloom.schema import ATTRIBUTES, OUTLET_KEY, TEXT_COLUMNS
 from starloom.session import output_root as _new_root
 from starloom.sources import feed
-from starloom.sources.listings import feed_lines, listing_columns, listing_rows, rating_bands
+from starloom.sources.listings import distinct_lines, feed_lines, listing_columns, listing_rows, rating_bands
 from starloom.sources.tables import read_upserted, upsert_latest, write_parquet
 
 
@@ -220,12 +222,12 @@ def dedupe_listings(spark: SparkSession, tables_dir: str, output_root: str | Non
 
 def replacement_char_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows holding U+FFFD per file and text column."""
-    return quality.replacement_char_audit(listing_rows(spark, tables_dir))
+    return quality.replacement_char_audit(listing_rows(spark, tables_dir, TEXT_COLUMNS))
 
 
 def text_whitespace_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edge and doubled spaces per text column."""
-    return quality.text_whitespace_audit(listing_rows(spark, tables_dir))
+    return quality.text_whitespace_audit(listing_rows(spark, tables_dir, TEXT_COLUMNS))
 
 
 def chain_counts_folded_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,7 +322,8 @@ def file_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_chains_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct names per city (1 % standard error)."""
-    rows = _rows(spark, tables_dir, "city", "restaurant_name").where(F.col("city").isNotNull())
+    # Reloaded lines cannot change a distinct count.
+    rows = listing_columns(spark, tables_dir, ["city", "restaurant_name"]).where(F.col("city").isNotNull())
     return rows.groupBy("city").agg(
         F.approx_count_distinct("restaurant_name", rsd=0.01).cast("double").alias("distinct_names")
     )
@@ -358,6 +361,12 @@ def approx_top_chains(spark: SparkSession, tables_dir: str, min_share: float = 0
 def sample_listings_by_city(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int | None = None
 ) -> DataFrame:
-    """Independent Bernoulli sample of rows with a city, ``fraction`` per row."""
-    rows = _rows(spark, tables_dir, "city").where(F.col("city").isNotNull())
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed).select("source_file", "line_no", "city")
+    """Bernoulli sample of rows with a city, ``fraction`` per row, drawn by a hash of the file line.
+
+    A reloaded line is drawn with its first copy, so only the sample is de-duplicated.
+    """
+    draws = 1 << 30
+    salt = random.randrange(draws) if seed is None else seed
+    drawn = F.pmod(F.xxhash64("source_file", "line_no", F.lit(salt)), F.lit(draws)) < int(fraction * draws)
+    rows = listing_columns(spark, tables_dir, ["city"]).where(F.col("city").isNotNull() & drawn)
+    return distinct_lines(rows).select("source_file", "line_no", "city")

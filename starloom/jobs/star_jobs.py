@@ -18,8 +18,10 @@ from starloom.plans import city_reports
 from starloom.plans.star import (
     Star,
     build_dimensions,
+    build_report_star,
     build_star,
     decode_fact,
+    dimension_columns,
     stacked_as_text,
 )
 from starloom.plans.star_maintenance import (
@@ -28,10 +30,10 @@ from starloom.plans.star_maintenance import (
     lookup_against,
     null_key_audit,
 )
-from starloom.schema import ATTRIBUTES, DIMENSIONS
+from starloom.schema import ATTRIBUTES, DIMENSIONS, ROW_KEY
 from starloom.session import output_root as _new_root
 from starloom.session import unique_name
-from starloom.sources.listings import listing_columns, listing_rows
+from starloom.sources.listings import listing_columns, listing_rows, raw_listings
 from starloom.sources.tables import publish_table, write_parquet
 
 UTC = dt.timezone.utc
@@ -98,7 +100,9 @@ def build_rating_stars_dimension(spark: SparkSession, tables_dir: str, output_ro
 def build_all_dimensions(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """All eight dimensions, each published; returns them stacked as text."""
     root = _root(spark, "dimensions", output_root)
-    dims, _, stacked = build_dimensions(listing_columns(spark, tables_dir, DIMENSIONS), DIMENSIONS)
+    listings = raw_listings(spark, tables_dir)
+    attributes = dimension_columns(listings, position=(*ROW_KEY, "scraped_at", "landed_at"))
+    dims, _, stacked = build_dimensions(listings, attributes)
     _publish_dimensions(dims, unique_name("listing_dim"), f"{root}/dimension")
     return stacked_as_text(stacked)
 
@@ -115,12 +119,12 @@ def build_fact(spark: SparkSession, tables_dir: str, output_root: str | None = N
 
 def decode_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat listing rows recovered from the fact through all eight dimensions."""
-    return decode_fact(_star(spark, tables_dir))
+    return decode_fact(_star(spark, tables_dir, number_fact=False))
 
 
 def null_key_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL and orphan surrogate keys per fact key column."""
-    return null_key_audit(_star(spark, tables_dir))
+    return null_key_audit(_star(spark, tables_dir, number_fact=False))
 
 
 def publish_star(
@@ -240,8 +244,10 @@ def tag_rows_uniquely(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, tables_dir: str, name: str, output_root: str | None) -> DataFrame:
-    # Reports read only the fact's keys and measures, so the fact id is not built.
-    star = _star(spark, tables_dir, number_fact=False)
+    # Only the dimensions and measures that the report reads are scanned and keyed.
+    attributes, measures = city_reports.REPORT_COLUMNS[name]
+    staged = listing_rows(spark, tables_dir, [*attributes, *measures])
+    star = build_report_star(staged, attributes, listing_columns(spark, tables_dir, attributes))
     path = f"{_root(spark, 'reports', output_root)}/{name}"
     write_parquet(city_reports.CITY_REPORTS[name](star), path)
     stored = spark.read.parquet(path)

@@ -77,7 +77,7 @@ def dense_number_within(
     numbered = dense_number(df, [F.col(group).asc()] + list(order_by), tmp)
     starts = numbered.groupBy(group).agg(F.min(tmp).alias(_START))
     return (
-        numbered.join(starts, group)
+        numbered.join(F.broadcast(starts), group)
         .withColumn(name, (F.col(tmp) - F.col(_START) + F.lit(1)).cast("bigint"))
         .drop(tmp, _START)
     )

@@ -107,6 +107,16 @@ def top_cost_by_city(star: Star, k: int = TOP_K) -> DataFrame:
     )
 
 
+#: The attributes and the measures that each report reads.
+REPORT_COLUMNS = {
+    "restaurant_count_by_city": (["city"], []),
+    "avg_cost_by_city_cuisine": (["city", "cuisines"], ["average_cost_for_two"]),
+    "min_rating_by_city_delivery": (["city", "has_online_delivery", "rating_stars_out_of_5"], []),
+    "top_rated_by_city": (["city", "restaurant_name", "rating_stars_out_of_5"], []),
+    "top_voted_by_city": (["city", "restaurant_name"], ["votes"]),
+    "top_cost_by_city": (["city", "restaurant_name"], ["average_cost_for_two"]),
+}
+
 CITY_REPORTS = {
     "restaurant_count_by_city": restaurant_count_by_city,
     "avg_cost_by_city_cuisine": avg_cost_by_city_cuisine,

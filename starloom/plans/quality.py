@@ -14,8 +14,6 @@ from starloom.schema import ATTRIBUTES, FLAG_VALUES, ROW_KEY, TEXT_COLUMNS
 
 REPLACEMENT_CHAR = "\ufffd"
 CAPTURE_COLUMNS = ATTRIBUTES + ["scraped_at"]
-# Largest band table the range lookup broadcasts.
-MAX_BANDS = 10_000
 
 
 def validation_reasons(flag_columns=("has_table_booking", "has_online_delivery")) -> Column:
@@ -43,20 +41,17 @@ def validate_listings(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
 def rating_text_consistency(rows: DataFrame, bands: DataFrame) -> DataFrame:
     """Rated rows whose text rating is not the band of their stars.
 
-    ``bands`` is the small band table (four rows); its size is checked before it
-    is broadcast, and the range condition then runs as a nested loop over a few
-    rows per listing row, with no shuffle of the listing rows.
+    The range condition is met once per distinct star value; listing rows then find
+    their band by equality, so neither table has to be small.
     """
-    band_count = bands.count()
-    if band_count > MAX_BANDS:
-        raise ValueError(f"{band_count} rating bands; at most {MAX_BANDS} can be broadcast for the range lookup")
     rated = rows.where(F.col("rating_stars_out_of_5").isNotNull() & F.col("rating_in_text").isNotNull())
     b = bands.select(
         F.col("band").alias("expected_band"), F.col("lower_stars").alias("__lo"), F.col("upper_stars").alias("__hi")
     )
     stars = F.col("rating_stars_out_of_5")
     fits = (F.col("__lo") <= stars) & (F.col("__hi").isNull() | (stars < F.col("__hi")))
-    matched = rated.join(F.broadcast(b), fits, "left")
+    banded = rated.select("rating_stars_out_of_5").distinct().join(b, fits, "left")
+    matched = rated.join(banded, "rating_stars_out_of_5")
     return matched.where(
         F.col("expected_band").isNull() | (F.col("rating_in_text") != F.col("expected_band"))
     ).select(*ROW_KEY, "rating_stars_out_of_5", "rating_in_text", "expected_band")

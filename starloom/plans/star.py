@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,9 +37,6 @@ from starloom.schema import ATTRIBUTES, DIMENSIONS, FACT_KEY_ORDER, MEASURES
 # Dimensions with at most this many rows and bytes are broadcast to key lookups.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# Up to this many distinct values over all dimensions are keyed by one window
-# per dimension; more use the distributed numbering.
-DEFAULT_SMALL_VALUES = 1_000_000
 
 _DIM = "dimension"
 _TEXT = "text_value"
@@ -56,7 +53,7 @@ class Star:
     """
 
     dimensions: dict[str, DataFrame]
-    fact: DataFrame
+    fact: DataFrame | None
     dimension_rows: dict[str, int] = field(default_factory=dict)
     stacked: DataFrame | None = None
     staged: DataFrame | None = None
@@ -74,6 +71,7 @@ class Star:
         return build_fact(
             self.staged, self.dimensions, self.dimension_rows, order_within_name=(),
             broadcast_rows=self.broadcast_rows, key_order=list(attributes), number=False,
+            measures=[m for m in MEASURES if m in self.staged.columns],
             dimension_bytes=self.dimension_bytes,
         )
 
@@ -138,20 +136,13 @@ def stacked_dimension_values(staged: DataFrame, attributes: Sequence[str]) -> Da
     )
 
 
-def number_stacked_dimensions(stacked: DataFrame, small_values: int = DEFAULT_SMALL_VALUES) -> DataFrame:
+def number_stacked_dimensions(stacked: DataFrame) -> DataFrame:
     """Key every stacked value 1..n within its dimension, NULL first.
 
-    ``stacked`` must be materialised (its count is cheap).  When all dimensions
-    together hold at most ``small_values`` values, a window per dimension numbers
-    them: a checked bound on what one task sorts.  Beyond it the distributed
-    numbering takes over, so a dimension that grows with the data (restaurant
-    names) never lands in one task.
+    The numbering is distributed, so a dimension that grows with the data
+    (restaurant names) never lands in one task.
     """
-    order = [F.col(_TEXT).asc_nulls_first(), F.col(_NUM).asc_nulls_first()]
-    if stacked.count() <= small_values:
-        w = Window.partitionBy(_DIM).orderBy(*order)
-        return stacked.withColumn(_ID, F.row_number().over(w).cast("bigint"))
-    return dense_number_within(stacked, _DIM, order, _ID)
+    return dense_number_within(stacked, _DIM, [F.col(_TEXT).asc_nulls_first(), F.col(_NUM).asc_nulls_first()], _ID)
 
 
 def dimension_from_stacked(numbered: DataFrame, attribute: str, attribute_type: T.DataType) -> DataFrame:
@@ -171,8 +162,7 @@ def build_dimensions(
     bytes as ``in_bytes``), and the numbered stacked form ``(dimension,
     text_value, num_value, id)``.
     """
-    values = freeze(stacked_dimension_values(staged, attributes), "dimension-values")
-    numbered = freeze(number_stacked_dimensions(values), "dimensions")
+    numbered = freeze(number_stacked_dimensions(stacked_dimension_values(staged, attributes)), "dimensions")
     # One row per dimension: a bounded collect that sizes the key lookups.
     measured = _measure(numbered)
     types = {a: staged.schema[a].dataType for a in attributes}
@@ -270,6 +260,12 @@ def build_star(
                 broadcast_rows=broadcast_rows, dimension_bytes=sizes)
 
 
+def build_report_star(staged: DataFrame, attributes: Sequence[str], values: DataFrame) -> Star:
+    """A star with the dimensions of ``attributes`` only; its fact is built as a report asks for keys."""
+    dims, rows, stacked = build_dimensions(values, attributes)
+    return Star(dimensions=dims, fact=None, dimension_rows=rows, stacked=stacked, staged=staged, dimension_bytes=rows.in_bytes)
+
+
 def star_join(star: Star, attributes: Sequence[str], fact: DataFrame | None = None,
               broadcast_rows: int | None = None) -> DataFrame:
     """Inner-join the fact to the dimensions of ``attributes`` on their keys.

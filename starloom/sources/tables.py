@@ -6,28 +6,38 @@ both writers refuse that up front.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starloom.operators.numbering import freeze
 
 
-def _norm(path: str) -> str:
-    p = path
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-            break
-    while p.startswith("//"):
-        p = p[1:]
-    return p.rstrip("/")
+def _hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and its full name there, scheme and host included."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(place)
+
+
+def _full_name(spark: SparkSession, path: str) -> str:
+    return _hadoop_path(spark, path)[1].toString().rstrip("/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    system, place = _hadoop_path(spark, path)
+    return system.exists(place)
 
 
 def reads_from(df: DataFrame, path: str) -> bool:
     """Whether any file the plan of ``df`` reads lies at or below ``path``."""
-    target = _norm(path)
-    return any(_norm(f) == target or _norm(f).startswith(target + "/") for f in df.inputFiles())
+    target = _full_name(df.sparkSession, path)
+    # Input files are listed as encoded URIs, all with their scheme.
+    names = (unquote(f) for f in df.inputFiles())
+    files = {re.sub(r"^file:/+", "file:/", f) for f in names}
+    return any(f == target or f.startswith(target + "/") for f in files)
 
 
 def _refuse_self_overwrite(df: DataFrame, path: str) -> None:
@@ -46,7 +56,7 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE `{database}`").collect()}
     found = info.get("Location") or info.get("location")
-    if found is not None and _norm(found) != _norm(location):
+    if found is not None and _full_name(spark, found) != _full_name(spark, location):
         raise ValueError(f"database {database} exists at {found}, not at {location}")
 
 
@@ -79,10 +89,10 @@ def mark_build(spark: SparkSession, root: str, token: str, status: str) -> None:
 
 def completed_build(spark: SparkSession, root: str) -> str | None:
     """The token of the build that completed ``root``, or None if none did."""
-    try:
-        rows = spark.read.schema("build string, status string").json(f"{root.rstrip('/')}/_complete").collect()
-    except AnalysisException:
+    mark = f"{root.rstrip('/')}/_complete"
+    if not path_exists(spark, mark):
         return None
+    rows = spark.read.schema("build string, status string").json(mark).collect()
     done = [r["build"] for r in rows if r["status"] == "complete"]
     return done[0] if done else None
 
@@ -109,16 +119,15 @@ def upsert_latest(
     touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
     if not touched:
         return
-    try:
+    both = updates
+    if path_exists(spark, table):
         current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
         both = current.unionByName(updates.select(*current.columns))
-    except AnalysisException:
-        both = updates
     others = [c for c in both.columns if c not in key and c != BUCKET]
     best = both.groupBy(*key, BUCKET).agg(F.max(F.struct(order.alias("__order"), *[F.col(c) for c in others])).alias("__best"))
     merged = freeze(best.select(*key, BUCKET, *[F.col(f"__best.{c}").alias(c) for c in others]), "upsert")
     (
-        merged.repartition(BUCKET)
+        merged.hint("rebalance", BUCKET)  # a large bucket is written by several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

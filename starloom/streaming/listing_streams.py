@@ -8,13 +8,15 @@ or repeating a file; sinks are either the exactly-once file sink or an idempoten
 
 State and its bounds:
 
-* city counts and file ingest keep the seen ``(file, line)`` keys of the last
-  day of landings (a watermark on ``landed_at``), which reloaded files need;
+* city counts, daily counts and file ingest remember every ``(file, line)`` key, as a
+  file can be loaded again, or land late, after any time;
 * daily counts keep one row per (day, city) window and drop windows behind a
   three-day event-time watermark;
 * latest state keeps one row per outlet;
 * de-duplication remembers every emitted capture for the whole stream, as copies
-  can arrive weeks apart.  Use the RocksDB state store provider at scale.
+  can arrive weeks apart.
+
+Use the RocksDB state store provider, which keeps the remembered keys on disk.
 """
 
 from __future__ import annotations
@@ -22,14 +24,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from starloom.operators.numbering import freeze
 from starloom.plans.history import latest_outlet_snapshot
 from starloom.plans.listing_reports import utc_date
 from starloom.schema import ATTRIBUTES, OUTLET_KEY
 from starloom.sources import feed
-from starloom.sources.tables import read_upserted, upsert_latest
+from starloom.sources.tables import path_exists, read_upserted, upsert_latest
 
 CAPTURE_COLUMNS = ATTRIBUTES + ["scraped_at"]
 
@@ -51,20 +52,16 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def city_counts(
-    stream: DataFrame, checkpoint: str, table: str, reload_window: str = "1 day", available_now: bool = True
+    stream: DataFrame, checkpoint: str, table: str, available_now: bool = True
 ) -> StreamingQuery:
     """Running count of listing rows per non-NULL city, stored at ``table``.
 
-    A reloaded line (same file and line) counts once.  Files arrive in landing
-    order and every row of a file carries the file's ``landed_at``, so the
-    memory of seen lines only needs to reach ``reload_window`` behind the newest
-    landing: older keys leave the state instead of accumulating forever.  Each
+    A reloaded line (same file and line) counts once, however late it comes.  Each
     batch rewrites the small per-city table in full, so a replayed batch writes
     the same table.
     """
     counts = (
-        stream.withWatermark("landed_at", reload_window)
-        .dropDuplicatesWithinWatermark(["source_file", "line_no"])
+        stream.dropDuplicates(["source_file", "line_no"])
         .where(F.col("city").isNotNull())
         .groupBy("city")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -77,16 +74,14 @@ def city_counts(
 
 
 def ingest_files(
-    lines: DataFrame, checkpoint: str, staged: str, reload_window: str = "1 day", available_now: bool = True
+    lines: DataFrame, checkpoint: str, staged: str, available_now: bool = True
 ) -> StreamingQuery:
     """Parse landed CSV lines as they arrive and append the rows to ``staged``.
 
     The file sink commits each batch once, so restarts never duplicate rows.  A
-    reloaded line is dropped; as lines carry their file's ``landed_at``, the
-    memory of seen lines is bounded to ``reload_window`` behind the newest
-    landing.
+    reloaded line is dropped, and a file that lands late is staged in full.
     """
-    parsed = feed.parse_lines(lines.withWatermark("landed_at", reload_window)).drop("landed_at")
+    parsed = feed.parse_lines(lines).drop("landed_at")
     return _start(parsed.writeStream.outputMode("append").format("parquet").option("path", staged), checkpoint,
                   available_now)
 
@@ -112,7 +107,7 @@ def daily_city_counts(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(["source_file", "line_no"])
+        rows = batch
         watermark = _watermark_before(spark, f"{table}/progress", batch_id, delay_hours)
         day = utc_date(F.col("scraped_at"))
         if watermark is not None:
@@ -127,15 +122,16 @@ def daily_city_counts(
             f"{table}/progress/batch_id={batch_id}"
         )
 
-    return _start(stream.writeStream.foreachBatch(store), checkpoint, available_now)
+    # Lines seen in any earlier batch are dropped before the counts.
+    lines = stream.dropDuplicates(["source_file", "line_no"])
+    return _start(lines.writeStream.foreachBatch(store), checkpoint, available_now)
 
 
 def _watermark_before(spark: SparkSession, progress: str, batch_id: int, delay_hours: int) -> int | None:
     """Watermark in epoch microseconds before ``batch_id``, or None for the first batch."""
-    try:
-        seen = spark.read.parquet(progress)
-    except AnalysisException:
+    if not path_exists(spark, progress):
         return None
+    seen = spark.read.parquet(progress)
     row = seen.where(F.col("batch_id") < batch_id).agg(F.max("max_micros").alias("m")).collect()[0]
     if row["m"] is None:
         return None
@@ -181,8 +177,9 @@ def dedupe_captures(stream: DataFrame, checkpoint: str, output: str, available_n
     captures = (
         stream.withColumn("__seen", batch_time)
         .groupBy(*CAPTURE_COLUMNS)
-        .agg(first, F.min("__seen").alias("__first_seen"))
-        .where(F.col("__first_seen") == batch_time)
+        .agg(first, F.min("__seen").alias("__first_seen"), F.max("__seen").alias("__last_seen"))
+        # Both, so that a clock that steps back cannot make an emitted capture look new.
+        .where((F.col("__first_seen") == batch_time) & (F.col("__last_seen") == batch_time))
         .select(F.col("__first.source_file").alias("source_file"), F.col("__first.line_no").alias("line_no"),
                 *CAPTURE_COLUMNS)
     )

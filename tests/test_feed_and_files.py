@@ -220,3 +220,87 @@ def test_publish_star_twice_gives_the_same_tables(spark, small_dir, scratch_dir)
                                       "FROM (SELECT DISTINCT * FROM outlet_listings)")[0]
     assert counts["fact_table"] == expected[0] and counts["city"] == expected[1]
     assert spark.read.parquet(f"{scratch_dir}/star/fact/fact_table").count() == expected[0]
+
+
+@pytest.mark.parametrize(
+    "line, fields",
+    [
+        ('"a,b', ["\"a,b"]),
+        ('a,"b,c', ["a", '"b,c']),
+        ('a,b,2,"10', ["a", "b", "2", '"10']),
+        (",,", ["", "", ""]),
+        ("", [""]),
+        ('"x,""y""",z', ['x,"y"', "z"]),
+    ],
+)
+def test_fields_are_split_from_the_left(spark, line, fields):
+    from starloom.functions.csv_line import split_fields
+
+    assert spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line"))).first()[0] == fields
+
+
+def test_a_line_of_many_quoted_fields_parses(spark):
+    from starloom.functions.csv_line import split_fields
+
+    rows = spark.range(1).select(F.array_join(F.array_repeat(F.lit('"1,2"'), 100_000), ",").alias("line"))
+    assert rows.select(F.size(split_fields(F.col("line")))).first()[0] == 100_000
+
+
+def test_a_second_carriage_return_spoils_a_number(spark):
+    from starloom.functions.csv_line import parse_decimal, parse_int, strip_carriage_return
+
+    value = strip_carriage_return(F.col("line"))
+    row = spark.createDataFrame([("10\r\r",)], "line string").select(parse_int(value), parse_decimal(value)).first()
+    assert tuple(row) == (None, None)
+
+
+def test_overwrite_guard_sees_paths_with_spaces_and_schemes(spark, scratch_dir):
+    path = f"{scratch_dir}/a folder"
+    spark.range(5).write.parquet(path)
+    for name in (path, f"file:{path}", f"file://{path}"):
+        with pytest.raises(ValueError):
+            write_parquet(spark.read.parquet(path), name)
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_an_update_lacking_a_column_changes_nothing(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    from starloom.sources.tables import read_upserted, upsert_latest
+
+    table = f"{scratch_dir}/latest"
+    rows = spark.range(100).select(F.col("id").alias("k"), F.lit(1).alias("t"), F.lit("x").alias("v"))
+    upsert_latest(rows, table, ["k"], F.col("t"), buckets=4)
+    with pytest.raises(AnalysisException):
+        upsert_latest(rows.drop("v").limit(10), table, ["k"], F.col("t"), buckets=4)
+    upsert_latest(rows.limit(10).withColumns({"t": F.lit(2), "v": F.lit("y")}), table, ["k"], F.col("t"), buckets=4)
+    upsert_latest(rows.limit(20).withColumns({"t": F.lit(0), "v": F.lit("z")}), table, ["k"], F.col("t"), buckets=4)
+    assert {r["v"]: r["count"] for r in read_upserted(spark, table).groupBy("v").count().collect()} == {"x": 90, "y": 10}
+
+
+def test_a_file_that_lands_late_is_counted_and_loading_it_again_changes_nothing(spark, scratch_dir):
+    from starloom.streaming import listing_streams as streams
+
+    rows = spark.range(2, 12).select(F.lit("f").alias("source_file"), F.col("id").alias("line_no"), F.lit("Pune").alias("city"))
+    stamp = lambda day: F.lit(f"2026-02-{day:02d}").cast("timestamp")
+    landing = f"{scratch_dir}/landing"
+    late = rows.withColumns({"source_file": F.lit("late"), "landed_at": stamp(1), "scraped_at": stamp(20)})
+    for i, batch in enumerate([rows.withColumns({"landed_at": stamp(20), "scraped_at": stamp(20)}), late, late]):
+        batch.write.parquet(f"{landing}/{i}")
+        stream = lambda: streams.file_stream(spark, f"{landing}/*", batch.schema)
+        streams.city_counts(stream(), f"{scratch_dir}/c1", f"{scratch_dir}/counts").awaitTermination()
+        streams.daily_city_counts(stream(), f"{scratch_dir}/c2", f"{scratch_dir}/daily").awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/counts").first()["count"] == 20
+    assert streams.daily_counts_table(spark, f"{scratch_dir}/daily").first()["rows"] == 20
+
+
+def test_a_long_chain_of_links_is_one_component_in_few_rounds(spark, monkeypatch):
+    from starloom.operators import components
+
+    rounds = []
+    step = components._round
+    monkeypatch.setattr(components, "_round", lambda edges: rounds.append(1) or step(edges))
+    chain = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
+    found = components.connected_components(chain).collect()
+    assert len(found) == 299 and {r["component"] for r in found} == {0}
+    assert len(rounds) <= 12
