@@ -28,11 +28,10 @@ def carried(docs: DataFrame, added: Iterable[str]) -> list[str]:
     return [c for c in docs.columns if c.lower() not in names]
 
 
-def packed(docs: DataFrame, added: Iterable[str], *columns: Column) -> DataFrame:
-    """``columns`` beside one struct column ``row`` with everything that is handed on.
+def packed(docs: DataFrame, added: Iterable[str]) -> Column:
+    """One struct column ``row`` with everything that is handed on.
 
     Inside the struct, input columns cannot clash with an operator's own names.
     """
     keep = carried(docs, added)
-    row = F.struct(*[F.col(f"`{c}`") for c in keep]) if keep else F.struct(F.lit(None).alias("none"))
-    return docs.select(*columns, row.alias("row"))
+    return (F.struct(*[F.col(f"`{c}`") for c in keep]) if keep else F.struct(F.lit(None).alias("none"))).alias("row")

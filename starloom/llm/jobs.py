@@ -59,7 +59,7 @@ def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality verdict on every document, with the counts behind it."""
-    judged = judge_quality(_documents(spark, tables_dir, "lang"), read_table(spark, tables_dir, "labels"))
+    judged = judge_quality(_documents(spark, tables_dir, "lang"), read_table(spark, tables_dir, "labels"), keep_text=False)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept")
 
 

@@ -108,7 +108,10 @@ def mix_sources(
     a target of zero takes no copy.  An empty table gives no rows.  Input columns
     named like an added one are replaced.
     """
-    rows = packed(docs, ADDED, F.col(source).alias("source"), F.shiftrightunsigned(F.xxhash64(key, text), 64 - _HASH_BITS).alias("hash"), word_count(text).alias("size"))
+    rows = docs.select(
+        F.col(source).alias("source"), F.shiftrightunsigned(F.xxhash64(key, text), 64 - _HASH_BITS).alias("hash"),
+        word_count(text).alias("size"), packed(docs, ADDED),
+    )
     narrow = freeze(rows.select("source", "hash", "size"), "mix-sizes")
     sizes = narrow.groupBy("source").agg(F.sum("size").alias("source_size"))
     rate = F.least(F.coalesce(F.exp(tilt(F.col("source_size"), F.col("target"))), F.lit(0.0)), F.lit(float(most)))

@@ -150,9 +150,9 @@ def controlled_cutoffs(labelled: DataFrame, risk: float = RISK, error: float = E
 
 def judge_quality(
     docs: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR,
-    text: str = "text", key: str = "doc_id", stratum: str = "lang",
+    text: str = "text", key: str = "doc_id", stratum: str = "lang", keep_text: bool = True,
 ) -> DataFrame:
-    """The documents with their counts, ``base_failed`` and ``kept``.
+    """The documents with their counts, ``base_failed`` and ``kept``; without their text if ``keep_text`` is false.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows lacking either are
     left out, and a document labelled both ways counts as good.  A stratum with too
@@ -160,15 +160,17 @@ def judge_quality(
     there; null is a stratum of its own.  A null or empty text fails the base rule.
     Input columns named like an added one are replaced.
     """
-    rows = packed(docs, ADDED, F.col(key).alias("key"), F.col(stratum).alias("stratum"), F.col(text).alias("body"))
-    narrow = counted(rows.select("key", "stratum", "body"), "body").withColumns(shares()).drop("body")
+    handed_on = docs if keep_text else docs.drop(text)
+    rows = docs.select(F.col(key).alias("key"), F.col(stratum).alias("stratum"), F.col(text).alias("body"), packed(handed_on, ADDED))
+    # Counting is the costly part; its result is stored and serves both the test and the verdict.
+    narrow = freeze(counted(rows, "body").drop("body"), "quality-counts")
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").alias("key")).agg((F.max("quality") == 1).alias("good"))
-    labelled = narrow.join(known, "key").where(~base_failure())
+    labelled = narrow.where(~base_failure()).select("key", "stratum", *[share.alias(rule) for rule, share in shares().items()]).join(known, "key")
     cutoffs = controlled_cutoffs(labelled, risk, error)
     limits = cutoffs.groupBy(F.col("stratum").alias("s")).pivot("rule", list(shares())).agg(F.min("cutoff"))
     # One row per stratum, stored, so the planner knows its size and broadcasts it only if small.
     limits = freeze(limits.select("s", *[F.col(r).alias(f"{r}_limit") for r in shares()]), "quality-limits")
-    judged = counted(rows, "body").join(limits, F.col("stratum").eqNullSafe(F.col("s")), "left")
+    judged = narrow.join(limits, F.col("stratum").eqNullSafe(F.col("s")), "left")
     over = F.lit(False)
     for rule, share in shares().items():
         over = over | F.coalesce(share > F.col(f"{rule}_limit"), F.lit(False))

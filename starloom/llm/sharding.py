@@ -37,7 +37,7 @@ def byte_shards(docs: DataFrame, n_shards: int, text: str = "text", key: str = "
     larger than a share, some shards stay empty.  An empty table gives no rows.
     Input columns named like an added one are replaced.
     """
-    rows = packed(docs, ADDED, F.col(key).alias("key"), F.xxhash64(text).alias("tie"), stored_bytes(text).alias("size"))
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("tie"), stored_bytes(text).alias("size"), packed(docs, ADDED))
     ordered = rows.withColumn("arrival", F.monotonically_increasing_id()).orderBy("key", "tie", "arrival")
     stored = freeze(ordered.select("size", "row", F.monotonically_increasing_id().alias("pos")), "shards")
     stored = stored.withColumn("part", F.shiftright("pos", _PART_SHIFT))
