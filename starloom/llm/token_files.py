@@ -36,7 +36,7 @@ from xxhash import xxh64_intdigest
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _CHECKSUMS = 1 << 7
 _ENTRY, _FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
-_KNOWN_CHUNKS = 300_000  # chunks of text whose ids a worker remembers
+_KNOWN_CHUNKS = 1_000_000  # chunks of text whose ids a worker remembers
 _DOCS_AT_ONCE = 256
 _ROWS = 10_000  # rows in a batch that is read back
 _known: dict[str, dict[bytes, bytes]] = {}
@@ -54,7 +54,9 @@ class Encoder:
     """Ids of texts under one tokenizer file, as packed bytes.
 
     If the tokenizer drops white space, no token spans it, so a text's ids are those of
-    its chunks between white space; chunks repeat, so most are looked up.
+    its chunks between white space; chunks repeat, so most are looked up.  If it also
+    lower-cases, chunks are looked up in lower case, and a comma or full stop after a
+    letter is a chunk of its own.
     """
 
     def __init__(self, path: str, drops_space: bool):
@@ -62,6 +64,8 @@ class Encoder:
 
         self.tokenizer, self.drops_space = Tokenizer.from_file(path), drops_space
         self.known = _known.setdefault(path, {})
+        upper = bytes(range(ord("A"), ord("Z") + 1))
+        self.folds = drops_space and self._encode([upper]) == self._encode([upper.lower()])
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
@@ -70,11 +74,15 @@ class Encoder:
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if not self.drops_space:
             return self._encode(texts)
-        split = [t.split() for t in texts]  # at ASCII white space
+        # Special tokens are written <|...|> and told by their case, so texts with that mark stay as they are.
+        split = [(t.lower() if self.folds and b"<|" not in t else t).split() for t in texts]  # at ASCII white space
         if len(self.known) > _KNOWN_CHUNKS:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
+        new = set().union(*split).difference(self.known)
+        closed = {c for c in new if self.folds and c[-1:] in (b",", b".") and c[-2:-1].isalpha()}
+        parts = (new - closed).union(*[(c[:-1], c[-1:]) for c in closed]).difference(self.known)
+        self.known.update(zip(parts, self._encode(list(parts))))
+        self.known.update({c: self.known[c[:-1]] + self.known[c[-1:]] for c in closed})
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
 
 
