@@ -1,13 +1,16 @@
 """Remove text that an earlier document already holds, found by difference-cover sampling.
 
 Two suffixes need to be told apart only up to ``length`` bytes, so instead of ordering
-whole suffixes the corpus is sorted in two levels.
+whole suffixes the corpus is sorted level by level.
 
 1. Positions in a difference cover modulo 31 (six of every 31) are named by the bytes
    that follow, and the names are sorted.  Whatever two positions hold the same string,
    one shift below 31 brings both into the cover, so a string that occurs twice has a
    name that occurs twice.  This leaves few of the suffixes.
-2. The suffixes that are left are sorted by their first ``length`` bytes, and neighbours
+2. The positions so marked are named again by a longer run of bytes.  Where a smaller
+   key has the same long name, the whole run is covered and its suffixes are settled;
+   the first text to hold them still takes part, and stands for all.
+3. The suffixes that are left are sorted by their first ``length`` bytes, and neighbours
    with an equal prefix are compared: all but those of the smallest key are covered.
 
 Whole texts are compared first in the same way, so exact copies take no further part.
@@ -37,8 +40,8 @@ from starloom.session import scratch_path
 
 #: Every difference modulo 31 is a difference of two of these.
 COVER, MODULUS = (0, 1, 3, 8, 12, 18), 31
-CHUNK_BYTES, CHUNK_DOCS = 2 << 20, 60_000
-_BUCKET_BYTES, _LEAST_BUCKETS = 16 << 20, 64
+CHUNK_BYTES, CHUNK_DOCS = 1 << 20, 60_000
+_BUCKET_BYTES, _LEAST_BUCKETS = 8 << 20, 64
 _LAST = np.iinfo(np.int64).max
 _SAMPLED = np.isin(np.arange(MODULUS), COVER)
 
@@ -73,6 +76,13 @@ class Chunk:
         return out
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    """One chunk at a time; a batch may hold many."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield Chunk(batch.slice(at, 1).to_pylist()[0])
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def chunk(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
         rows.sort(key=lambda r: r[0])
@@ -125,8 +135,7 @@ def _ask(chunks: DataFrame, question: Callable[[Chunk], tuple[np.ndarray, np.nda
     short = not earlier  # a coarser name only leaves a few more candidates
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            chunk = Chunk(row)
+        for chunk in _chunks(batches):
             values, docs = question(chunk)
             values, first = np.unique(values, return_index=True)
             least = chunk.keys[docs[first]] if earlier else None
@@ -189,7 +198,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
     chunks = freeze(rows.mapInArrow(_pack, "chunk bigint, keys binary, sizes binary, data binary"), "suffix-chunks")
     total = chunks.agg(F.coalesce(F.sum(F.length("data")), F.lit(0))).first()[0]
     buckets = max(_LEAST_BUCKETS, -(-total // _BUCKET_BYTES))
-    name_length = length - MODULUS + 1
+    name_length, long = length - MODULUS + 1, length + MODULUS - 1
 
     copies = _ask(chunks, Chunk.whole_texts, buckets, earlier=True)
 
@@ -203,20 +212,29 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
 
     repeated = _ask(chunks, sampled, buckets, earlier=False)
 
-    def suffixes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    def long_names(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         asked = sampled(chunk)
-        marks = chunk.places[_answered(chunk, asked, repeated, earlier=False)]
-        near = _spread(marks, MODULUS - 1, 1, len(chunk.data))
+        chunk.marks = chunk.places[_answered(chunk, asked, repeated, earlier=False)]
+        fits = chunk.marks + long <= chunk.offsets[1:][chunk.docs(chunk.marks)]
+        chunk.places = chunk.marks[fits]
+        return chunk.names(chunk.places, long), chunk.docs(chunk.places)
+
+    settled = _ask(chunks, long_names, buckets, earlier=True)
+
+    def suffixes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        asked = long_names(chunk)
+        chunk.runs = chunk.places[_answered(chunk, asked, settled, earlier=True)]
+        near = _spread(chunk.marks, MODULUS - 1, 1, len(chunk.data)) & ~_spread(chunk.runs, 0, long - length + 1, len(chunk.data))
         chunk.places = np.flatnonzero(near & chunk.room(fresh(chunk), length))
         return chunk.names(chunk.places, length), chunk.docs(chunk.places)
 
     covered = _ask(chunks, suffixes, buckets, earlier=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            chunk = Chunk(row)
+        for chunk in _chunks(batches):
             asked = suffixes(chunk)
             gone = _spread(chunk.places[_answered(chunk, asked, covered, earlier=True)], 0, length, len(chunk.data))
+            gone |= _spread(chunk.runs, 0, long, len(chunk.data))
             new, out = fresh(chunk), []
             for doc, name in enumerate(chunk.keys.tolist()):
                 body, removed = (a[chunk.offsets[doc] : chunk.offsets[doc + 1]] for a in (chunk.data, gone))
