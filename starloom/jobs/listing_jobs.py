@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.ranking import top_k_per_group
-from starloom.plans import history, listing_reports, quality
+from starloom.plans import history, listing_reports, outlet_periods, quality
 from starloom.plans.footprint import shared_names_between_cities
 from starloom.schema import ATTRIBUTES, OUTLET_KEY, TEXT_COLUMNS
+from starloom.session import database_name
 from starloom.session import output_root as _new_root
 from starloom.sources import feed
 from starloom.sources.listings import distinct_lines, feed_lines, listing_columns, listing_rows, rating_bands
-from starloom.sources.tables import read_upserted, upsert_latest, write_parquet
+from starloom.sources.tables import publish_table, read_upserted, upsert_latest, write_parquet
 
 
 def _root(spark: SparkSession, label: str, output_root: str | None) -> str:
@@ -290,6 +291,32 @@ def resolve_outlet_identities(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def weekly_city_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's outlets at the end of every week, in their last known state."""
+    # The latest capture is a maximum, so reloaded lines need no extra pass.
+    columns = [*OUTLET_KEY, "scraped_at", "rating_stars_out_of_5", "average_cost_for_two", "votes"]
+    return outlet_periods.weekly_city_standing(listing_columns(spark, tables_dir, columns))
+
+
+def build_outlet_history(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None, dimension_database: str | None = None
+) -> DataFrame:
+    """The outlet dimension with history, published as table ``outlet_history``."""
+    root = _root(spark, "outlet-history", output_root)
+    rows = listing_columns(spark, tables_dir, [*OUTLET_KEY, "scraped_at", *outlet_periods.VERSIONED])
+    database = dimension_database or database_name("listing_dim", root)
+    publish_table(outlet_periods.outlet_versions(rows), database, "outlet_history", f"{root}/dimension")
+    return spark.table(f"`{database}`.`outlet_history`")
+
+
+def compare_feed_with_known_outlets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed feed row beside what was known of its outlet at that time."""
+    columns = [*OUTLET_KEY, "scraped_at", "landed_at", "average_cost_for_two", "rating_stars_out_of_5", "votes"]
+    return outlet_periods.beside_known_state(
+        feed.parse_lines(feed_lines(spark, tables_dir)), listing_columns(spark, tables_dir, columns)
+    )
+
+
 # ---------------------------------------------------------------- landed files
 
 

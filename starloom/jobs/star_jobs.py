@@ -3,7 +3,8 @@
 Each job takes a session and the folder holding ``outlet_listings.parquet`` (and
 its sibling tables), runs one plan and returns its result as a DataFrame.  Jobs
 that publish write below ``output_root`` (default: a fresh folder in the session's
-warehouse) and return what they wrote, read back.
+warehouse) and return what they wrote, read back.  Their databases can be named; unnamed
+ones are named after the output root, so a rerun replaces its tables and adds no database.
 """
 
 from __future__ import annotations
@@ -24,15 +25,16 @@ from starloom.plans.star import (
     dimension_columns,
     stacked_as_text,
 )
+from starloom.plans.star import build_fact as build_fact_table
 from starloom.plans.star_maintenance import (
     dimension_key_changes,
     extend_dimension,
     lookup_against,
     null_key_audit,
 )
-from starloom.schema import ATTRIBUTES, DIMENSIONS, ROW_KEY
+from starloom.schema import ATTRIBUTES, DIMENSIONS, FACT_KEY_ORDER, MEASURES, ROW_KEY
 from starloom.session import output_root as _new_root
-from starloom.session import unique_name
+from starloom.session import database_name
 from starloom.sources.listings import listing_columns, listing_rows, raw_listings
 from starloom.sources.tables import publish_table, write_parquet
 
@@ -79,40 +81,52 @@ def _publish_dimensions(star_dims: dict[str, DataFrame], database: str, location
         publish_table(table, database, attribute, location)
 
 
-def build_locality_dimension(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+def build_locality_dimension(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None, dimension_database: str | None = None
+) -> DataFrame:
     """The locality dimension, published as table ``locality``."""
     root = _root(spark, "locality-dim", output_root)
     dims, _, _ = build_dimensions(listing_columns(spark, tables_dir, ["locality"]), ["locality"])
-    database = unique_name("listing_dim")
+    database = dimension_database or database_name("listing_dim", root)
     publish_table(dims["locality"], database, "locality", f"{root}/dimension")
     return spark.table(f"`{database}`.`locality`")
 
 
-def build_rating_stars_dimension(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+def build_rating_stars_dimension(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None, dimension_database: str | None = None
+) -> DataFrame:
     """The star-rating dimension keyed by exact double value, published."""
     root = _root(spark, "stars-dim", output_root)
     dims, _, _ = build_dimensions(listing_columns(spark, tables_dir, ["rating_stars_out_of_5"]), ["rating_stars_out_of_5"])
-    database = unique_name("listing_dim")
+    database = dimension_database or database_name("listing_dim", root)
     publish_table(dims["rating_stars_out_of_5"], database, "rating_stars_out_of_5", f"{root}/dimension")
     return spark.table(f"`{database}`.`rating_stars_out_of_5`")
 
 
-def build_all_dimensions(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+def build_all_dimensions(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None, dimension_database: str | None = None
+) -> DataFrame:
     """All eight dimensions, each published; returns them stacked as text."""
     root = _root(spark, "dimensions", output_root)
     listings = raw_listings(spark, tables_dir)
     attributes = dimension_columns(listings, position=(*ROW_KEY, "scraped_at", "landed_at"))
     dims, _, stacked = build_dimensions(listings, attributes)
-    _publish_dimensions(dims, unique_name("listing_dim"), f"{root}/dimension")
+    _publish_dimensions(dims, dimension_database or database_name("listing_dim", root), f"{root}/dimension")
     return stacked_as_text(stacked)
 
 
-def build_fact(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+def build_fact(
+    spark: SparkSession,
+    tables_dir: str,
+    output_root: str | None = None,
+    dimension_database: str | None = None,
+    fact_database: str | None = None,
+) -> DataFrame:
     """Dimensions and fact rebuilt together; the fact is published as ``fact_table``."""
     root = _root(spark, "fact", output_root)
     star = _star(spark, tables_dir)
-    _publish_dimensions(star.dimensions, unique_name("listing_dim"), f"{root}/dimension")
-    database = unique_name("listing_fact")
+    _publish_dimensions(star.dimensions, dimension_database or database_name("listing_dim", root), f"{root}/dimension")
+    database = fact_database or database_name("listing_fact", root)
     publish_table(star.fact, database, "fact_table", f"{root}/fact")
     return spark.table(f"`{database}`.`fact_table`")
 
@@ -140,8 +154,8 @@ def publish_star(
     back by name.
     """
     root = _root(spark, "star", output_root)
-    dim_db = dimension_database or unique_name("listing_dim")
-    fact_db = fact_database or unique_name("listing_fact")
+    dim_db = dimension_database or database_name("listing_dim", root)
+    fact_db = fact_database or database_name("listing_fact", root)
     star = _star(spark, tables_dir)
     _publish_dimensions(star.dimensions, dim_db, f"{root}/dimension")
     publish_table(star.fact, fact_db, "fact_table", f"{root}/fact")
@@ -158,6 +172,34 @@ def publish_star(
     return out
 
 
+def build_star_from_schema(
+    spark: SparkSession,
+    tables_dir: str,
+    output_root: str | None = None,
+    dimension_database: str | None = None,
+    fact_database: str | None = None,
+) -> DataFrame:
+    """The star with one dimension for every column that is no measure, position or time.
+
+    A column added to the listing table becomes a dimension and a key by itself.
+    """
+    root = _root(spark, "schema-star", output_root)
+    listings = raw_listings(spark, tables_dir)
+    found = dimension_columns(listings, position=("line_no", "scraped_at", "landed_at"))
+    usual = ["source_file", *FACT_KEY_ORDER]
+    attributes = [a for a in usual if a in found] + [a for a in found if a not in usual]
+    dims, sizes, _ = build_dimensions(listings, attributes)
+    # The file name is swapped for its key, so the order within a name needs its own copy.
+    staged = listing_rows(spark, tables_dir, [*attributes, *MEASURES]).withColumn("__file", F.col("source_file"))
+    fact = build_fact_table(
+        staged, dims, sizes, order_within_name=("__file", "line_no"), key_order=attributes, dimension_bytes=sizes.in_bytes
+    )
+    _publish_dimensions(dims, dimension_database or database_name("listing_dim", root), f"{root}/dimension")
+    database = fact_database or database_name("listing_fact", root)
+    publish_table(fact, database, "fact_table", f"{root}/fact")
+    return spark.table(f"`{database}`.`fact_table`")
+
+
 # ---------------------------------------------------------------- maintenance
 
 
@@ -189,6 +231,7 @@ def extend_locality_dimension(
     tables_dir: str,
     cutoff: dt.datetime = dt.datetime(2026, 3, 1, tzinfo=UTC),
     output_root: str | None = None,
+    dimension_database: str | None = None,
 ) -> DataFrame:
     """Publish the locality dimension of earlier files, then append later values.
 
@@ -197,7 +240,7 @@ def extend_locality_dimension(
     root = _root(spark, "locality-ext", output_root)
     rows = listing_columns(spark, tables_dir, ["locality", "landed_at"])
     old, _, _ = build_dimensions(rows.where(_before(cutoff)), ["locality"])
-    database = unique_name("listing_dim")
+    database = dimension_database or database_name("listing_dim", root)
     location = f"{root}/dimension"
     publish_table(old["locality"], database, "locality", location)
     table = f"`{database}`.`locality`"

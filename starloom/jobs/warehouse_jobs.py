@@ -18,20 +18,21 @@ without mixing keys of two builds.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.plans import city_reports
-from starloom.plans.star import Star, build_star
+from starloom.plans.star import Star, build_star, measure_dimensions
 from starloom.schema import ATTRIBUTES, DIMENSIONS
 from starloom.session import output_root as _new_root
-from starloom.session import unique_name
+from starloom.session import database_name
 from starloom.sources import feed
-from starloom.sources.csv_files import read_listing_csv, write_listing_csv
-from starloom.sources.listings import feed_lines, listing_rows
+from starloom.sources.csv_files import EXACT_READ, read_listing_csv, write_listing_csv
+from starloom.sources.listings import feed_lines, listing_columns, listing_rows
 from starloom.sources.tables import completed_build, mark_build, publish_table, write_parquet
 
+
 def _root(spark: SparkSession, label: str, output_root: str | None) -> str:
     return output_root.rstrip("/") if output_root else _new_root(spark, label)
 
@@ -40,7 +41,7 @@ def export_listings_csv(spark: SparkSession, tables_dir: str, output_root: str |
     """Write listing rows as CSV and return them read back under the declared schema."""
     path = f"{_root(spark, 'export', output_root)}/listings_csv"
     write_listing_csv(listing_rows(spark, tables_dir), path)
-    return read_listing_csv(spark, path)
+    return read_listing_csv(spark, path, **EXACT_READ)
 
 
 def _publish_star(star, root: str, dim_db: str, fact_db: str) -> None:
@@ -49,7 +50,13 @@ def _publish_star(star, root: str, dim_db: str, fact_db: str) -> None:
     publish_table(star.fact, fact_db, "fact_table", f"{root}/fact")
 
 
-def refresh_star_with_feed(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+def refresh_star_with_feed(
+    spark: SparkSession,
+    tables_dir: str,
+    output_root: str | None = None,
+    dimension_database: str | None = None,
+    fact_database: str | None = None,
+) -> DataFrame:
     """Rebuild dimensions and fact over the typed listings plus the parsed feed.
 
     The parsed feed rows are staged first; the star is then rebuilt from both
@@ -62,8 +69,53 @@ def refresh_star_with_feed(spark: SparkSession, tables_dir: str, output_root: st
     parsed = spark.read.parquet(staged_feed).withColumnRenamed("file_name", "file").drop("landed_at")
     both = listed.select("file", "line_no", *ATTRIBUTES).unionByName(parsed.select("file", "line_no", *ATTRIBUTES))
     star = build_star(both, order_within_name=("file", "line_no"))
-    _publish_star(star, root, unique_name("listing_dim"), unique_name("listing_fact"))
-    return star.fact
+    dim_db, fact_db = _databases(root, dimension_database, fact_database)
+    _publish_star(star, root, dim_db, fact_db)
+    return spark.table(f"`{fact_db}`.`fact_table`")
+
+
+def city_summary_through_star(
+    spark: SparkSession,
+    tables_dir: str,
+    output_root: str | None = None,
+    dimension_database: str | None = None,
+    fact_database: str | None = None,
+) -> DataFrame:
+    """Publish the star, then answer the overview row per city from its tables alone."""
+    root = _root(spark, "summary-star", output_root)
+    dim_db, fact_db = _databases(root, dimension_database, fact_database)
+    star = build_star(listing_rows(spark, tables_dir), values=listing_columns(spark, tables_dir, DIMENSIONS))
+    _publish_star(star, root, dim_db, fact_db)
+    return city_reports.city_summary(published_star(spark, dim_db, fact_db))
+
+
+def star_report_after_feed_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    output_root: str | None = None,
+    dimension_database: str | None = None,
+    fact_database: str | None = None,
+) -> DataFrame:
+    """Load the landed files into the star, then run and store all six city reports over it.
+
+    Returns the reports stacked as ``(report, city, item, value)``.
+    """
+    root = _root(spark, "refresh-reports", output_root)
+    dim_db, fact_db = _databases(root, dimension_database, fact_database)
+    refresh_star_with_feed(spark, tables_dir, root, dim_db, fact_db)
+    _write_reports(published_star(spark, dim_db, fact_db), root)
+    stored = [city_reports.stacked(name, spark.read.parquet(f"{root}/reports/{name}")) for name in city_reports.CITY_REPORTS]
+    return reduce(DataFrame.unionByName, stored)
+
+
+def _databases(root: str, dimension_database: str | None, fact_database: str | None) -> tuple[str, str]:
+    """The given names, or names that belong to the output root."""
+    return dimension_database or database_name("listing_dim", root), fact_database or database_name("listing_fact", root)
+
+
+def _write_reports(star: Star, root: str) -> None:
+    for name, report in city_reports.CITY_REPORTS.items():
+        write_parquet(report(star), f"{root}/reports/{name}")
 
 
 def build_warehouse(
@@ -83,26 +135,29 @@ def build_warehouse(
     staged = spark.read.parquet(f"{root}/staged")
     star = build_star(staged, order_within_name=("id",))
     _publish_star(star, root, dimension_database, fact_database)
-    stored = build_star_from_tables(spark, dimension_database, fact_database, star.dimension_rows)
-    stored.dimension_bytes = star.dimension_bytes
-    for name, report in city_reports.CITY_REPORTS.items():
-        write_parquet(report(stored), f"{root}/reports/{name}")
+    _write_reports(published_star(spark, dimension_database, fact_database), root)
     mark_build(spark, root, token, "complete")
     return token
 
 
-def build_star_from_tables(spark: SparkSession, dim_db: str, fact_db: str, sizes: dict[str, int]):
-    """The published star, read back by table name."""
-    dims = {a: spark.table(f"`{dim_db}`.`{a}`") for a in DIMENSIONS}
-    return Star(dimensions=dims, fact=spark.table(f"`{fact_db}`.`fact_table`"), dimension_rows=sizes)
+def published_star(spark: SparkSession, dimension_database: str, fact_database: str) -> Star:
+    """A published star, read by table name; every dimension is measured, as only small ones are broadcast."""
+    dims = {a: spark.table(f"`{dimension_database}`.`{a}`") for a in DIMENSIONS}
+    sizes = measure_dimensions(dims)
+    fact = spark.table(f"`{fact_database}`.`fact_table`")
+    return Star(dimensions=dims, fact=fact, dimension_rows=sizes, dimension_bytes=sizes.in_bytes)
 
 
-def rebuild_warehouse(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+def rebuild_warehouse(
+    spark: SparkSession,
+    tables_dir: str,
+    output_root: str | None = None,
+    dimension_database: str | None = None,
+    fact_database: str | None = None,
+) -> DataFrame:
     """Full refresh from the landed lines; returns the stored average-cost report."""
     root = _root(spark, "warehouse", output_root)
-    build_warehouse(
-        spark, feed_lines(spark, tables_dir), root, unique_name("listing_dim"), unique_name("listing_fact")
-    )
+    build_warehouse(spark, feed_lines(spark, tables_dir), root, *_databases(root, dimension_database, fact_database))
     if completed_build(spark, root) is None:
         raise RuntimeError(f"warehouse at {root} did not complete")
     order = city_reports.report_order("avg_cost_by_city_cuisine")

@@ -107,6 +107,42 @@ def top_cost_by_city(star: Star, k: int = TOP_K) -> DataFrame:
     )
 
 
+def city_summary(star: Star) -> DataFrame:
+    """The overview row per city; rows without a name, rating or flag still count elsewhere.
+
+    Counting by city and name first keeps the distinct names of a large city off one task.
+    """
+    stars, delivery = "rating_stars_out_of_5", "has_online_delivery"
+    fact = star.keyed(["city", "restaurant_name", delivery, stars]).where(_present("city_id"))
+    offered = star.dimensions[delivery].where(F.col(delivery) == "Yes").select(f"{delivery}_id", F.lit(1).alias("offered"))
+    by_name = fact.join(F.broadcast(offered), f"{delivery}_id", "left").groupBy("city_id", "restaurant_name_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("offered").alias("offered"),
+        F.sum("average_cost_for_two").alias("cost"), F.count("average_cost_for_two").alias("priced"),
+        F.min(f"{stars}_id").alias("least"), F.max(f"{stars}_id").alias("most"),
+    )
+    by_city = by_name.groupBy("city_id").agg(
+        F.sum("rows").alias("rows"), F.count("restaurant_name_id").alias("names"),
+        F.try_divide(F.sum("cost"), F.sum("priced")).alias("avg_cost"),
+        F.min("least").alias("least"), F.max("most").alias("most"),
+        (F.sum("offered") / F.sum("rows")).alias("delivery_share"),
+    )
+    for key, name in (("least", "min_stars"), ("most", "max_stars")):
+        values = star.dimensions[stars].select(F.col(f"{stars}_id").alias(key), F.col(stars).alias(name))
+        by_city = by_city.join(values, key, "left")
+    return star_join(star, ["city"], fact=by_city).select(
+        "city", "rows", "names", "avg_cost", "min_stars", "max_stars", "delivery_share"
+    )
+
+
+def stacked(name: str, report: DataFrame) -> DataFrame:
+    """A report as ``(report, city, item, value)``; the item is what it lists in a city, if anything."""
+    _, *item, value = report.columns
+    return report.select(
+        F.lit(name).alias("report"), "city", (F.col(item[0]) if item else F.lit(None).cast("string")).alias("item"),
+        F.col(value).cast("double").alias("value"),
+    )
+
+
 #: The attributes and the measures that each report reads.
 REPORT_COLUMNS = {
     "restaurant_count_by_city": (["city"], []),

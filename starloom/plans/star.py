@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,6 +108,12 @@ def _measure(numbered: DataFrame) -> DimensionSizes:
     return DimensionSizes({r[_DIM]: int(r["n"]) for r in found}, {r[_DIM]: int(r["b"]) for r in found})
 
 
+def measure_dimensions(dimensions: dict[str, DataFrame]) -> DimensionSizes:
+    """Rows and bytes of stored dimension tables, in one job."""
+    stacked = [t.select(F.lit(a).alias(_DIM), F.col(a).cast("string").alias(_TEXT)) for a, t in dimensions.items()]
+    return _measure(reduce(DataFrame.unionByName, stacked))
+
+
 def _is_numeric(attribute_type: T.DataType) -> bool:
     return isinstance(attribute_type, (T.DoubleType, T.FloatType, T.IntegerType, T.LongType))
 

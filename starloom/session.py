@@ -8,6 +8,7 @@ session that left it unset.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -59,6 +60,6 @@ def output_root(spark: SparkSession, label: str) -> str:
     return f"{warehouse}/starloom-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def unique_name(prefix: str) -> str:
-    """A catalog-safe name that no earlier call returned."""
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+def database_name(prefix: str, root: str) -> str:
+    """A catalog-safe name for the tables below ``root``; a rerun on that root gets it again."""
+    return f"{prefix}_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:10]}"

@@ -26,6 +26,10 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+#: For files written here: an unquoted empty field is NULL, a quoted one is empty text, and
+#: quoted text may hold line breaks.  The value stands for NULL and occurs in no text.
+EXACT_READ = {"nullValue": "\x00null\x00", "multiLine": "true", "lineSep": "\n"}
+
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType = SOURCE_SCHEMA, **options: str) -> DataFrame:
     """Read headered CSV files under ``schema``, binding fields by position.

@@ -10,7 +10,8 @@ import pytest
 
 from starloom.jobs import listing_jobs as L
 from starloom.jobs import star_jobs as S
-from starloom.plans import city_reports, footprint, history, listing_reports, quality, star_sql
+from starloom.jobs import warehouse_jobs as W
+from starloom.plans import city_reports, footprint, history, listing_reports, outlet_periods, quality, star_sql
 from starloom.sources import feed
 from tests.helpers import assert_same_rows, duckdb_rows
 
@@ -33,6 +34,9 @@ CASES = [
     (S.publish_star, star_sql.PUBLISH_STAR_SQL),
     (S.extend_locality_dimension, star_sql.EXTEND_LOCALITY_DIMENSION_SQL),
     (S.dimension_key_changes_job, star_sql.DIMENSION_KEY_CHANGES_SQL),
+    (W.city_summary_through_star, listing_reports.CITY_SUMMARY_SQL),
+    (L.weekly_city_standing, outlet_periods.WEEKLY_CITY_STANDING_SQL),
+    (L.build_outlet_history, outlet_periods.OUTLET_VERSIONS_SQL),
     (L.file_header_audit, feed.FILE_HEADER_AUDIT_SQL),
     (L.outlets_by_chain, listing_reports.OUTLETS_BY_CHAIN_SQL),
     (L.delivery_share_by_cuisine, listing_reports.DELIVERY_SHARE_BY_CUISINE_SQL),
@@ -81,6 +85,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     L.outlets_by_chain, L.validate_listings, L.dedupe_listings, L.latest_outlet_snapshot, L.median_cost_by_city,
     L.text_whitespace_audit, L.outlet_count_rollup, L.rating_change_events, L.top_voted_by_cuisine,
     L.top_cost_by_cuisine_with_ties, S.extend_locality_dimension, S.dimension_key_changes_job,
+    W.city_summary_through_star, L.weekly_city_standing, L.build_outlet_history,
 }]
 
 
