@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starloom.llm import decontamination, jobs, lm_scoring, license_scan, mixing, private_data, quality, sharding, simhash, suffix_dedup, token_files
+from starloom.llm import decontamination, jobs, lm_scoring, license_names, license_scan, mixing, private_data, quality, sharding, simhash, suffix_dedup, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -184,6 +184,37 @@ def test_licenses_are_found_with_their_place(spark):
     assert rows[2] == rows[3] == []
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Licensed under the MIT License", ["MIT"]),
+    ("Licensed under the Apache License 2.0.", ["Apache-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR bsd-3-clause", ["GPL-2.0-only", "BSD-3-Clause"]),
+    ("dual licensed under MIT or Apache-2.0", ["MIT", "Apache-2.0"]),
+    ("see https://creativecommons.org/licenses/by-nc-sa/4.0/", ["CC-BY-NC-SA-4.0"]),
+    ("It sits under the MIT dome", []),
+])
+def test_notices_name_the_license_and_version(text, names):
+    assert [name for _, _, name in license_names.notices(text)] == names
+
+
+def test_license_texts_are_told_apart_and_measured(spark):
+    texts = license_scan.license_texts()
+    header = """This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public
+        License as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version.
+        This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"""
+    headers = {"GPL-2.0": ("program", "", 2), "GPL-3.0": ("library", "", 3), "LGPL-2.1": ("library", "Lesser ", 2.1), "LGPL-3.0": ("library", "Lesser ", 3)}
+    half = " ".join(texts["MPL-2.0"].split()[:1200])
+    rows = [*texts.items(), *[(name, header.format(*parts)) for name, parts in headers.items()], ("half", half), ("twice", texts["MIT"] * 2)]
+    found = {r["id"]: r["licenses"] for r in license_scan.find_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "id int, text string")).collect()}
+    for i, name in enumerate(texts):
+        assert [(x["license"], x["coverage"]) for x in found[i]] == [(name, 1.0)]
+    for i, name in enumerate(headers, len(texts)):
+        assert [x["license"] for x in found[i]] == [name]
+    (part,), twice = found[len(rows) - 2], found[len(rows) - 1]
+    assert part["license"] == "MPL-2.0" and 0.4 < part["coverage"] < 0.6
+    assert [x["license"] for x in twice] == ["MIT", "MIT"]
+
+
 @pytest.mark.parametrize("block", [1 << 24, 300])
 def test_benchmark_text_is_found(spark, docs, texts, monkeypatch, block):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
