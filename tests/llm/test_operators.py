@@ -174,6 +174,28 @@ def test_contexts_lead_to_unseen_identifiers(spark):
     assert rows[99] == rows[100] == []
 
 
+def _found_ids(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {r["doc_id"]: r["spans"] for r in private_data.find_private_data(docs).collect()}
+    return [[t[s["start"] : s["end"]] for s in rows[i] if s["kind"] == 4] for i, t in enumerate(texts)]
+
+
+def test_identifiers_of_any_form_follow_a_learned_context(spark):
+    seeds = [f"Größe. Please reach me on name{i}@mail.example.com or later" for i in range(120)]
+    forms = ["555 0199", "(555) 123-4567", "DE89 3704 0044 0532 0130 00", "48213", "@jane_doe", "jane at example dot com"]
+    lines = [f"Contact address:\nperson{i}@mail.example.com" for i in range(40)] + ["Contact address:\n555 0177"]
+    found = _found_ids(spark, [*seeds, *[f"Größe. Please reach me on {f} or later" for f in forms], "reach me on or later", *lines])
+    assert found[120:126] == [[f] for f in forms]
+    assert found[126] == [] and found[-1] == ["555 0177"] and not any(found[:120])
+
+
+def test_identifiers_found_in_one_context_lead_to_the_next(spark):
+    seeds = [f"member account name{i}@mail.example.com is open" for i in range(100)]
+    both = [t for i in range(12) for t in (f"member account {77880 + i} is open", f"with customer no {77880 + i} we met")]
+    found = _found_ids(spark, [*seeds, *both, "with customer no 90017 we met", "the serial part 90017 broke"])
+    assert found[100:] == [*[[str(77880 + i // 2)] for i in range(24)], ["90017"], []]
+
+
 def test_licenses_are_found_with_their_place(spark):
     text = "Größe.\nLICENSED under the Apache license version 2.0! Licensed under CC BY-NC 4.0. Released by the MIT club"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "licensed under the")], "doc_id bigint, text string")
