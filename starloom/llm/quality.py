@@ -10,6 +10,9 @@ whole ladder needs no further correction.  Among the admissible cutoffs the loos
 one that rejects the most bad documents is taken: a rule never rejects more good
 text than its work on bad text needs.
 
+Strata with too few good labels to prove anything alone are pooled, and the bound then
+holds for the pool.  If even the pool is too small, all strata together take its place.
+
 Counting, joining and testing use built-in functions only.  All counts of a text are
 taken inside its row, in time n log n, so nothing but narrow counts is ever shuffled.
 """
@@ -122,11 +125,12 @@ def allowed_rejections(n: Column, level: Column, risk: float) -> Column:
 
 
 def controlled_cutoffs(labelled: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """``(stratum, rule, cutoff)`` for the rules with a useful admissible cutoff.
+    """``(pooled, stratum, rule, cutoff)``; the cutoff is null for a rule without a useful admissible one.
 
     ``labelled`` has ``stratum``, ``good`` (boolean) and the rule shares.  Its size
     never matters to a task: rejections are counted in one aggregation with partial
-    sums, one row per stratum.
+    sums, one row per stratum.  The pooled cutoffs, whose stratum is null, are for all
+    strata without cutoffs of their own.
     """
     rules = list(shares())
     over = lambda rule, cutoff, good: F.count_if((F.col(rule) > cutoff) & (F.col("good") == good))
@@ -139,13 +143,24 @@ def controlled_cutoffs(labelled: DataFrame, risk: float = RISK, error: float = E
     )
     # One row per stratum from here on.
     counts = freeze(counts, "quality-counts")
-    tests = counts.select(F.greatest(F.count(F.lit(1)) * len(rules), F.lit(1)).alias("tests"))
-    counts = counts.crossJoin(F.broadcast(tests)).withColumn("allowed", allowed_rejections(F.col("n_good"), F.lit(error) / F.col("tests"), risk))
-    ladders = counts.select(
-        "stratum", "allowed", F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("steps")) for r in rules])).alias("of")
-    ).select("stratum", "of.rule", F.filter("of.steps", lambda s: s["good"] <= F.col("allowed")).alias("steps"))
-    best = F.array_max(F.transform("steps", lambda s: F.struct(s["bad"], s["cutoff"])))
-    return ladders.select("stratum", "rule", best.alias("best")).where("best.bad > 0").select("stratum", "rule", "best.cutoff")
+    level = lambda: F.lit(error) / F.col("tests")
+    # The pool is tested as well.
+    totals = counts.select(((F.count(F.lit(1)) + 1) * len(rules)).alias("tests"))
+    counts = counts.crossJoin(F.broadcast(totals)).withColumn("alone", allowed_rejections(F.col("n_good"), level(), risk) >= 0)
+    rest = counts.agg(F.coalesce(F.sum(F.when(~F.col("alone"), F.col("n_good"))), F.lit(0)).alias("n_rest"))
+    in_pool = ~F.col("alone") | (allowed_rejections(F.col("n_rest"), level(), risk) < 0)
+    group = lambda pooled, name: F.struct(F.lit(pooled).alias("pooled"), name.alias("stratum"))
+    groups = F.array(F.when(F.col("alone"), group(False, F.col("stratum"))), F.when(in_pool, group(True, F.lit(None).cast(labelled.schema["stratum"].dataType))))
+    steps = counts.crossJoin(F.broadcast(rest)).select(
+        F.explode(F.filter(groups, lambda g: g.isNotNull())).alias("group"), "tests", "n_good",
+        F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("steps")) for r in rules]).alias("ladders"),
+    ).select("group.*", "tests", "n_good", F.explode("ladders").alias("of")).select("pooled", "stratum", "tests", "n_good", "of.rule", F.explode("of.steps").alias("step"))
+    summed = steps.groupBy("pooled", "stratum", "rule", "tests", "step.cutoff").agg(
+        F.sum("n_good").alias("n_good"), F.sum("step.good").alias("good"), F.sum("step.bad").alias("bad")
+    )
+    useful = (F.col("bad") > 0) & (F.col("good") <= allowed_rejections(F.col("n_good"), level(), risk))
+    best = F.max(F.when(useful, F.struct("bad", "cutoff")))
+    return summed.groupBy("pooled", "stratum", "rule").agg(best["cutoff"].alias("cutoff"))
 
 
 def judge_quality(
@@ -155,9 +170,9 @@ def judge_quality(
     """The documents with their counts, ``base_failed`` and ``kept``; without their text if ``keep_text`` is false.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows lacking either are
-    left out, and a document labelled both ways counts as good.  A stratum with too
-    few good labels to prove anything gets no cutoff, so only the base rule applies
-    there; null is a stratum of its own.  A null or empty text fails the base rule.
+    left out, and a document labelled both ways counts as good.  Strata with too few good
+    labels to prove anything alone, or none, share the pooled cutoffs; with too few labels
+    in all, only the base rule applies.  Null is a stratum of its own.  A null or empty text fails the base rule.
     Input columns named like an added one are replaced.
     """
     handed_on = docs if keep_text else docs.drop(text)
@@ -167,12 +182,15 @@ def judge_quality(
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").alias("key")).agg((F.max("quality") == 1).alias("good"))
     labelled = narrow.where(~base_failure()).select("key", "stratum", *[share.alias(rule) for rule, share in shares().items()]).join(known, "key")
     cutoffs = controlled_cutoffs(labelled, risk, error)
-    limits = cutoffs.groupBy(F.col("stratum").alias("s")).pivot("rule", list(shares())).agg(F.min("cutoff"))
+    limits = cutoffs.groupBy("pooled", F.col("stratum").alias("s")).pivot("rule", list(shares())).agg(F.min("cutoff"))
     # One row per stratum, stored, so the planner knows its size and broadcasts it only if small.
-    limits = freeze(limits.select("s", *[F.col(r).alias(f"{r}_limit") for r in shares()]), "quality-limits")
-    judged = narrow.join(limits, F.col("stratum").eqNullSafe(F.col("s")), "left")
+    limits = freeze(limits.select("pooled", "s", F.struct(*shares()).alias("limit")), "quality-limits")
+    own = limits.where("NOT pooled").select("s", F.col("limit").alias("own"))
+    pool = limits.where("pooled").select(F.col("limit").alias("pool"))
+    judged = narrow.join(own, F.col("stratum").eqNullSafe(F.col("s")), "left").join(F.broadcast(pool), F.lit(True), "left")
+    limit = F.when(F.col("own").isNotNull(), F.col("own")).otherwise(F.col("pool"))
     over = F.lit(False)
     for rule, share in shares().items():
-        over = over | F.coalesce(share > F.col(f"{rule}_limit"), F.lit(False))
+        over = over | F.coalesce(share > limit[rule], F.lit(False))
     failed = base_failure()
     return judged.select("row.*", *COUNTS, failed.alias("base_failed"), (~failed & ~over).alias("kept"))

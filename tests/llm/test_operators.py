@@ -115,6 +115,16 @@ def test_cutoffs_reject_bad_text_and_keep_good(spark):
     assert {r[0] for r in kept} == set(range(900))
 
 
+def test_small_languages_share_cutoffs(spark):
+    langs = ["en"] * 1200 + ["de", "fr", None] * 300
+    good = [(i, " ".join(f"w{i}x{k}" for k in range(60)), lang, 1) for i, lang in enumerate(langs)]
+    bad = [(i, " ".join(f"w{i}x{k}###" for k in range(60)), lang, 0) for i, lang in enumerate(["en", "de", "fr", None, "it"] * 10, len(good))]
+    docs = spark.createDataFrame(good + bad, "doc_id bigint, text string, lang string, quality int")
+    labels = docs.where("lang IS NULL OR lang != 'it'").select("doc_id", "quality")
+    kept = quality.judge_quality(docs.drop("quality"), labels).where("kept").select("doc_id").collect()
+    assert {r[0] for r in kept} == set(range(len(good)))
+
+
 def test_token_files_hold_every_text(spark, docs, texts):
     from tokenizers import Tokenizer
 
