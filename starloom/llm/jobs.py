@@ -14,6 +14,7 @@ from starloom.llm.decontamination import contaminated, find_benchmark_text
 from starloom.llm.license_scan import find_licenses
 from starloom.llm.lm_scoring import held_out, score_documents
 from starloom.llm.mixing import mix_sources, repeated
+from starloom.llm.packing import pack_documents
 from starloom.llm.private_data import KINDS, find_private_data
 from starloom.llm.quality import COUNTS, judge_quality
 from starloom.llm.sharding import byte_shards
@@ -28,6 +29,7 @@ SHARDS = 16
 WEIGHTS, SHARE, MOST = (5, 2, 1), 1.5, 2
 END_ID = 2
 REPEAT_BYTES = 50
+WINDOW, PACKED_END_ID = 2048, 1
 
 
 def _tokenizer(name: str) -> str:
@@ -111,6 +113,12 @@ def score_by_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_documents(_documents(spark, tables_dir), _tokenizer("piece_bpe_32k.model"), held_out("doc_id", 7, 2))
 
 
+def pack_into_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 2048 tokens."""
+    pieces = pack_documents(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"), PACKED_END_ID, WINDOW)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pipeline stage: drop the documents that the quality rules reject."""
     return judge_quality(docs, read_table(spark, tables_dir, "labels")).where("kept").select(*docs.columns)
