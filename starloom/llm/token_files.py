@@ -23,8 +23,7 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
-from functools import cache
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
@@ -34,12 +33,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from starloom.llm.token_ids import token_ids
+from starloom.llm.words import chunks
+
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _CHECKSUMS = 1 << 7
 _ENTRY, _FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
-_RECENT = 400_000  # chunks after which a worker forgets those it has not met for as long
-_DOCS_AT_ONCE = 256
-_TEXTS_AT_ONCE = 4096  # the tokenizer's own results take far more room than the ids
 _ROWS = 10_000  # rows in a batch that is read back
 
 
@@ -47,62 +46,6 @@ def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
 
 
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class Encoder:
-    """Ids of texts under one tokenizer file, as packed bytes.
-
-    If the tokenizer drops white space, no token spans it, so a text's ids are those of
-    its chunks between white space; chunks repeat, so most are looked up.  If it also
-    lower-cases, chunks are looked up in lower case, and a comma or full stop after a
-    letter is a chunk of its own.  Chunks met once soon make room for others.
-    """
-
-    def __init__(self, path: str, drops_space: bool):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.drops_space = Tokenizer.from_file(path), drops_space
-        self.recent: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        upper = bytes(range(ord("A"), ord("Z") + 1))
-        self.folds = drops_space and self._encode([upper]) == self._encode([upper.lower()])
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        packed: list[bytes] = []
-        for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = [t.decode() for t in texts[at : at + _TEXTS_AT_ONCE]]
-            packed += [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return packed
-
-    def _unknown(self, chunks: set[bytes]) -> set[bytes]:
-        """The chunks without remembered ids; all others are recent afterwards."""
-        missing = chunks.difference(self.recent)
-        self.recent.update({c: self.older[c] for c in missing if c in self.older})
-        return missing.difference(self.older)
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if not self.drops_space:
-            return self._encode(texts)
-        # Special tokens are written <|...|> and told by their case, so texts with that mark stay as they are.
-        split = [(t.lower() if self.folds and b"<|" not in t else t).split() for t in texts]  # at ASCII white space
-        if len(self.recent) > _RECENT:
-            self.recent, self.older = {}, self.recent
-        new = self._unknown(set().union(*split))
-        closed = {c for c in new if self.folds and c[-1:] in (b",", b".") and c[-2:-1].isalpha()}
-        parts = list(self._unknown((new - closed).union(*[(c[:-1], c[-1:]) for c in closed])))
-        self.recent.update(zip(parts, self._encode(parts)))
-        self.recent.update({c: self.recent[c[:-1]] + self.recent[c[-1:]] for c in closed})
-        return [b"".join(map(self.recent.__getitem__, chunks)) for chunks in split]
-
-
-@cache
-def _encoder(path: str, drops_space: bool) -> Encoder:
-    """One encoder per worker process, kept from task to task."""
-    return Encoder(path, drops_space)
-
-
 class Writer:
     """Writes frames to a stream and closes with the keys and the seek table."""
 
@@ -164,20 +107,20 @@ def write_tokens(
     ordered = rows.withColumn("arrival", F.monotonically_increasing_id()).orderBy("key", F.xxhash64("body"), "arrival").drop("arrival")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _encoder(tokenizer, drops_space), _packed([end_id])
+        encode, end = token_ids(tokenizer, drops_space), struct.pack("<I", end_id)
         writer, keys, tokens, part = None, [], 0, TaskContext.get().partitionId()
         for batch in batches:
-            for at in range(0, batch.num_rows, _DOCS_AT_ONCE):
-                some = batch.slice(at, _DOCS_AT_ONCE)
-                if writer is None:
-                    uri = f"{path}/part-{part:05d}-{uuid.uuid4().hex}.zst"
-                    system, name = _file_system(uri)
-                    system.create_dir(name.rpartition("/")[0], recursive=True)
-                    writer = Writer(system.open_output_stream(name, compression=None))
-                for ids in encode(some.column("body").cast(pa.large_binary()).to_pylist()):
-                    writer.frame(ids + end)
-                    tokens += len(ids) // 4 + 1
-                keys += some.column("key").to_pylist()
+            if writer is None and batch.num_rows:
+                uri = f"{path}/part-{part:05d}-{uuid.uuid4().hex}.zst"
+                system, name = _file_system(uri)
+                system.create_dir(name.rpartition("/")[0], recursive=True)
+                writer = Writer(system.open_output_stream(name, compression=None))
+            for _, _, data, offsets in chunks(batch.column("body")):
+                ids, first = encode(data, offsets)
+                for start, stop in zip(first[:-1].tolist(), first[1:].tolist()):
+                    writer.frame(ids[start:stop].tobytes() + end)
+                tokens += len(ids) + len(offsets) - 1
+            keys += batch.column("key").to_pylist()
         if writer:
             writer.close(keys)
             yield pa.RecordBatch.from_pylist([{"part": part, "file": uri, "docs": len(keys), "tokens": tokens}])
