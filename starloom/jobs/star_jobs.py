@@ -36,7 +36,7 @@ from starloom.schema import ATTRIBUTES, DIMENSIONS, FACT_KEY_ORDER, MEASURES, RO
 from starloom.session import output_root as _new_root
 from starloom.session import database_name
 from starloom.sources.listings import listing_columns, listing_rows, raw_listings
-from starloom.sources.tables import publish_table, write_parquet
+from starloom.sources.tables import publish_table, publish_tables, publish_together, write_parquet
 
 UTC = dt.timezone.utc
 
@@ -76,9 +76,16 @@ def stage_listings(spark: SparkSession, tables_dir: str, output_root: str | None
 # ---------------------------------------------------------------- dimensions
 
 
-def _publish_dimensions(star_dims: dict[str, DataFrame], database: str, location: str) -> None:
-    for attribute, table in star_dims.items():
-        publish_table(table, database, attribute, location)
+def publish(dimensions: dict[str, DataFrame], fact: DataFrame, root: str, dimension_database: str | None, fact_database: str | None) -> tuple[str, str]:
+    """Replace dimensions and fact together below ``root``; returns the names of their databases."""
+    dim_db, fact_db = databases(root, dimension_database, fact_database)
+    publish_together([(dim_db, f"{root}/dimension", dimensions), (fact_db, f"{root}/fact", {"fact_table": fact})], root)
+    return dim_db, fact_db
+
+
+def databases(root: str, dimension_database: str | None, fact_database: str | None) -> tuple[str, str]:
+    """The given names, or names that belong to the output root."""
+    return dimension_database or database_name("listing_dim", root), fact_database or database_name("listing_fact", root)
 
 
 def build_locality_dimension(
@@ -111,7 +118,7 @@ def build_all_dimensions(
     listings = raw_listings(spark, tables_dir)
     attributes = dimension_columns(listings, position=(*ROW_KEY, "scraped_at", "landed_at"))
     dims, _, stacked = build_dimensions(listings, attributes)
-    _publish_dimensions(dims, dimension_database or database_name("listing_dim", root), f"{root}/dimension")
+    publish_tables(dims, dimension_database or database_name("listing_dim", root), f"{root}/dimension")
     return stacked_as_text(stacked)
 
 
@@ -125,10 +132,8 @@ def build_fact(
     """Dimensions and fact rebuilt together; the fact is published as ``fact_table``."""
     root = _root(spark, "fact", output_root)
     star = _star(spark, tables_dir)
-    _publish_dimensions(star.dimensions, dimension_database or database_name("listing_dim", root), f"{root}/dimension")
-    database = fact_database or database_name("listing_fact", root)
-    publish_table(star.fact, database, "fact_table", f"{root}/fact")
-    return spark.table(f"`{database}`.`fact_table`")
+    _, fact_db = publish(star.dimensions, star.fact, root, dimension_database, fact_database)
+    return spark.table(f"`{fact_db}`.`fact_table`")
 
 
 def decode_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,11 +159,8 @@ def publish_star(
     back by name.
     """
     root = _root(spark, "star", output_root)
-    dim_db = dimension_database or database_name("listing_dim", root)
-    fact_db = fact_database or database_name("listing_fact", root)
     star = _star(spark, tables_dir)
-    _publish_dimensions(star.dimensions, dim_db, f"{root}/dimension")
-    publish_table(star.fact, fact_db, "fact_table", f"{root}/fact")
+    dim_db, fact_db = publish(star.dimensions, star.fact, root, dimension_database, fact_database)
     names = [(dim_db, a) for a in DIMENSIONS] + [(fact_db, "fact_table")]
     parts = [
         spark.table(f"`{db}`.`{t}`").agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -194,10 +196,8 @@ def build_star_from_schema(
     fact = build_fact_table(
         staged, dims, sizes, order_within_name=("__file", "line_no"), key_order=attributes, dimension_bytes=sizes.in_bytes
     )
-    _publish_dimensions(dims, dimension_database or database_name("listing_dim", root), f"{root}/dimension")
-    database = fact_database or database_name("listing_fact", root)
-    publish_table(fact, database, "fact_table", f"{root}/fact")
-    return spark.table(f"`{database}`.`fact_table`")
+    _, fact_db = publish(dims, fact, root, dimension_database, fact_database)
+    return spark.table(f"`{fact_db}`.`fact_table`")
 
 
 # ---------------------------------------------------------------- maintenance

@@ -22,15 +22,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.jobs.star_jobs import databases, publish
+from starloom.operators.numbering import freeze
 from starloom.plans import city_reports
-from starloom.plans.star import Star, build_star, measure_dimensions
+from starloom.plans.star import Star, build_dimensions, build_fact, build_star, measure_dimensions
 from starloom.schema import ATTRIBUTES, DIMENSIONS
 from starloom.session import output_root as _new_root
-from starloom.session import database_name
 from starloom.sources import feed
 from starloom.sources.csv_files import EXACT_READ, read_listing_csv, write_listing_csv
 from starloom.sources.listings import feed_lines, listing_columns, listing_rows
-from starloom.sources.tables import completed_build, mark_build, publish_table, write_parquet
+from starloom.sources.tables import completed_build, mark_build, publish_together, write_parquet
 
 
 def _root(spark: SparkSession, label: str, output_root: str | None) -> str:
@@ -44,10 +45,26 @@ def export_listings_csv(spark: SparkSession, tables_dir: str, output_root: str |
     return read_listing_csv(spark, path, **EXACT_READ)
 
 
-def _publish_star(star, root: str, dim_db: str, fact_db: str) -> None:
-    for attribute, table in star.dimensions.items():
-        publish_table(table, dim_db, attribute, f"{root}/dimension")
-    publish_table(star.fact, fact_db, "fact_table", f"{root}/fact")
+def refreshed_star(
+    spark: SparkSession, tables_dir: str, root: str, dimension_database: str | None = None, fact_database: str | None = None
+) -> tuple[str, str]:
+    """Rebuild and publish the star over the typed listings plus the parsed feed; the names of its databases.
+
+    The parsed feed rows are staged first; the star is then built from both sources in
+    one run, ordering rows of a name by file path, then line.  ``fact_source`` beside the
+    fact says which file each fact row came from.
+    """
+    staged_feed = f"{root}/staged_feed"
+    write_parquet(feed.parse_lines(feed_lines(spark, tables_dir)), staged_feed)
+    listed = listing_rows(spark, tables_dir).withColumnRenamed("source_file", "file")
+    parsed = spark.read.parquet(staged_feed).withColumnRenamed("file_name", "file").drop("landed_at")
+    both = listed.select("file", "line_no", *ATTRIBUTES).unionByName(parsed.select("file", "line_no", *ATTRIBUTES))
+    dims, sizes, _ = build_dimensions(both)
+    fact = freeze(build_fact(both, dims, sizes, order_within_name=("file", "line_no"), dimension_bytes=sizes.in_bytes, keep=["file"]), "fact")
+    dim_db, fact_db = databases(root, dimension_database, fact_database)
+    facts = {"fact_table": fact.drop("file"), "fact_source": fact.select("fact_id", "file")}
+    publish_together([(dim_db, f"{root}/dimension", dims), (fact_db, f"{root}/fact", facts)], root)
+    return dim_db, fact_db
 
 
 def refresh_star_with_feed(
@@ -57,20 +74,8 @@ def refresh_star_with_feed(
     dimension_database: str | None = None,
     fact_database: str | None = None,
 ) -> DataFrame:
-    """Rebuild dimensions and fact over the typed listings plus the parsed feed.
-
-    The parsed feed rows are staged first; the star is then rebuilt from both
-    sources in one run, ordering rows of a name by file path, then line.
-    """
-    root = _root(spark, "refresh", output_root)
-    staged_feed = f"{root}/staged_feed"
-    write_parquet(feed.parse_lines(feed_lines(spark, tables_dir)), staged_feed)
-    listed = listing_rows(spark, tables_dir).withColumnRenamed("source_file", "file")
-    parsed = spark.read.parquet(staged_feed).withColumnRenamed("file_name", "file").drop("landed_at")
-    both = listed.select("file", "line_no", *ATTRIBUTES).unionByName(parsed.select("file", "line_no", *ATTRIBUTES))
-    star = build_star(both, order_within_name=("file", "line_no"))
-    dim_db, fact_db = _databases(root, dimension_database, fact_database)
-    _publish_star(star, root, dim_db, fact_db)
+    """The fact of the star over the typed listings and the landed files, published with its dimensions."""
+    _, fact_db = refreshed_star(spark, tables_dir, _root(spark, "refresh", output_root), dimension_database, fact_database)
     return spark.table(f"`{fact_db}`.`fact_table`")
 
 
@@ -83,9 +88,8 @@ def city_summary_through_star(
 ) -> DataFrame:
     """Publish the star, then answer the overview row per city from its tables alone."""
     root = _root(spark, "summary-star", output_root)
-    dim_db, fact_db = _databases(root, dimension_database, fact_database)
     star = build_star(listing_rows(spark, tables_dir), values=listing_columns(spark, tables_dir, DIMENSIONS))
-    _publish_star(star, root, dim_db, fact_db)
+    dim_db, fact_db = publish(star.dimensions, star.fact, root, dimension_database, fact_database)
     return city_reports.city_summary(published_star(spark, dim_db, fact_db))
 
 
@@ -101,18 +105,13 @@ def star_report_after_feed_refresh(
     Returns the reports stacked as ``(report, city, item, value)``.
     """
     root = _root(spark, "refresh-reports", output_root)
-    dim_db, fact_db = _databases(root, dimension_database, fact_database)
+    dim_db, fact_db = databases(root, dimension_database, fact_database)
     refresh_star_with_feed(spark, tables_dir, root, dim_db, fact_db)
     _write_reports(published_star(spark, dim_db, fact_db), root)
     stored = [city_reports.stacked(name, spark.read.parquet(f"{root}/reports/{name}")) for name in city_reports.CITY_REPORTS]
     return reduce(DataFrame.unionByName, stored)
 
 
-def _databases(root: str, dimension_database: str | None, fact_database: str | None) -> tuple[str, str]:
-    """The given names, or names that belong to the output root."""
-    return dimension_database or database_name("listing_dim", root), fact_database or database_name("listing_fact", root)
-
-
 def _write_reports(star: Star, root: str) -> None:
     for name, report in city_reports.CITY_REPORTS.items():
         write_parquet(report(star), f"{root}/reports/{name}")
@@ -134,7 +133,7 @@ def build_warehouse(
     write_parquet(feed.ingest_lines(lines), f"{root}/staged")
     staged = spark.read.parquet(f"{root}/staged")
     star = build_star(staged, order_within_name=("id",))
-    _publish_star(star, root, dimension_database, fact_database)
+    publish(star.dimensions, star.fact, root, dimension_database, fact_database)
     _write_reports(published_star(spark, dimension_database, fact_database), root)
     mark_build(spark, root, token, "complete")
     return token
@@ -157,7 +156,7 @@ def rebuild_warehouse(
 ) -> DataFrame:
     """Full refresh from the landed lines; returns the stored average-cost report."""
     root = _root(spark, "warehouse", output_root)
-    build_warehouse(spark, feed_lines(spark, tables_dir), root, *_databases(root, dimension_database, fact_database))
+    build_warehouse(spark, feed_lines(spark, tables_dir), root, *databases(root, dimension_database, fact_database))
     if completed_build(spark, root) is None:
         raise RuntimeError(f"warehouse at {root} did not complete")
     order = city_reports.report_order("avg_cost_by_city_cuisine")

@@ -118,7 +118,7 @@ def _is_numeric(attribute_type: T.DataType) -> bool:
     return isinstance(attribute_type, (T.DoubleType, T.FloatType, T.IntegerType, T.LongType))
 
 
-def _value_columns(df: DataFrame, attribute: str) -> tuple[Column, Column]:
+def value_columns(df: DataFrame, attribute: str) -> tuple[Column, Column]:
     """(text, number) columns of a stacked dimension value; one of them is NULL."""
     dtype = df.schema[attribute].dataType
     if _is_numeric(dtype):
@@ -134,7 +134,7 @@ def stacked_dimension_values(staged: DataFrame, attributes: Sequence[str]) -> Da
     """
     entries = []
     for a in attributes:
-        text, num = _value_columns(staged, a)
+        text, num = value_columns(staged, a)
         entries.append(F.struct(F.lit(a).alias(_DIM), text.alias(_TEXT), num.alias(_NUM)))
     return (
         staged.select(F.explode(F.array(*entries)).alias("v"))
@@ -209,16 +209,17 @@ def build_fact(
     measures: Sequence[str] = MEASURES,
     number: bool = True,
     dimension_bytes: dict[str, int] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The fact: ``fact_id``, one key per dimension in ``key_order``, the measures.
 
     ``order_within_name`` are staged columns that order rows sharing a
     restaurant name; they must make the order total.  With ``number`` false the
     fact has no ``fact_id`` and needs no global sort, which is all that reports
-    over the keys require.
+    over the keys require.  Columns of ``order_within_name`` named in ``keep`` stay, last.
     """
-    keep = list(key_order) + list(measures) + list(order_within_name)
-    fact = staged.select(*keep)
+    needed = list(key_order) + list(measures) + list(order_within_name)
+    fact = staged.select(*needed)
     # Small dimensions first, so their broadcast joins pipeline in one stage
     # before the rows are shuffled for any large one.
     for attribute in sorted(key_order, key=lambda a: dimension_rows.get(a, 0)):
@@ -228,7 +229,7 @@ def build_fact(
     if not number:
         return fact.select(*columns)
     order = [F.col("restaurant_name_id").asc_nulls_first()] + [F.col(c).asc() for c in order_within_name]
-    return dense_number(fact, order, "fact_id").select("fact_id", *columns)
+    return dense_number(fact, order, "fact_id").select("fact_id", *columns, *keep)
 
 
 def dimension_columns(staged: DataFrame, position: Sequence[str] = ("id", "source_file", "line_no", "file")) -> list[str]:

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.numbering import dense_number
+from starloom.operators.numbering import dense_number, freeze
 from starloom.plans.star import (
     DEFAULT_BROADCAST_ROWS,
     Star,
     build_dimensions,
     fits_broadcast,
     lookup_key,
+    number_stacked_dimensions,
     stacked_as_text,
+    stacked_dimension_values,
+    value_columns,
 )
 from starloom.schema import FACT_KEY_ORDER
 
@@ -80,6 +84,45 @@ def extend_dimension(existing: DataFrame, values: DataFrame, attribute: str) ->
     )
 
 
+def _stacked_dimensions(dimensions: dict[str, DataFrame]) -> DataFrame:
+    """``(dimension, id, text_value, num_value)`` over all dimension tables."""
+    parts = []
+    for attribute, table in dimensions.items():
+        text, number = value_columns(table, attribute)
+        parts.append(table.select(F.lit(attribute).alias("dimension"), F.col(f"{attribute}_id").alias("id"), text.alias("text_value"), number.alias("num_value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def extend_dimensions(existing: dict[str, DataFrame], rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """What ``existing`` dimensions lack of the values in ``rows``, as ``(dimension, text_value, num_value, id)``.
+
+    All dimensions are extended in one pass.  New values are keyed after the largest key of
+    their dimension, in value order with a NULL value first.
+    """
+    known = _stacked_dimensions({a: existing[a] for a in attributes})
+    found = stacked_dimension_values(rows, attributes)
+    held = known.select(*[F.col(c).alias(f"known_{c}") for c in ("dimension", "text_value", "num_value")])
+    same = (F.col("dimension") == F.col("known_dimension")) & F.col("text_value").eqNullSafe(F.col("known_text_value")) & F.col("num_value").eqNullSafe(F.col("known_num_value"))
+    numbered = number_stacked_dimensions(found.join(held, same, "left_anti"))
+    # One row per dimension.
+    last = known.groupBy("dimension").agg(F.max("id").alias("last"))
+    after = F.coalesce("last", F.lit(0)) + F.col("id")
+    return freeze(numbered.join(F.broadcast(last), "dimension", "left").withColumn("id", after).drop("last"), "new-values")
+
+
+def used_dimension_rows(star: Star) -> dict[str, DataFrame]:
+    """The dimensions without the rows that no fact row refers to; a NULL key refers to the NULL value."""
+    entries = [F.struct(F.lit(a).alias("dimension"), F.col(f"{a}_id").alias("id")) for a in star.dimensions]
+    # Distinct keys are few beside the fact, and every dimension reads its own.
+    used = freeze(star.fact.select(F.explode(F.array(*entries)).alias("e")).select("e.*").distinct(), "used-keys")
+    out = {}
+    for a, table in star.dimensions.items():
+        own = used.where(F.col("dimension") == a).select(F.col("id").alias("__used"))
+        key = F.when(F.col(a).isNull(), F.lit(None)).otherwise(F.col(f"{a}_id"))
+        out[a] = table.join(own, key.eqNullSafe(F.col("__used")), "left_semi")
+    return out
+
+
 def null_key_audit(star: Star) -> DataFrame:
     """Per fact key column: NULL keys, keys missing from the dimension, fact rows.
 

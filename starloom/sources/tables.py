@@ -1,39 +1,27 @@
 """Sinks: Parquet folders, catalog tables in located databases, completion marks.
 
-Overwriting a path that the same plan reads would empty it before the read, so
-both writers refuse that up front.
+A table is replaced by a complete new version, so a failed write leaves the old one
+readable by path and by name.  Both writers refuse a plan that reads the path it replaces:
+other results derived from that path would change under their readers.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.numbering import freeze
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    """The file system of ``path`` and its full name there, scheme and host included."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system, system.makeQualified(place)
-
-
-def _full_name(spark: SparkSession, path: str) -> str:
-    return _hadoop_path(spark, path)[1].toString().rstrip("/")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    system, place = _hadoop_path(spark, path)
-    return system.exists(place)
+from starloom.sources.files import full_name, names_in, path_exists, read_text, write_text
+from starloom.sources.versions import replace_tables
 
 
 def reads_from(df: DataFrame, path: str) -> bool:
     """Whether any file the plan of ``df`` reads lies at or below ``path``."""
-    target = _full_name(df.sparkSession, path)
+    target = full_name(df.sparkSession, path)
     # Input files are listed as encoded URIs, all with their scheme.
     names = (unquote(f) for f in df.inputFiles())
     files = {re.sub(r"^file:/+", "file:/", f) for f in names}
@@ -48,38 +36,88 @@ def _refuse_self_overwrite(df: DataFrame, path: str) -> None:
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the Parquet folder at ``path`` in full; a rerun never appends."""
     _refuse_self_overwrite(df, path)
-    df.write.mode("overwrite").parquet(path)
+    replace_tables({path.rstrip("/"): df}, _folder_of(path))
+
+
+def _folder_of(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[0]
+
+
+def _quoted(text: str) -> str:
+    """``text`` as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     """Create ``database`` at ``location`` if missing; an existing one must be there."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(location)}")
     info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE `{database}`").collect()}
     found = info.get("Location") or info.get("location")
-    if found is not None and _full_name(spark, found) != _full_name(spark, location):
+    if found is not None and full_name(spark, unquote(found)) != full_name(spark, location):
         raise ValueError(f"database {database} exists at {found}, not at {location}")
 
 
 def publish_table(df: DataFrame, database: str, table: str, location: str) -> str:
     """Replace ``database.table`` with ``df`` as Parquet at ``<location>/<table>``.
 
-    The table is readable by name and by path.  An explicit path keeps the
-    overwrite working in a new session whose catalog forgot the table while its
-    files stayed.  Returns the table path.
+    The table is readable by name and by path.  Returns the table path.
     """
-    spark = df.sparkSession
-    ensure_database(spark, database, location)
     path = f"{location.rstrip('/')}/{table}"
-    _refuse_self_overwrite(df, path)
-    (
-        df.write.format("parquet")
-        .mode("overwrite")
-        .option("path", path)
-        .saveAsTable(f"`{database}`.`{table}`")
-    )
+    publish_tables({table: df}, database, location)
     return path
 
 
+def publish_tables(tables: dict[str, DataFrame], database: str, location: str) -> None:
+    """Replace several tables of one database together, each at ``<location>/<name>``."""
+    publish_together([(database, location, tables)], location)
+
+
+def publish_together(databases: Sequence[tuple[str, str, dict[str, DataFrame]]], root: str, from_themselves: bool = False) -> None:
+    """Replace tables of several databases, given as ``(database, location, tables)``, in one switch.
+
+    All new versions are written before the first table changes.  A run stopped while
+    they take their places is completed by the next one with the same ``root``.  Set
+    ``from_themselves`` if the new versions are made from the tables they replace.
+    """
+    placed = [(database, name, f"{location.rstrip('/')}/{name}", df) for database, location, tables in databases for name, df in tables.items()]
+    if not placed:
+        return
+    spark = placed[0][3].sparkSession
+    for database, location, _ in databases:
+        ensure_database(spark, database, location)
+    for database, name, path, df in placed:
+        if not from_themselves:
+            _refuse_self_overwrite(df, path)
+        _refuse_other_table(spark, database, name, path)
+    replace_tables({path: df for _, _, path, df in placed}, root.rstrip("/"))
+    for database, name, path, _ in placed:
+        register_table(spark, database, name, path)
+
+
+def _location_of(spark: SparkSession, name: str) -> str:
+    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    return full_name(spark, unquote(info["Location"]))  # catalogs keep encoded URIs
+
+
+def _refuse_other_table(spark: SparkSession, database: str, table: str, path: str) -> None:
+    name = f"`{database}`.`{table}`"
+    if spark.catalog.tableExists(name) and _location_of(spark, name) != full_name(spark, path):
+        raise ValueError(f"{name} exists at {_location_of(spark, name)}, not at {path}")
+
+
+def register_table(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Make the Parquet files at ``path`` readable as ``database.table``."""
+    name = f"`{database}`.`{table}`"
+    if spark.catalog.tableExists(name):
+        _refuse_other_table(spark, database, table, path)
+        spark.catalog.refreshTable(name)
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            return
+        # The table has other columns now.  It lies at a path of its own, so this drops only its entry.
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_quoted(path)}")
+
+
 def mark_build(spark: SparkSession, root: str, token: str, status: str) -> None:
     """Record the state (``building`` or ``complete``) of the build ``token`` of ``root``."""
     spark.createDataFrame([(token, status)], "build string, status string").coalesce(1).write.mode(
@@ -98,10 +136,18 @@ def completed_build(spark: SparkSession, root: str) -> str | None:
 
 
 BUCKET = "bucket"
+_ROWS_PER_BUCKET, _FIRST_BUCKETS = 1_000_000, 16
+
+
+def _stored_buckets(spark: SparkSession, table: str) -> int | None:
+    """The number of buckets of an upserted table; None if there is no table yet."""
+    if path_exists(spark, f"{table}/_buckets"):
+        return int(read_text(spark, f"{table}/_buckets"))
+    return _FIRST_BUCKETS if path_exists(spark, table) else None
 
 
 def upsert_latest(
-    df_updates: DataFrame, table: str, key: list[str], order, buckets: int = 16
+    df_updates: DataFrame, table: str, key: list[str], order, buckets: int | None = None
 ) -> None:
     """Upsert ``df_updates`` into the Parquet table at ``table``, keeping per key the row with the largest ``order``.
 
@@ -110,24 +156,32 @@ def upsert_latest(
     partition overwrite), so a merge costs the touched buckets, not the table.
     The merged rows are written below the checkpoint folder first, so the
     overwrite never reads what it replaces.  Re-applying the same updates
-    leaves the table unchanged.  ``buckets`` must stay the same for a table;
-    choose it so one bucket holds a few hundred megabytes.
+    leaves the table unchanged.  The number of buckets is stored with the table:
+    by default it follows from the rows of the first upsert, and a later call that
+    asks for another one is refused.
     """
     spark = df_updates.sparkSession
-    updates = df_updates.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)))
-    # At most ``buckets`` values: a bounded collect.
-    touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
+    stored = _stored_buckets(spark, table)
+    if stored is not None and buckets not in (None, stored):
+        raise ValueError(f"{table} has {stored} buckets, not {buckets}")
+    others = [c for c in df_updates.columns if c not in key]
+    latest = F.max(F.struct(order.alias("__order"), *[F.col(c) for c in others])).alias("__best")
+    best = lambda rows: rows.groupBy(*key).agg(latest).select(*key, *[F.col(f"__best.{c}").alias(c) for c in others])
+    updates = freeze(best(df_updates), "updates")
+    if stored is None:
+        stored = buckets or max(_FIRST_BUCKETS, -(-updates.count() // _ROWS_PER_BUCKET))
+        write_text(spark, f"{table}/_buckets", str(stored))
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(stored)).alias(BUCKET)
+    # At most one value per bucket: a bounded collect.
+    touched = sorted(r[0] for r in updates.select(bucket).distinct().collect())
     if not touched:
         return
-    both = updates
-    if path_exists(spark, table):
+    merged = updates
+    if _has_rows(spark, table):
         current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-        both = current.unionByName(updates.select(*current.columns))
-    others = [c for c in both.columns if c not in key and c != BUCKET]
-    best = both.groupBy(*key, BUCKET).agg(F.max(F.struct(order.alias("__order"), *[F.col(c) for c in others])).alias("__best"))
-    merged = freeze(best.select(*key, BUCKET, *[F.col(f"__best.{c}").alias(c) for c in others]), "upsert")
+        merged = freeze(best(current.drop(BUCKET).unionByName(updates)), "upsert")
     (
-        merged.hint("rebalance", BUCKET)  # a large bucket is written by several tasks
+        merged.select("*", bucket).hint("rebalance", BUCKET)  # a large bucket is written by several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
@@ -135,6 +189,10 @@ def upsert_latest(
     )
 
 
+def _has_rows(spark: SparkSession, table: str) -> bool:
+    return any(name.startswith(f"{BUCKET}=") for name in names_in(spark, table))
+
+
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
     """A table written by :func:`upsert_latest`, without its bucket column."""
     return spark.read.parquet(table).drop(BUCKET)
