@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.ranking import top_k_per_group
-from starloom.plans import history, listing_reports, outlet_periods, quality
+from starloom.operators.skyline import unbeaten
+from starloom.plans import history, landed_totals, listing_reports, outlet_names, outlet_periods, quality
 from starloom.plans.footprint import shared_names_between_cities
 from starloom.schema import ATTRIBUTES, OUTLET_KEY, TEXT_COLUMNS
 from starloom.session import database_name
 from starloom.session import output_root as _new_root
 from starloom.sources import feed
-from starloom.sources.listings import distinct_lines, feed_lines, listing_columns, listing_rows, rating_bands
+from starloom.sources.listings import distinct_lines, feed_lines, listing_columns, listing_rows, rating_bands, raw_listings
 from starloom.sources.tables import publish_table, read_upserted, upsert_latest, write_parquet
 
 
@@ -272,6 +273,31 @@ def upsert_feed(spark: SparkSession, current_path: str, feed_rows: DataFrame) ->
     upsert_latest(history.feed_observations(feed_rows), current_path, OUTLET_KEY, history.observation_order())
 
 
+def best_value_outlets_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's outlets that no other one beats on price, stars and votes together."""
+    measures = ["average_cost_for_two", "rating_stars_out_of_5", "votes"]
+    rows = listing_columns(spark, tables_dir, [*ATTRIBUTES, "scraped_at"])
+    outlets = history.latest_outlet_snapshot(rows).select(*OUTLET_KEY, *measures)
+    return unbeaten(outlets, "city", measures[0], (measures[1], measures[2]))
+
+
+def repair_outlet_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The true spelling of names with undecodable bytes, from intact names at the same place."""
+    return outlet_names.repair_outlet_names(listing_columns(spark, tables_dir, OUTLET_KEY))
+
+
+def restaurant_names_one_typo_apart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of restaurant names that differ by one typing error, with their rows and shared places."""
+    return outlet_names.one_typo_apart(listing_rows(spark, tables_dir, OUTLET_KEY))
+
+
+def city_reports_by_landing_day(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Counts, mean costs and minimum ratings per city after each landing day, from stored sums."""
+    folder = f"{_root(spark, 'landed-totals', output_root)}/landed_totals"
+    landed_totals.add_landed_files(raw_listings(spark, tables_dir), folder)
+    return landed_totals.reports_by_landing_day(spark, folder)
+
+
 def votes_change_by_outlet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Votes change between first and last capture with known votes."""
     return history.votes_change_by_outlet(_rows(spark, tables_dir, *OUTLET_KEY, "votes", "scraped_at"))

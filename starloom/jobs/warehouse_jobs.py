@@ -29,9 +29,10 @@ from starloom.plans.star import Star, build_dimensions, build_fact, build_star,
 from starloom.schema import ATTRIBUTES, DIMENSIONS
 from starloom.session import output_root as _new_root
 from starloom.sources import feed
-from starloom.sources.csv_files import EXACT_READ, read_listing_csv, write_listing_csv
+from starloom.sources.csv_files import EXACT_READ, ingest_csv_files, read_listing_csv, write_listing_csv
 from starloom.sources.listings import feed_lines, listing_columns, listing_rows
 from starloom.sources.tables import completed_build, mark_build, publish_together, write_parquet
+from starloom.sources.versions import finish_switches, replace_tables
 
 
 def _root(spark: SparkSession, label: str, output_root: str | None) -> str:
@@ -108,8 +109,7 @@ def star_report_after_feed_refresh(
     dim_db, fact_db = databases(root, dimension_database, fact_database)
     refresh_star_with_feed(spark, tables_dir, root, dim_db, fact_db)
     _write_reports(published_star(spark, dim_db, fact_db), root)
-    stored = [city_reports.stacked(name, spark.read.parquet(f"{root}/reports/{name}")) for name in city_reports.CITY_REPORTS]
-    return reduce(DataFrame.unionByName, stored)
+    return _stored_reports(spark, root)
 
 
 def _write_reports(star: Star, root: str) -> None:
@@ -139,6 +139,35 @@ def build_warehouse(
     return token
 
 
+def stored_star(spark: SparkSession, root: str) -> Star:
+    """The star stored below ``root``, read by path; its table names need not be known to the session."""
+    finish_switches(spark, root)
+    dims = {a: spark.read.parquet(f"{root}/dimension/{a}") for a in DIMENSIONS}
+    sizes = measure_dimensions(dims)
+    return Star(dimensions=dims, fact=spark.read.parquet(f"{root}/fact/fact_table"), dimension_rows=sizes, dimension_bytes=sizes.in_bytes)
+
+
+def reports_from_csv_files(spark: SparkSession, csv_folder: str, root: str, **options: str) -> DataFrame:
+    """From a folder of headered CSV files to a stored star and its six city reports, stacked.
+
+    Everything lies below ``root``: the staged rows, eight dimensions and the fact, and the
+    reports, each replaced by a rerun.  No table gets a name in the catalog.  ``options`` say
+    how the files are to be read.
+    """
+    root = root.rstrip("/")
+    staged = ingest_csv_files(spark, csv_folder, f"{root}/staged", **options)
+    star = build_star(staged, order_within_name=("id",))
+    tables = {f"{root}/dimension/{a}": table for a, table in star.dimensions.items()}
+    replace_tables({**tables, f"{root}/fact/fact_table": star.fact}, root)
+    _write_reports(stored_star(spark, root), root)
+    return _stored_reports(spark, root)
+
+
+def _stored_reports(spark: SparkSession, root: str) -> DataFrame:
+    stored = [city_reports.stacked(name, spark.read.parquet(f"{root}/reports/{name}")) for name in city_reports.CITY_REPORTS]
+    return reduce(DataFrame.unionByName, stored)
+
+
 def published_star(spark: SparkSession, dimension_database: str, fact_database: str) -> Star:
     """A published star, read by table name; every dimension is measured, as only small ones are broadcast."""
     dims = {a: spark.table(f"`{dimension_database}`.`{a}`") for a in DIMENSIONS}
