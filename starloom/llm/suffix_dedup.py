@@ -17,14 +17,16 @@ Whole texts are compared first in the same way, so exact copies take no further
 
 Texts are packed once into chunks of a few megabytes, which stay where they are.  A chunk
 sends its distinct names, split by value, and gets back one bit for each.  A passage that
-every document shares thus costs one name per chunk.  Names are 64-bit hashes; among n
-compared suffixes about n * n / 2**65 unequal ones may be taken for equal.
+every document shares thus costs one name per chunk.  Names are 64-bit hashes of at most a
+hundred bytes; among n compared suffixes about n * n / 2**65 unequal ones may be taken for
+equal.  Whole texts are compared by 128 bits.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ import pyarrow.parquet
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from starloom.llm.words import mixed, prefix_sums, range_hashes
 from starloom.operators.numbering import freeze
@@ -63,8 +66,11 @@ class Chunk:
         """The document of each of some ascending places."""
         return np.repeat(np.arange(len(self.keys)), np.diff(np.searchsorted(places, self.offsets)))
 
-    def whole_texts(self) -> tuple[np.ndarray, np.ndarray]:
-        return mixed(range_hashes(self.sums, self.offsets[:-1], self.offsets[1:]) + np.diff(self.offsets).astype(np.uint64)), np.arange(len(self.keys))
+    def whole_texts(self, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """Long texts can be made to share a polynomial hash, so whole ones are hashed properly."""
+        edges = self.offsets.tolist()
+        values = (xxh3_64_intdigest(self.data[a:b], seed) for a, b in zip(edges, edges[1:]))
+        return np.fromiter(values, np.uint64, len(self.keys)), np.arange(len(self.keys))
 
     def room(self, fresh: np.ndarray, length: int, pattern: np.ndarray = np.ones(1, bool)) -> np.ndarray:
         """By position: whether ``length`` bytes follow in a text that is no copy, and the pattern, repeated in each text, holds."""
@@ -192,18 +198,19 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
     without one come after all others, and rows sharing one never remove from each other.
     Null, empty and short texts are kept as they are.  An empty table gives no rows.
     """
-    if length < MODULUS + 8:
-        raise ValueError(f"repeats shorter than {MODULUS + 8} bytes cannot be found")
+    if not MODULUS + 8 <= length <= 500:
+        raise ValueError(f"repeats must be {MODULUS + 8} to 500 bytes long to be told by their hashes")
     rows = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(int(_LAST))).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("body"))
     chunks = freeze(rows.mapInArrow(_pack, "chunk bigint, keys binary, sizes binary, data binary"), "suffix-chunks")
     total = chunks.agg(F.coalesce(F.sum(F.length("data")), F.lit(0))).first()[0]
     buckets = max(_LEAST_BUCKETS, -(-total // _BUCKET_BYTES))
     name_length, long = length - MODULUS + 1, length + MODULUS - 1
 
-    copies = _ask(chunks, Chunk.whole_texts, buckets, earlier=True)
+    # Two hashes must both say that an earlier text is equal.
+    copies = [_ask(chunks, partial(Chunk.whole_texts, seed=seed), buckets, earlier=True) for seed in (0, 1)]
 
     def fresh(chunk: Chunk) -> np.ndarray:
-        return ~_answered(chunk, chunk.whole_texts(), copies, earlier=True)
+        return ~np.logical_and(*[_answered(chunk, chunk.whole_texts(seed), folder, earlier=True) for seed, folder in enumerate(copies)])
 
     def sampled(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         chunk.places = np.flatnonzero(chunk.room(fresh(chunk), name_length, _SAMPLED))
