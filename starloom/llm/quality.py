@@ -1,14 +1,18 @@
 """Quality rules whose cutoffs carry a statistical guarantee.
 
 Each rule rejects documents in which a share (of symbols, repeated lines, capitals
-and so on) exceeds a cutoff.  Cutoffs come from a labelled holdout.  For a stratum
-(here a language) and a rule, a cutoff is admissible if the exact binomial tail says
-that it rejects at most ``risk`` of the good documents, at an error level that is
-divided by the number of strata and rules (Bonferroni).  Cutoffs are tested from the
-loosest to the tightest, and rejections only grow along that order, so testing the
-whole ladder needs no further correction.  Among the admissible cutoffs the loosest
-one that rejects the most bad documents is taken: a rule never rejects more good
-text than its work on bad text needs.
+and so on) exceeds a cutoff.  In every stratum (here a language) all rules together reject
+at most ``risk`` of the good documents, except with probability ``error`` over all strata.
+Cutoffs come from labelled documents, split at random into two halves.
+
+1. The first half proposes.  For a rising allowance of false rejections, every rule takes
+   the loosest cutoff that rejects the most bad documents within it.  This gives a series of
+   proposals, each at least as strict as the one before.
+2. The second half tests.  For each proposal the good documents that any rule rejects are
+   counted, and the exact binomial tail must say that their true rate is below ``risk``, at
+   an error level divided by the number of strata (Bonferroni).  Proposals are tested in
+   order up to the first that fails, which needs no further correction, and the last
+   to pass is taken.
 
 Strata with too few good labels to prove anything alone are pooled, and the bound then
 holds for the pool.  If even the pool is too small, all strata together take its place.
@@ -33,6 +37,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 #: Cutoffs on a share, from the loosest to the tightest.
 LADDER = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03, 0.02, 0.01)
+#: False rejections that a proposal allows each rule, as parts of the risk.
+ALLOWANCES = (0.0, 0.05, 0.1, 0.2, 0.4, 0.8)
 RISK = 0.01
 ERROR = 0.05
 
@@ -124,43 +130,59 @@ def allowed_rejections(n: Column, level: Column, risk: float) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.greatest(F.ceil(n * risk), F.lit(1)).cast("int")), start, step, lambda s: s["k"])
 
 
+def _proposal(steps: dict[str, Column], allowed: Column) -> Column:
+    """Per rule the loosest cutoff that rejects the most bad documents and at most ``allowed`` good ones."""
+    useful = lambda rule: F.filter(steps[rule], lambda s: (s["bad"] > 0) & (s["good"] <= allowed))
+    best = lambda rule: F.array_max(F.transform(useful(rule), lambda s: F.struct(s["bad"], s["cutoff"])))
+    return F.struct(*[best(rule)["cutoff"].alias(rule) for rule in steps])
+
+
+def over_any(limits: Column) -> Column:
+    """Whether a document's share exceeds the cutoff of any rule; a null cutoff rejects nothing."""
+    over = F.lit(False)
+    for rule in shares():
+        over = over | F.coalesce(F.col(rule) > limits[rule], F.lit(False))
+    return over
+
+
 def controlled_cutoffs(labelled: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """``(pooled, stratum, rule, cutoff)``; the cutoff is null for a rule without a useful admissible one.
+    """``(pooled, s, limit)``: a struct of cutoffs by rule; null where no proposal passed.
 
-    ``labelled`` has ``stratum``, ``good`` (boolean) and the rule shares.  Its size
-    never matters to a task: rejections are counted in one aggregation with partial
-    sums, one row per stratum.  The pooled cutoffs, whose stratum is null, are for all
-    strata without cutoffs of their own.
+    ``labelled`` has ``stratum``, ``good`` and ``tests`` (booleans; the latter says which half
+    a row belongs to) and the rule shares.  Its size never matters to a task: rejections are
+    counted in aggregations with partial sums, one row per stratum.  The pooled cutoffs, whose
+    stratum is null, are for all strata without cutoffs of their own.
     """
     rules = list(shares())
-    over = lambda rule, cutoff, good: F.count_if((F.col(rule) > cutoff) & (F.col("good") == good))
-    counts = labelled.groupBy("stratum").agg(
-        F.count_if("good").alias("n_good"),
-        *[
-            F.array(*[F.struct(F.lit(c).alias("cutoff"), over(rule, c, True).alias("good"), over(rule, c, False).alias("bad")) for c in LADDER]).alias(rule)
-            for rule in rules
-        ],
-    )
-    # One row per stratum from here on.
-    counts = freeze(counts, "quality-counts")
-    level = lambda: F.lit(error) / F.col("tests")
+    # One row per stratum.
+    strata = freeze(labelled.groupBy("stratum").agg(F.count_if(F.col("good") & F.col("tests")).alias("n_good")), "quality-strata")
     # The pool is tested as well.
-    totals = counts.select(((F.count(F.lit(1)) + 1) * len(rules)).alias("tests"))
-    counts = counts.crossJoin(F.broadcast(totals)).withColumn("alone", allowed_rejections(F.col("n_good"), level(), risk) >= 0)
-    rest = counts.agg(F.coalesce(F.sum(F.when(~F.col("alone"), F.col("n_good"))), F.lit(0)).alias("n_rest"))
-    in_pool = ~F.col("alone") | (allowed_rejections(F.col("n_rest"), level(), risk) < 0)
-    group = lambda pooled, name: F.struct(F.lit(pooled).alias("pooled"), name.alias("stratum"))
-    groups = F.array(F.when(F.col("alone"), group(False, F.col("stratum"))), F.when(in_pool, group(True, F.lit(None).cast(labelled.schema["stratum"].dataType))))
-    steps = counts.crossJoin(F.broadcast(rest)).select(
-        F.explode(F.filter(groups, lambda g: g.isNotNull())).alias("group"), "tests", "n_good",
-        F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("steps")) for r in rules]).alias("ladders"),
-    ).select("group.*", "tests", "n_good", F.explode("ladders").alias("of")).select("pooled", "stratum", "tests", "n_good", "of.rule", F.explode("of.steps").alias("step"))
-    summed = steps.groupBy("pooled", "stratum", "rule", "tests", "step.cutoff").agg(
-        F.sum("n_good").alias("n_good"), F.sum("step.good").alias("good"), F.sum("step.bad").alias("bad")
-    )
-    useful = (F.col("bad") > 0) & (F.col("good") <= allowed_rejections(F.col("n_good"), level(), risk))
-    best = F.max(F.when(useful, F.struct("bad", "cutoff")))
-    return summed.groupBy("pooled", "stratum", "rule").agg(best["cutoff"].alias("cutoff"))
+    level = F.lit(error) / F.col("groups")
+    provable = lambda n: allowed_rejections(F.col(n), level, risk) >= 0
+    strata = strata.crossJoin(F.broadcast(strata.agg((F.count(F.lit(1)) + 1).alias("groups")))).withColumn("alone", provable("n_good"))
+    rest = strata.agg(F.coalesce(F.sum(F.when(~F.col("alone"), F.col("n_good"))), F.lit(0)).alias("n_rest"))
+    group = lambda pooled, name: F.struct(F.lit(pooled).alias("pooled"), name.alias("s"))
+    own = F.when(F.col("alone"), group(False, F.col("stratum")))
+    pool = F.when(~F.col("alone") | ~provable("n_rest"), group(True, F.lit(None).cast(labelled.schema["stratum"].dataType)))
+    groups = strata.crossJoin(F.broadcast(rest)).select(
+        F.col("stratum").alias("of"), "groups", F.explode(F.filter(F.array(own, pool), lambda g: g.isNotNull())).alias("g")
+    ).select("of", "groups", "g.*")
+    rows = labelled.join(groups, F.col("stratum").eqNullSafe(F.col("of")))
+
+    over = lambda rule, cutoff, good: F.count_if((F.col(rule) > cutoff) & (F.col("good") == good))
+    ladder = lambda rule: F.array(*[F.struct(F.lit(c).alias("cutoff"), over(rule, c, True).alias("good"), over(rule, c, False).alias("bad")) for c in LADDER])
+    tried = rows.where(~F.col("tests")).groupBy("pooled", "s").agg(F.count_if("good").alias("n"), *[ladder(rule).alias(f"by_{rule}") for rule in rules])
+    steps = {rule: F.col(f"by_{rule}") for rule in rules}
+    proposals = freeze(tried.select(F.col("pooled").alias("p"), F.col("s").alias("t"), F.array(*[_proposal(steps, F.col("n") * risk * a) for a in ALLOWANCES]).alias("proposals")), "quality-proposals")
+
+    same = (F.col("pooled") == F.col("p")) & F.col("s").eqNullSafe(F.col("t"))
+    judged = rows.where(F.col("tests") & F.col("good")).join(proposals, same)
+    rejected = [F.count_if(over_any(F.get("proposals", F.lit(i)))).alias(f"rejected_{i}") for i in range(len(ALLOWANCES))]
+    tested = judged.groupBy("pooled", "s", "groups").agg(F.count(F.lit(1)).alias("n"), F.first("proposals").alias("proposals"), *rejected)
+    fails = F.array(*[F.col(f"rejected_{i}") > F.col("most") for i in range(len(ALLOWANCES))])
+    first_failure = F.coalesce(F.nullif(F.array_position(fails, True), F.lit(0)), F.lit(len(ALLOWANCES) + 1)).cast("int")
+    chosen = F.get("proposals", first_failure - 2)
+    return tested.withColumn("most", allowed_rejections(F.col("n"), level, risk)).select("pooled", "s", chosen.alias("limit"))
 
 
 def judge_quality(
@@ -180,17 +202,12 @@ def judge_quality(
     # Counting is the costly part; its result is stored and serves both the test and the verdict.
     narrow = freeze(counted(rows, "body").drop("body"), "quality-counts")
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").alias("key")).agg((F.max("quality") == 1).alias("good"))
-    labelled = narrow.where(~base_failure()).select("key", "stratum", *[share.alias(rule) for rule, share in shares().items()]).join(known, "key")
-    cutoffs = controlled_cutoffs(labelled, risk, error)
-    limits = cutoffs.groupBy("pooled", F.col("stratum").alias("s")).pivot("rule", list(shares())).agg(F.min("cutoff"))
+    half = F.crc32(F.col("key").cast("string")) % 2 == 0
+    labelled = narrow.where(~base_failure()).select("key", "stratum", half.alias("tests"), *[share.alias(rule) for rule, share in shares().items()]).join(known, "key")
     # One row per stratum, stored, so the planner knows its size and broadcasts it only if small.
-    limits = freeze(limits.select("pooled", "s", F.struct(*shares()).alias("limit")), "quality-limits")
-    own = limits.where("NOT pooled").select("s", F.col("limit").alias("own"))
+    limits = freeze(controlled_cutoffs(labelled, risk, error), "quality-limits")
+    own = limits.where("NOT pooled").select("s", F.col("limit").alias("own"), F.lit(True).alias("alone"))
     pool = limits.where("pooled").select(F.col("limit").alias("pool"))
     judged = narrow.join(own, F.col("stratum").eqNullSafe(F.col("s")), "left").join(F.broadcast(pool), F.lit(True), "left")
-    limit = F.when(F.col("own").isNotNull(), F.col("own")).otherwise(F.col("pool"))
-    over = F.lit(False)
-    for rule, share in shares().items():
-        over = over | F.coalesce(share > limit[rule], F.lit(False))
-    failed = base_failure()
-    return judged.select("row.*", *COUNTS, failed.alias("base_failed"), (~failed & ~over).alias("kept"))
+    judged = judged.select("row", *COUNTS, base_failure().alias("base_failed"), F.when(F.col("alone"), F.col("own")).otherwise(F.col("pool")).alias("limit"), *[share.alias(rule) for rule, share in shares().items()])
+    return judged.select("row.*", *COUNTS, "base_failed", (~F.col("base_failed") & ~over_any(F.col("limit"))).alias("kept"))

@@ -14,11 +14,12 @@ import struct
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starloom.llm import decontamination, jobs, lm_scoring, license_names, license_scan, mixing, private_data, quality, sharding, simhash, suffix_dedup, token_files
+from starloom.llm import decontamination, jobs, lm_scoring, license_names, license_scan, mixing, private_data, quality, sharding, simhash, suffix_dedup, token_files, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -88,6 +89,17 @@ def test_repeats_are_removed_exactly(docs, texts, monkeypatch):
         assert (rows[i]["n_bytes"], rows[i]["n_removed"], rows[i]["n_spans"], bytes(rows[i]["kept"])) == expected
 
 
+def test_texts_made_to_share_a_polynomial_hash_stay(spark):
+    # Adding the parity of each place's bits, or its opposite, gives the same sum of powers modulo 2**64 for every odd base.
+    draw, n = random.Random(1), 1024
+    letters, parity = [draw.randrange(97, 121) for _ in range(n)], [i.bit_count() % 2 for i in range(n)]
+    texts = ["".join(map(chr, (c + p for c, p in zip(letters, parity)))), "".join(map(chr, (c + 1 - p for c, p in zip(letters, parity))))]
+    one, other = (np.frombuffer(t.encode(), np.uint8) for t in texts)
+    assert words.prefix_sums(one)[-1] == words.prefix_sums(other)[-1]
+    rows = suffix_dedup.remove_repeats(spark.createDataFrame([*enumerate(texts), (2, texts[0])], "doc_id bigint, text string")).collect()
+    assert [(r["doc_id"], r["n_removed"]) for r in sorted(rows)] == [(0, 0), (1, 0), (2, n)]
+
+
 def test_text_counts(docs, texts):
     for r in quality.counted(docs.select("doc_id", "text")).collect():
         text = texts[r["doc_id"]] or ""
@@ -115,6 +127,70 @@ def test_cutoffs_reject_bad_text_and_keep_good(spark):
     assert {r[0] for r in kept} == set(range(900))
 
 
+def plain_verdicts(rows: dict[int, tuple[str, str | None, int | None]], risk: float, error: float) -> set[int]:
+    """Documents kept, by the same steps in plain Python; all texts here have words and pass the base rule."""
+    def shares(text):
+        words, lines = text.split(), [line for line in text.split("\n") if line.split()]
+        size = sum(map(len, words))
+        often = Counter(zip(words, words[1:], words[2:]))
+        repeats = {i + k for i, w in enumerate(zip(words, words[1:], words[2:])) if often[w] > 1 for k in range(3)}
+        count = lambda some: sum(text.count(c) for c in some) / size
+        capitals = sum("A" <= c <= "Z" for c in text) / size
+        return count(quality.SYMBOLS), capitals, count("!"), (len(lines) - len(set(lines))) / len(lines), len(repeats) / len(words)
+
+    def allowed(n, level):
+        k, tail = -1, (1 - risk) ** n
+        while tail <= level:
+            k += 1
+            tail += math.comb(n, k + 1) * risk ** (k + 1) * (1 - risk) ** (n - k - 1)
+        return k
+
+    found = {i: shares(text) for i, (text, _, _) in rows.items()}
+    tests = {i for i in rows if zlib.crc32(str(i).encode()) % 2 == 0}
+    strata = {lang for _, lang, label in rows.values() if label is not None}
+    level = error / (len(strata) + 1)
+    good = lambda langs, half: [i for i, (_, lang, label) in rows.items() if label == 1 and lang in langs and (i in tests) == half]
+    alone = {lang for lang in strata if allowed(len(good({lang}, True)), level) >= 0}
+    pool = strata - alone if allowed(len(good(strata - alone, True)), level) >= 0 else strata
+
+    def limits(langs):
+        best = [math.inf] * 5
+        sample, bad = good(langs, False), [i for i, (_, lang, label) in rows.items() if label == 0 and lang in langs and i not in tests]
+        for allowance in quality.ALLOWANCES:
+            proposal = []
+            for rule in range(5):
+                options = [(sum(found[i][rule] > c for i in bad), c) for c in quality.LADDER if sum(found[i][rule] > c for i in sample) <= len(sample) * risk * allowance]
+                hits, cutoff = max(options, default=(0, 0))
+                proposal.append(cutoff if hits else math.inf)
+            if sum(any(map(float.__gt__, found[i], map(float, proposal))) for i in good(langs, True)) > allowed(len(good(langs, True)), level):
+                break
+            best = proposal
+        return best
+
+    by_lang = {lang: limits({lang}) for lang in alone}
+    rest = limits(pool)
+    return {i for i, (_, lang, _) in rows.items() if not any(s > c for s, c in zip(found[i], by_lang.get(lang, rest)))}
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_rules_that_hit_different_good_documents_share_the_risk(spark, seed):
+    draw = random.Random(seed)
+    dirt = [lambda w: w + "##", lambda w: w.upper(), lambda w: w + "!", lambda w: w + "\nsame line\n"]
+    rows = {}
+    for i in range(9000):
+        label, words = int(draw.random() < 0.85), [f"w{i}x{k}" for k in range(55)]
+        # Every kind of dirt is typical of bad texts, and found in one of 150 good ones.
+        if draw.random() < (4 / 150 if label else 0.7):
+            kind = draw.choice(dirt)
+            words = [kind(w) if draw.random() < 0.5 else w for w in words]
+        rows[i] = " ".join(words), draw.choice(["en"] * 8 + ["de", None]), label if draw.random() < 0.95 else None
+    docs = spark.createDataFrame([(i, *r) for i, r in rows.items()], "doc_id bigint, text string, lang string, quality int")
+    kept = {r[0] for r in quality.judge_quality(docs.drop("quality"), docs.select("doc_id", "quality"), keep_text=False).where("kept").select("doc_id").collect()}
+    assert kept == plain_verdicts(rows, quality.RISK, quality.ERROR)
+    english = [i for i, (_, lang, label) in rows.items() if lang == "en" and label == 1]
+    assert sum(i not in kept for i in english) <= 0.01 * len(english)
+
+
 def test_small_languages_share_cutoffs(spark):
     langs = ["en"] * 1200 + ["de", "fr", None] * 300
     good = [(i, " ".join(f"w{i}x{k}" for k in range(60)), lang, 1) for i, lang in enumerate(langs)]
