@@ -6,22 +6,22 @@ A rebuild writes everything below one output root:
 * ``dimension/<attribute>`` and ``fact/fact_table`` published in two located
   catalog databases,
 * ``reports/<name>`` the six city reports,
+* ``_steps/`` a mark for every finished step of a build,
 * ``_complete`` a mark naming the build.
 
 The mark is set to *building* before the first write and to *complete* after the
-last, so a reader (or a restarted run) never mistakes a half-written root for a
-finished one.  Every step replaces its output in full and dimensions and fact are
-always written by the same run, so a restart after a stop redoes the build
-without mixing keys of two builds.
+last, so a reader never mistakes a half-written root for a finished one.  A run after a
+stop goes on with the first unfinished step, as long as the landed files are the same.
+Dimensions and fact are one step, so keys of two builds never mix.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.jobs.builds import Build
 from starloom.jobs.star_jobs import databases, publish
 from starloom.operators.numbering import freeze
 from starloom.plans import city_reports
@@ -31,7 +31,7 @@ from starloom.session import output_root as _new_root
 from starloom.sources import feed
 from starloom.sources.csv_files import EXACT_READ, ingest_csv_files, read_listing_csv, write_listing_csv
 from starloom.sources.listings import feed_lines, listing_columns, listing_rows
-from starloom.sources.tables import completed_build, mark_build, publish_together, write_parquet
+from starloom.sources.tables import completed_build, publish_together, register_together, write_parquet
 from starloom.sources.versions import finish_switches, replace_tables
 
 
@@ -126,17 +126,22 @@ def build_warehouse(
 ) -> str:
     """Stage ``lines``, build and publish the star, write the six reports.
 
-    Returns the build token recorded in the completion mark.
+    After a stop, finished steps are not run again.  Returns the build token recorded in
+    the completion mark.
     """
-    token = uuid.uuid4().hex
-    mark_build(spark, root, token, "building")
-    write_parquet(feed.ingest_lines(lines), f"{root}/staged")
-    staged = spark.read.parquet(f"{root}/staged")
-    star = build_star(staged, order_within_name=("id",))
-    publish(star.dimensions, star.fact, root, dimension_database, fact_database)
-    _write_reports(published_star(spark, dimension_database, fact_database), root)
-    mark_build(spark, root, token, "complete")
-    return token
+    build = Build(spark, root, lines)
+
+    def publish_star() -> None:
+        star = build_star(spark.read.parquet(f"{root}/staged"), order_within_name=("id",))
+        publish(star.dimensions, star.fact, root, dimension_database, fact_database)
+
+    build.step("staged", lambda: write_parquet(feed.ingest_lines(lines), f"{root}/staged"))
+    build.step("star", publish_star)
+    register_together(spark, [(dimension_database, f"{root}/dimension", DIMENSIONS), (fact_database, f"{root}/fact", ["fact_table"])])
+    star = published_star(spark, dimension_database, fact_database)
+    for name, report in city_reports.CITY_REPORTS.items():
+        build.step(f"report-{name}", lambda: write_parquet(report(star), f"{root}/reports/{name}"))
+    return build.complete()
 
 
 def stored_star(spark: SparkSession, root: str) -> Star:

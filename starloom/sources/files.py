@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -54,3 +58,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def stamp_of_files(spark: SparkSession, files: Iterable[str]) -> str:
+    """A digest of the files' names, sizes and times, which changes when a file does.
+
+    ``files`` are encoded URIs, as Spark lists its input; every folder is listed once.
+    """
+    wanted = {unquote(f) for f in files}
+    digest = hashlib.sha256()
+    for folder in sorted({f.rpartition("/")[0] for f in wanted}):
+        system, place = located(spark, folder)
+        found = [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in system.listStatus(place)]
+        digest.update(repr((folder, sorted(f for f in found if f"{folder}/{f[0]}" in wanted))).encode())
+    return digest.hexdigest()

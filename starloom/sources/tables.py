@@ -105,6 +105,14 @@ def _refuse_other_table(spark: SparkSession, database: str, table: str, path: st
         raise ValueError(f"{name} exists at {_location_of(spark, name)}, not at {path}")
 
 
+def register_together(spark: SparkSession, databases: Sequence[tuple[str, str, Sequence[str]]]) -> None:
+    """Give tables stored earlier their names again, in a session whose catalog does not know them."""
+    for database, location, names in databases:
+        ensure_database(spark, database, location)
+        for name in names:
+            register_table(spark, database, name, f"{location}/{name}")
+
+
 def register_table(spark: SparkSession, database: str, table: str, path: str) -> None:
     """Make the Parquet files at ``path`` readable as ``database.table``."""
     name = f"`{database}`.`{table}`"
@@ -125,14 +133,23 @@ def mark_build(spark: SparkSession, root: str, token: str, status: str) -> None:
     ).json(f"{root.rstrip('/')}/_complete")
 
 
-def completed_build(spark: SparkSession, root: str) -> str | None:
-    """The token of the build that completed ``root``, or None if none did."""
+def _marked_build(spark: SparkSession, root: str, status: str) -> str | None:
     mark = f"{root.rstrip('/')}/_complete"
     if not path_exists(spark, mark):
         return None
     rows = spark.read.schema("build string, status string").json(mark).collect()
-    done = [r["build"] for r in rows if r["status"] == "complete"]
-    return done[0] if done else None
+    found = [r["build"] for r in rows if r["status"] == status]
+    return found[0] if found else None
+
+
+def completed_build(spark: SparkSession, root: str) -> str | None:
+    """The token of the build that completed ``root``, or None if none did."""
+    return _marked_build(spark, root, "complete")
+
+
+def unfinished_build(spark: SparkSession, root: str) -> str | None:
+    """The token of the build that was last begun in ``root`` and not completed, or None."""
+    return _marked_build(spark, root, "building")
 
 
 BUCKET = "bucket"

@@ -208,6 +208,44 @@ def test_rebuild_after_a_stop_completes_cleanly(spark, small_dir, scratch_dir):
     assert spark.read.parquet(f"{root}/staged").count() == spark.read.parquet(f"{scratch_dir}/clean/staged").count()
 
 
+def test_a_stopped_rebuild_goes_on_with_the_unfinished_step(spark, small_dir, scratch_dir, monkeypatch):
+    from starloom.jobs import warehouse_jobs
+    from starloom.plans import city_reports
+
+    root, lines = f"{scratch_dir}/out", f"{scratch_dir}/lines"
+    spark.read.parquet(f"{small_dir}/feed_lines.parquet").write.parquet(lines)
+    build = lambda: warehouse_jobs.build_warehouse(spark, spark.read.parquet(lines), root, "resumed_dim", "resumed_fact")
+    ran = []
+
+    def counted(name, work):
+        return lambda *args, **more: ran.append(name) or work(*args, **more)
+
+    def stop(_):
+        raise KeyboardInterrupt
+
+    names = list(city_reports.CITY_REPORTS)
+    reports = {name: counted(name, report) for name, report in city_reports.CITY_REPORTS.items()}
+    monkeypatch.setattr(feed, "ingest_lines", counted("staged", feed.ingest_lines))
+    monkeypatch.setattr(warehouse_jobs, "build_star", counted("star", warehouse_jobs.build_star))
+    monkeypatch.setattr(city_reports, "CITY_REPORTS", {**reports, names[2]: stop})
+    with pytest.raises(KeyboardInterrupt):
+        build()
+    assert ran == ["staged", "star", *names[:2]] and completed_build(spark, root) is None
+    monkeypatch.setattr(city_reports, "CITY_REPORTS", reports)
+    ran.clear()
+    token = build()
+    assert ran == names[2:] and completed_build(spark, root) == token
+    # Other input: an unfinished build of the old files is of no use.
+    monkeypatch.setattr(city_reports, "CITY_REPORTS", {names[0]: stop})
+    with pytest.raises(KeyboardInterrupt):
+        build()
+    spark.read.parquet(f"{small_dir}/feed_lines.parquet").limit(50).write.mode("append").parquet(lines)
+    monkeypatch.setattr(city_reports, "CITY_REPORTS", {names[0]: reports[names[0]]})
+    ran.clear()
+    build()
+    assert ran == ["staged", "star", names[0]]
+
+
 def test_publish_star_twice_gives_the_same_tables(spark, small_dir, scratch_dir):
     from starloom.jobs.star_jobs import publish_star
 
