@@ -10,6 +10,8 @@ ones are named after the output root, so a rerun replaces its tables and adds no
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ from starloom.plans.star import (
     build_dimensions,
     build_report_star,
     build_star,
+    clustered_by_city,
     decode_fact,
+    of_city,
     dimension_columns,
     stacked_as_text,
 )
@@ -76,8 +80,13 @@ def stage_listings(spark: SparkSession, tables_dir: str, output_root: str | None
 # ---------------------------------------------------------------- dimensions
 
 
-def publish(dimensions: dict[str, DataFrame], fact: DataFrame, root: str, dimension_database: str | None, fact_database: str | None) -> tuple[str, str]:
-    """Replace dimensions and fact together below ``root``; returns the names of their databases."""
+def publish(dimensions: dict[str, DataFrame], fact: DataFrame, root: str, dimension_database: str | None, fact_database: str | None,
+            by_city: bool = False) -> tuple[str, str]:
+    """Replace dimensions and fact together below ``root``; returns the names of their databases.
+
+    With ``by_city`` the fact is laid out for reports on single cities, at the cost of a shuffle.
+    """
+    fact = clustered_by_city(fact) if by_city else fact
     dim_db, fact_db = databases(root, dimension_database, fact_database)
     publish_together([(dim_db, f"{root}/dimension", dimensions), (fact_db, f"{root}/fact", {"fact_table": fact})], root)
     return dim_db, fact_db
@@ -286,6 +295,26 @@ def tag_rows_uniquely(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
+def reports_of_largest_city(
+    spark: SparkSession,
+    tables_dir: str,
+    output_root: str | None = None,
+    dimension_database: str | None = None,
+    fact_database: str | None = None,
+) -> DataFrame:
+    """Publish the star by city, then run all six reports on the city with most rows; stacked.
+
+    Only the files with that city's rows are read from the fact.
+    """
+    root = _root(spark, "city-star", output_root)
+    star = _star(spark, tables_dir)
+    _, fact_db = publish(star.dimensions, star.fact, root, dimension_database, fact_database, by_city=True)
+    star = replace(star, fact=spark.table(f"`{fact_db}`.`fact_table`"), staged=None)
+    largest = city_reports.restaurant_count_by_city(star).orderBy(F.col("count").desc(), "city").first()
+    one = of_city(star, None if largest is None else largest["city"])
+    return reduce(DataFrame.unionByName, [city_reports.stacked(name, report(one)) for name, report in city_reports.CITY_REPORTS.items()])
+
+
 def _report(spark: SparkSession, tables_dir: str, name: str, output_root: str | None) -> DataFrame:
     # Only the dimensions and measures that the report reads are scanned and keyed.
     attributes, measures = city_reports.REPORT_COLUMNS[name]

@@ -225,3 +225,28 @@ SELECT city, restaurant_name, average_cost_for_two FROM (
   FROM listing WHERE city IS NOT NULL AND restaurant_name IS NOT NULL
 ) t WHERE pos <= 10
 """
+
+_LARGEST_CITY = "(SELECT city FROM listing WHERE city IS NOT NULL GROUP BY city ORDER BY COUNT(*) DESC, city LIMIT 1)"
+
+REPORTS_OF_LARGEST_CITY_SQL = f"""
+WITH {_LISTING}, one AS (SELECT * FROM listing WHERE city = {_LARGEST_CITY}),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY rating_stars_out_of_5 IS NULL, rating_stars_out_of_5 DESC, restaurant_name) AS by_stars,
+         ROW_NUMBER() OVER (ORDER BY votes DESC NULLS LAST, restaurant_name) AS by_votes,
+         RANK() OVER (ORDER BY average_cost_for_two DESC NULLS LAST, restaurant_name) AS by_cost
+  FROM one WHERE restaurant_name IS NOT NULL
+)
+SELECT 'restaurant_count_by_city' AS report, city, NULL AS item, CAST(COUNT(*) AS DOUBLE) AS value FROM one GROUP BY city
+UNION ALL
+SELECT 'avg_cost_by_city_cuisine', city, cuisines, ROUND(AVG(average_cost_for_two), 0)
+FROM one WHERE cuisines IS NOT NULL GROUP BY city, cuisines
+UNION ALL
+SELECT 'min_rating_by_city_delivery', city, has_online_delivery, MIN(rating_stars_out_of_5)
+FROM one WHERE has_online_delivery IS NOT NULL AND rating_stars_out_of_5 IS NOT NULL GROUP BY city, has_online_delivery
+UNION ALL
+SELECT 'top_rated_by_city', city, restaurant_name, rating_stars_out_of_5 FROM ranked WHERE by_stars <= 10 AND rating_stars_out_of_5 IS NOT NULL
+UNION ALL
+SELECT 'top_voted_by_city', city, restaurant_name, votes FROM ranked WHERE by_votes <= 10
+UNION ALL
+SELECT 'top_cost_by_city', city, restaurant_name, average_cost_for_two FROM ranked WHERE by_cost <= 10
+"""

@@ -24,7 +24,7 @@ Scale notes:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -290,6 +290,24 @@ def star_join(star: Star, attributes: Sequence[str], fact: DataFrame | None = No
     return out
 
 
+def clustered_by_city(fact: DataFrame) -> DataFrame:
+    """``fact`` laid out for storage so that a city's rows lie in few files, whose statistics rule out the others.
+
+    The range partitioning goes on with ``fact_id``, so a large city fills several files.
+    """
+    return fact.repartitionByRange(F.col("city_id"), F.col("fact_id")).sortWithinPartitions("city_id", "fact_id")
+
+
+def of_city(star: Star, city: str) -> Star:
+    """The star with the fact rows of one city only, for any of the reports.
+
+    The city's key is looked up first, so that the filter on it reaches the scan of the fact.
+    """
+    found = star.dimensions["city"].where(F.col("city") == city).select("city_id").first()
+    key = F.lit(None if found is None else found[0]).cast("bigint")
+    return replace(star, fact=star.fact.where(F.col("city_id") == key), staged=None)
+
+
 def decode_fact(star: Star, broadcast_rows: int | None = None) -> DataFrame:
     """Flat listing rows recovered from the fact through all eight dimensions."""
     joined = star_join(star, FACT_KEY_ORDER, broadcast_rows=broadcast_rows)

@@ -22,6 +22,7 @@ CASES = [
     (S.top_rated_by_city, city_reports.TOP_RATED_BY_CITY_SQL),
     (S.top_voted_by_city, city_reports.TOP_VOTED_BY_CITY_SQL),
     (S.top_cost_by_city, city_reports.TOP_COST_BY_CITY_SQL),
+    (S.reports_of_largest_city, city_reports.REPORTS_OF_LARGEST_CITY_SQL),
     (S.stage_listings, star_sql.STAGE_LISTINGS_SQL),
     (S.build_locality_dimension, star_sql.LOCALITY_DIMENSION_SQL),
     (S.build_rating_stars_dimension, star_sql.RATING_STARS_DIMENSION_SQL),

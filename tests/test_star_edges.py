@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import normalize_columns
 from starloom.operators.numbering import dense_number
 from starloom.plans import city_reports
-from starloom.plans.star import build_dimension, build_dimensions, build_star, decode_fact
+from starloom.plans.star import Star, build_dimension, build_dimensions, build_star, clustered_by_city, decode_fact, of_city
 from starloom.plans.star_maintenance import extend_dimension, null_key_audit
 from starloom.schema import ATTRIBUTES, LISTING_SCHEMA
 
@@ -186,3 +186,20 @@ def test_scans_are_pruned_and_plans_stay_in_the_jvm(spark, small_dir):
     for df in (summary, star_jobs.top_rated_by_city(spark, small_dir)):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_a_city_lies_in_few_files_of_a_fact_laid_out_by_city(spark, scratch_dir):
+    rows = [_row(i, city=f"C{i % 40:02d}" if i % 3 else "Large", name=f"N{i}") for i in range(4000)]
+    star = build_star(_rows(spark, rows))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        clustered_by_city(star.fact).write.parquet(scratch_dir + "/fact")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = Star(star.dimensions, spark.read.parquet(scratch_dir + "/fact"), star.dimension_rows)
+    files = lambda fact: fact.select(F.input_file_name()).distinct().count()
+    assert files(stored.fact) == 8 and 1 < files(of_city(stored, "Large").fact) < 6 and files(of_city(stored, "C07").fact) <= 2
+    one = of_city(stored, "C07")
+    assert "PushedFilters: [IsNotNull(city_id), EqualTo(city_id," in one.fact._jdf.queryExecution().toString()
+    assert [tuple(r) for r in city_reports.restaurant_count_by_city(one).collect()] == [("C07", sum(r[3] == "C07" for r in rows))]
+    assert of_city(stored, "Nowhere").fact.count() == 0
