@@ -41,6 +41,7 @@ from starloom.session import output_root as _new_root
 from starloom.session import database_name
 from starloom.sources.listings import listing_columns, listing_rows, raw_listings
 from starloom.sources.tables import publish_table, publish_tables, publish_together, write_parquet
+from starloom.sources.versions import Buckets
 
 UTC = dt.timezone.utc
 
@@ -81,14 +82,19 @@ def stage_listings(spark: SparkSession, tables_dir: str, output_root: str | None
 
 
 def publish(dimensions: dict[str, DataFrame], fact: DataFrame, root: str, dimension_database: str | None, fact_database: str | None,
-            by_city: bool = False) -> tuple[str, str]:
+            by_city: bool = False, name_buckets: int | None = None) -> tuple[str, str]:
     """Replace dimensions and fact together below ``root``; returns the names of their databases.
 
     With ``by_city`` the fact is laid out for reports on single cities, at the cost of a shuffle.
+    With ``name_buckets`` fact and name dimension are dealt into as many buckets by the name's
+    key, so that looking names up for the whole fact shuffles neither side.
     """
+    if by_city and name_buckets:
+        raise ValueError("a fact is laid out either by city or by name")
     fact = clustered_by_city(fact) if by_city else fact
+    buckets = {table: Buckets("restaurant_name_id", name_buckets) for table in ("restaurant_name", "fact_table") if name_buckets}
     dim_db, fact_db = databases(root, dimension_database, fact_database)
-    publish_together([(dim_db, f"{root}/dimension", dimensions), (fact_db, f"{root}/fact", {"fact_table": fact})], root)
+    publish_together([(dim_db, f"{root}/dimension", dimensions), (fact_db, f"{root}/fact", {"fact_table": fact})], root, buckets=buckets)
     return dim_db, fact_db
 
 

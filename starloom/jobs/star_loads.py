@@ -35,7 +35,8 @@ from starloom.session import output_root as _new_root
 from starloom.sources import feed
 from starloom.sources.files import move, names_in, path_exists, read_text, write_text
 from starloom.sources.listings import feed_lines
-from starloom.sources.tables import publish_together, write_parquet
+from starloom.sources.tables import buckets_of, publish_together, write_parquet
+from starloom.sources.versions import write_files
 
 _PENDING, _DONE = ".pending", ".done"
 
@@ -85,8 +86,10 @@ def append_to_star(
             f"{root}/loads/files": new.select("file_name").distinct(),
         }
         moves = [(f"{folder}/{i}", table) for i, table in enumerate(tables)]
+        # Files added to a table in buckets must be dealt in the same way.
+        dealt = {f"{root}/dimension/restaurant_name": f"`{dim_db}`.`restaurant_name`", f"{root}/fact/fact_table": f"`{fact_db}`.`fact_table`"}
         for (written, table), df in zip(moves, tables.values()):
-            df.write.parquet(written)
+            write_files(df, written, buckets_of(spark, dealt[table]) if table in dealt else None)
         write_text(spark, f"{root}/loads/{token}{_PENDING}", json.dumps(moves))
         finish_loads(spark, root)
     for database, table in [*[(dim_db, a) for a in DIMENSIONS], (fact_db, "fact_table")]:
@@ -128,7 +131,8 @@ def withdraw_files(
     left = used_dimension_rows(Star(star.dimensions, fact))
     kept = sources.join(files.select("file").distinct(), "file", "left_anti").select(*sources.columns)
     publish_together(
-        [(dim_db, f"{root}/dimension", left), (fact_db, f"{root}/fact", {"fact_table": fact, "fact_source": kept})], root, from_themselves=True
+        [(dim_db, f"{root}/dimension", left), (fact_db, f"{root}/fact", {"fact_table": fact, "fact_source": kept})], root, from_themselves=True,
+        buckets={t: b for db, t in ((dim_db, "restaurant_name"), (fact_db, "fact_table")) if (b := buckets_of(spark, f"`{db}`.`{t}`"))},
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.numbering import freeze
 from starloom.sources.files import full_name, names_in, path_exists, read_text, write_text
-from starloom.sources.versions import replace_tables
+from starloom.sources.versions import Buckets, replace_tables
 
 
 def reads_from(df: DataFrame, path: str) -> bool:
@@ -72,12 +72,14 @@ def publish_tables(tables: dict[str, DataFrame], database: str, location: str) -
     publish_together([(database, location, tables)], location)
 
 
-def publish_together(databases: Sequence[tuple[str, str, dict[str, DataFrame]]], root: str, from_themselves: bool = False) -> None:
+def publish_together(databases: Sequence[tuple[str, str, dict[str, DataFrame]]], root: str, from_themselves: bool = False,
+                     buckets: dict[str, Buckets] | None = None) -> None:
     """Replace tables of several databases, given as ``(database, location, tables)``, in one switch.
 
     All new versions are written before the first table changes.  A run stopped while
     they take their places is completed by the next one with the same ``root``.  Set
-    ``from_themselves`` if the new versions are made from the tables they replace.
+    ``from_themselves`` if the new versions are made from the tables they replace.  Tables
+    named in ``buckets`` are stored in buckets, so that joins on their column need no shuffle.
     """
     placed = [(database, name, f"{location.rstrip('/')}/{name}", df) for database, location, tables in databases for name, df in tables.items()]
     if not placed:
@@ -89,9 +91,10 @@ def publish_together(databases: Sequence[tuple[str, str, dict[str, DataFrame]]],
         if not from_themselves:
             _refuse_self_overwrite(df, path)
         _refuse_other_table(spark, database, name, path)
-    replace_tables({path: df for _, _, path, df in placed}, root.rstrip("/"))
+    buckets = buckets or {}
+    replace_tables({path: df for _, _, path, df in placed}, root.rstrip("/"), {path: buckets[name] for _, name, path, _ in placed if name in buckets})
     for database, name, path, _ in placed:
-        register_table(spark, database, name, path)
+        register_table(spark, database, name, path, buckets.get(name))
 
 
 def _location_of(spark: SparkSession, name: str) -> str:
@@ -113,17 +116,28 @@ def register_together(spark: SparkSession, databases: Sequence[tuple[str, str, S
             register_table(spark, database, name, f"{location}/{name}")
 
 
-def register_table(spark: SparkSession, database: str, table: str, path: str) -> None:
+def buckets_of(spark: SparkSession, name: str) -> Buckets | None:
+    """How the table ``name`` is bucketed, if it is."""
+    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    count = int(info.get("Num Buckets", 0))
+    return Buckets(info["Bucket Columns"].strip("[]`"), count) if count else None
+
+
+def register_table(spark: SparkSession, database: str, table: str, path: str, buckets: Buckets | None = None) -> None:
     """Make the Parquet files at ``path`` readable as ``database.table``."""
     name = f"`{database}`.`{table}`"
     if spark.catalog.tableExists(name):
         _refuse_other_table(spark, database, table, path)
         spark.catalog.refreshTable(name)
-        if spark.table(name).schema == spark.read.parquet(path).schema:
+        if spark.table(name).schema == spark.read.parquet(path).schema and buckets_of(spark, name) == buckets:
             return
-        # The table has other columns now.  It lies at a path of its own, so this drops only its entry.
+        # The table has another form now.  It lies at a path of its own, so this drops only its entry.
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_quoted(path)}")
+    columns = dealt = ""
+    if buckets:
+        columns = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema) + ")"
+        dealt = f"CLUSTERED BY (`{buckets.column}`) SORTED BY (`{buckets.column}`) INTO {buckets.count} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} {columns} USING parquet {dealt} LOCATION {_quoted(path)}")
 
 
 def mark_build(spark: SparkSession, root: str, token: str, status: str) -> None:

@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,11 +34,31 @@ def _beside(path: str, token: str, state: str) -> str:
     return f"{folder}/_{name}.{state}-{token}"
 
 
-def write_beside(df: DataFrame, path: str, token: str) -> None:
+@dataclass(frozen=True)
+class Buckets:
+    """Rows dealt into ``count`` files or more by the hash of ``column``, sorted by it in each."""
+
+    column: str
+    count: int
+
+
+def write_files(df: DataFrame, path: str, buckets: Buckets | None = None) -> None:
+    """Write ``df`` as Parquet files to a new folder."""
+    if buckets is None:
+        df.write.mode("errorifexists").parquet(path)
+        return
+    # Spark writes buckets only for tables, so the files belong to one while they are written.
+    spark, name = df.sparkSession, f"_writing_{uuid.uuid4().hex}"
+    dealt = df.repartition(buckets.count, buckets.column)
+    dealt.write.format("parquet").bucketBy(buckets.count, buckets.column).sortBy(buckets.column).option("path", path).saveAsTable(name)
+    spark.sql(f"DROP TABLE {name}")  # an external table: the files stay
+
+
+def write_beside(df: DataFrame, path: str, token: str, buckets: Buckets | None = None) -> None:
     """Store ``df`` as the new version ``token`` of the Parquet table at ``path``."""
     spark, new = df.sparkSession, _beside(path, token, "new")
     try:
-        df.write.mode("errorifexists").parquet(new)
+        write_files(df, new, buckets)
     except Exception:
         # Nobody else knows this folder: its name was made for this write.
         system, place = located(spark, new)
@@ -67,12 +88,15 @@ def finish_switches(spark: SparkSession, journal_folder: str) -> None:
         move(spark, f"{journal_folder}/{name}", f"{journal_folder}/{_DONE}{name.removeprefix(_PENDING)}")
 
 
-def replace_tables(tables: dict[str, DataFrame], journal_folder: str) -> None:
-    """Replace the Parquet tables at the given paths together; either all change or none."""
+def replace_tables(tables: dict[str, DataFrame], journal_folder: str, buckets: dict[str, Buckets] | None = None) -> None:
+    """Replace the Parquet tables at the given paths together; either all change or none.
+
+    ``buckets`` says by path which tables are written in buckets.
+    """
     if not tables:
         return
     spark, token = next(iter(tables.values())).sparkSession, uuid.uuid4().hex
     finish_switches(spark, journal_folder)
     for path, df in tables.items():
-        write_beside(df, path, token)
+        write_beside(df, path, token, (buckets or {}).get(path))
     switch(spark, list(tables), token, journal_folder)

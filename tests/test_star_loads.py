@@ -158,3 +158,22 @@ def test_withdrawn_files_leave_the_rest_as_it_was(spark, scratch_dir, monkeypatc
         assert {r["locality"] for r in after.dimensions["locality"].collect()} == {"L"}
     old = _publish(spark, OLD, f"{scratch_dir}/old")
     assert _sorted(decode_fact(after)) == _sorted(decode_fact(published_star(spark, *old)))
+
+
+def test_names_are_looked_up_without_a_shuffle(spark, scratch_dir):
+    rows = [_row(i, name=f"N{i % 300}") for i in range(1000)]
+    staged = _rows(spark, rows)
+    dims, sizes, _ = build_dimensions(staged)
+    names = publish(dims, build_fact(staged, dims, sizes), scratch_dir, None, None, name_buckets=6)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for expected in (1000, 1003):  # one appended row has no name
+            star = published_star(spark, *names)
+            looked_up = star.fact.join(star.dimensions["restaurant_name"], "restaurant_name_id")
+            plan = looked_up._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and "Exchange" not in plan
+            assert looked_up.count() == expected
+            star_loads.append_to_star(spark, _feed(spark), scratch_dir)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
