@@ -13,9 +13,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from starloom.jobs import listing_jobs, model_jobs, star_jobs, warehouse_jobs
+from starloom.jobs import listing_jobs, model_jobs, star_jobs, star_loads, warehouse_jobs
 
-_MODULES = (star_jobs, listing_jobs, warehouse_jobs, model_jobs)
+_MODULES = (star_jobs, listing_jobs, warehouse_jobs, star_loads, model_jobs)
 
 
 def find_job(name: str):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.ranking import top_k_per_group
 from starloom.operators.skyline import unbeaten
-from starloom.plans import history, landed_totals, listing_reports, outlet_names, outlet_periods, quality
+from starloom.plans import history, landed_totals, listing_reports, outlet_attributes, outlet_names, outlet_periods, quality
 from starloom.plans.footprint import shared_names_between_cities
 from starloom.schema import ATTRIBUTES, OUTLET_KEY, TEXT_COLUMNS
 from starloom.session import database_name
@@ -281,6 +281,17 @@ def best_value_outlets_by_city(spark: SparkSession, tables_dir: str) -> DataFram
     return unbeaten(outlets, "city", measures[0], (measures[1], measures[2]))
 
 
+def fill_missing_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows with missing attributes taken from other captures of the same outlet."""
+    return outlet_attributes.fill_missing_attributes(_rows(spark, tables_dir, *ATTRIBUTES, "scraped_at"))
+
+
+def delivery_rating_gap_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stars of outlets with online delivery beside those of comparable outlets without it."""
+    rows = listing_columns(spark, tables_dir, [*ATTRIBUTES, "scraped_at"])
+    return outlet_attributes.delivery_rating_gap_by_city(history.latest_outlet_snapshot(rows))
+
+
 def repair_outlet_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The true spelling of names with undecodable bytes, from intact names at the same place."""
     return outlet_names.repair_outlet_names(listing_columns(spark, tables_dir, OUTLET_KEY))

@@ -11,7 +11,7 @@ import pytest
 from starloom.jobs import listing_jobs as L
 from starloom.jobs import star_jobs as S
 from starloom.jobs import warehouse_jobs as W
-from starloom.plans import city_reports, footprint, history, landed_totals, listing_reports, outlet_names, outlet_periods, quality, star_sql
+from starloom.plans import city_reports, footprint, history, landed_totals, listing_reports, outlet_attributes, outlet_names, outlet_periods, quality, star_sql
 from starloom.sources import feed
 from tests.helpers import assert_same_rows, duckdb_rows
 
@@ -40,6 +40,8 @@ CASES = [
     (L.build_outlet_history, outlet_periods.OUTLET_VERSIONS_SQL),
     (L.file_header_audit, feed.FILE_HEADER_AUDIT_SQL),
     (L.best_value_outlets_by_city, history.BEST_VALUE_OUTLETS_BY_CITY_SQL),
+    (L.fill_missing_attributes, outlet_attributes.FILL_MISSING_ATTRIBUTES_SQL),
+    (L.delivery_rating_gap_by_city, outlet_attributes.DELIVERY_RATING_GAP_BY_CITY_SQL),
     (L.repair_outlet_names, outlet_names.REPAIR_OUTLET_NAMES_SQL),
     (L.city_reports_by_landing_day, landed_totals.CITY_REPORTS_BY_LANDING_DAY_SQL),
     (L.outlets_by_chain, listing_reports.OUTLETS_BY_CHAIN_SQL),
