@@ -12,6 +12,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.numbering import freeze
 from starloom.operators.ranking import top_k_per_group
 from starloom.operators.skyline import unbeaten
 from starloom.plans import history, landed_totals, listing_reports, outlet_attributes, outlet_names, outlet_periods, quality
@@ -21,7 +22,7 @@ from starloom.session import database_name
 from starloom.session import output_root as _new_root
 from starloom.sources import feed
 from starloom.sources.listings import distinct_lines, feed_lines, listing_columns, listing_rows, rating_bands, raw_listings
-from starloom.sources.tables import publish_table, read_upserted, upsert_latest, write_parquet
+from starloom.sources.tables import publish_table, publish_together, read_upserted, upsert_latest, write_parquet
 
 
 def _root(spark: SparkSession, label: str, output_root: str | None) -> str:
@@ -346,6 +347,25 @@ def build_outlet_history(
     return spark.table(f"`{database}`.`outlet_history`")
 
 
+def build_fact_with_outlet_versions(
+    spark: SparkSession,
+    tables_dir: str,
+    output_root: str | None = None,
+    dimension_database: str | None = None,
+    fact_database: str | None = None,
+) -> DataFrame:
+    """The fact with each row's outlet version, published together with the outlet history."""
+    root = _root(spark, "versioned-fact", output_root)
+    measures = ["average_cost_for_two", "price_range", "votes"]
+    rows = _rows(spark, tables_dir, *OUTLET_KEY, "scraped_at", *outlet_periods.VERSIONED, *measures)
+    # The versions' ids are used twice, so they are fixed first.
+    versions = freeze(outlet_periods.outlet_versions(rows), "versions")
+    dim_db, fact_db = dimension_database or database_name("listing_dim", root), fact_database or database_name("listing_fact", root)
+    fact = outlet_periods.fact_with_versions(rows, versions)
+    publish_together([(dim_db, f"{root}/dimension", {"outlet_history": versions}), (fact_db, f"{root}/fact", {"versioned_fact": fact})], root)
+    return spark.table(f"`{fact_db}`.`versioned_fact`")
+
+
 def compare_feed_with_known_outlets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed feed row beside what was known of its outlet at that time."""
     columns = [*OUTLET_KEY, "scraped_at", "landed_at", "average_cost_for_two", "rating_stars_out_of_5", "votes"]

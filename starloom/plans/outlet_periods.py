@@ -82,6 +82,23 @@ def outlet_versions(rows: DataFrame) -> DataFrame:
     )
 
 
+def fact_with_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """One fact row per listing row, with the version of its outlet at the time of capture.
+
+    ``fact_id`` is the one that the star's fact gives the row, since name keys follow name
+    order.  Captures are reduced to one per outlet and time, and each takes the last version
+    that began by then.
+    """
+    numbered = dense_number(rows, [F.col("restaurant_name").asc_nulls_first(), F.col("source_file").asc(), F.col("line_no").asc()], "fact_id")
+    when = [*OUTLET_KEY, "scraped_at"]
+    began = versions.select(*OUTLET_KEY, F.col("valid_from").alias("scraped_at"), "outlet_version_id")
+    times = _identified(rows).select(*when).distinct().withColumn("outlet_version_id", F.lit(None).cast("bigint"))
+    held = F.last("outlet_version_id", True).over(Window.partitionBy(*OUTLET_KEY).orderBy("scraped_at"))
+    known = times.unionByName(began).withColumn("outlet_version_id", held).distinct()
+    measures = ("average_cost_for_two", "price_range", "votes")
+    return numbered.join(known, when, "left").select("fact_id", "outlet_version_id", "scraped_at", *measures)
+
+
 def beside_known_state(feed_rows: DataFrame, rows: DataFrame) -> DataFrame:
     """Every feed row beside its outlet's latest capture among the rows landed by then."""
     values = {"cost": "average_cost_for_two", "stars": "rating_stars_out_of_5", "votes": "votes"}
@@ -131,3 +148,15 @@ SELECT ROW_NUMBER() OVER (ORDER BY restaurant_name, city, locality, scraped_at)
        LEAD(scraped_at) OVER (PARTITION BY restaurant_name, city, locality ORDER BY scraped_at) AS valid_to
 FROM v
 """
+
+FACT_WITH_VERSIONS_SQL = f"""
+WITH versions AS ({OUTLET_VERSIONS_SQL}),
+fact AS (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY restaurant_name NULLS FIRST, source_file, line_no) AS fact_id
+  FROM (SELECT DISTINCT * FROM outlet_listings)
+)
+SELECT fact_id, outlet_version_id, f.scraped_at, f.average_cost_for_two, f.price_range, f.votes
+FROM fact f LEFT JOIN versions v
+  ON v.restaurant_name = f.restaurant_name AND v.city = f.city AND v.locality = f.locality
+  AND v.valid_from <= f.scraped_at AND (v.valid_to IS NULL OR f.scraped_at < v.valid_to)
+"""

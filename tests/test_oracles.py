@@ -40,6 +40,7 @@ CASES = [
     (L.build_outlet_history, outlet_periods.OUTLET_VERSIONS_SQL),
     (L.file_header_audit, feed.FILE_HEADER_AUDIT_SQL),
     (L.best_value_outlets_by_city, history.BEST_VALUE_OUTLETS_BY_CITY_SQL),
+    (L.build_fact_with_outlet_versions, outlet_periods.FACT_WITH_VERSIONS_SQL),
     (L.fill_missing_attributes, outlet_attributes.FILL_MISSING_ATTRIBUTES_SQL),
     (L.delivery_rating_gap_by_city, outlet_attributes.DELIVERY_RATING_GAP_BY_CITY_SQL),
     (L.repair_outlet_names, outlet_names.REPAIR_OUTLET_NAMES_SQL),
