@@ -5,7 +5,6 @@ All texts, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import os
 import random
