@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.numbering import freeze
 from starloom.plans.history import latest_outlet_snapshot
 from starloom.plans.listing_reports import utc_date
 from starloom.schema import ATTRIBUTES, OUTLET_KEY
