@@ -2,36 +2,41 @@
 
 Of every seven consecutive runs of seven words, the one with the smallest hash is a
 fingerprint.  Thirteen shared words hold seven such runs, so any shared span that long
-shares a fingerprint, whichever text it lies in.  Documents and benchmark are joined
-on fingerprints, and each hit is extended to the spans of thirteen words around it.
-Items shorter than that count as one span of their own length.
-
-The benchmark is the small side.  It is cut into blocks of bounded size; each block's
-index is broadcast and every document is read past it, so a benchmark of any size
-works and no document is ever shuffled.  A hit is confirmed on 64-bit hashes of the
-words.
+shares a fingerprint, whichever text it lies in.  Documents and benchmark meet on
+fingerprints, each hit is extended to the spans of thirteen words around it, and those
+are joined with the benchmark's spans.  Items shorter than that count as one span of
+their own length.
+
+The benchmark's hashes stay a table, whatever its size.  Only a bit filter of them, of
+at most ``2 ** FILTER_WIDTH`` bits, reaches the driver and the workers.  Documents that
+the filter clears are never shuffled; for the others the join decides, so a filter that
+is too small for a huge benchmark costs time but changes no result.  A hit is confirmed
+on 64-bit hashes of the words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from starloom.llm.columns import carried
 from starloom.llm.words import Words, chunks, words_of
+from starloom.operators.numbering import freeze
 
 SPAN = 13
 GRAM = 7
 ADDED = ("n_words", "n_hit", "items", "spans")
-#: Text bytes of the benchmark in one broadcast block.
-BLOCK_BYTES = 16 << 20
+#: Base-2 logarithm of the most bits in the filter: 32 MB.
+FILTER_WIDTH = 28
+_HITS = "array<struct<mark:bigint,length:int,place:int>>"
+_SPANS = ArrayType(StructType().add("start", "integer").add("end", "integer"))
 
 
 def winnowed(grams: np.ndarray, text: np.ndarray, window: int) -> np.ndarray:
@@ -53,105 +58,88 @@ def _fingerprints(words: Words) -> np.ndarray:
     return places[winnowed(words.grams(GRAM)[places], words.text[places], SPAN - GRAM + 1)]
 
 
-@dataclass
-class Index:
-    """A benchmark block: its fingerprints, and by length the spans with the items that hold them."""
-
-    fingerprints: np.ndarray
-    spans: dict[int, np.ndarray]  # by length in words: sorted hashes
-    holders: dict[int, tuple[np.ndarray, np.ndarray]]  # by length: first holder of each span, item numbers
-    items: list[str]
-
-
-def index_of(items: list[str], texts: list[str]) -> Index:
-    block = pa.array(texts, pa.large_string())
-    spans: dict[int, list[np.ndarray]] = {}
-    owners: dict[int, list[np.ndarray]] = {}
-    prints = []
-    for first, _, data, offsets in chunks(block):
-        words = words_of(data, offsets)
-        sizes = np.diff(words.first)
-        prints.append(words.grams(GRAM)[_fingerprints(words)])
-        for n in np.unique(np.minimum(sizes[sizes > 0], SPAN)).tolist():
-            places = np.flatnonzero(words.inside(n) & ((sizes[words.text[: max(len(words.text) - n + 1, 0)]] == n) | (n == SPAN)))
-            spans.setdefault(n, []).append(words.grams(n)[places])
-            owners.setdefault(n, []).append(words.text[places] + first)
-    out = Index(np.unique(np.concatenate(prints)) if prints else np.zeros(0, np.uint64), {}, {}, items)
-    for n, parts in spans.items():
-        pairs = np.unique(np.rec.fromarrays([np.concatenate(parts), np.concatenate(owners[n])], names="span,item"))
-        out.spans[n], starts = np.unique(pairs["span"], return_index=True)
-        out.holders[n] = np.append(starts, len(pairs)), np.asarray(pairs["item"])
-    return out
-
-
-def _found(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values are known, and where."""
-    at = np.minimum(np.searchsorted(known, values), max(len(known) - 1, 0))
-    return (known[at] == values if len(known) else np.zeros(len(values), bool)), at
-
-
-def hits(words: Words, index: Index) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(length, first words, span numbers)`` of the index's spans that occur in the texts."""
-    for n, known in index.spans.items():
-        if n == SPAN:
-            prints = _fingerprints(words)
-            prints = prints[_found(words.grams(GRAM)[prints], index.fingerprints)[0]]
-            # Extend each shared fingerprint to every span that can hold it.
-            places = np.unique((prints[:, None] - np.arange(SPAN - GRAM + 1)).ravel())
-            places = places[(places >= 0) & (places <= len(words.hashes) - SPAN)]
-            places = places[words.text[places] == words.text[places + SPAN - 1]]
-        else:
-            places = np.flatnonzero(words.inside(n))
-        found, at = _found(words.grams(n)[places], known)
-        yield n, places[found], at[found]
-
-
-def _runs(covered: np.ndarray) -> list[dict[str, int]]:
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], covered.astype(np.int8), [0]])))
-    return [{"start": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)]
-
-
-def _scan(batch: pa.RecordBatch, index: Index, schema: pa.Schema) -> pa.RecordBatch:
-    """Add one block's finds to those that the batch has from earlier blocks."""
-    texts = batch.column("body")
-    counts = np.zeros(len(texts), np.int64)
-    items, spans = batch.column("items").to_pylist(), batch.column("spans").to_pylist()
-    for first, last, data, offsets in chunks(texts):
-        words = words_of(data, offsets)
-        counts[first:last] = np.diff(words.first)
-        cover = np.zeros(len(words.hashes) + 1, np.int64)
-        pairs = []
-        for n, places, span in hits(words, index):
-            np.add.at(cover, places, 1)
-            np.add.at(cover, places + n, -1)
-            pairs.append((np.unique(words.text[places] * len(index.spans[n]) + span), n))
-        for doc in range(first, last):
-            for run in spans[doc]:
-                cover[words.first[doc - first] + np.array([run["start"], run["end"]])] += (1, -1)
-        covered = np.cumsum(cover[:-1]) > 0
-        for doc in np.unique(words.text[covered]).tolist():
-            spans[first + doc] = _runs(covered[words.first[doc] : words.first[doc + 1]])
-        for keys, n in pairs:
-            starts, holders = index.holders[n]
-            for key in keys.tolist():
-                doc, span = divmod(key, len(index.spans[n]))
-                items[first + doc].extend(index.items[i] for i in holders[starts[span] : starts[span + 1]])
-    made = {"n_words": counts, "items": [sorted(set(x)) for x in items], "spans": spans}
-    return pa.RecordBatch.from_arrays(
-        [pa.array(made[f.name], f.type) if f.name in made else batch.column(f.name) for f in schema], schema=schema
-    )
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items' fingerprints, with length 0, and their spans with length and item."""
+    for batch in batches:
+        items = batch.column("item")
+        for first, _, data, offsets in chunks(batch.column("body")):
+            words = words_of(data, offsets)
+            sizes = np.diff(words.first)
+            prints = words.grams(GRAM)[_fingerprints(words)].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(prints), pa.array(np.zeros(len(prints), np.int32)), pa.nulls(len(prints), pa.string())], ["mark", "length", "item"])
+            for n in np.unique(np.minimum(sizes[sizes > 0], SPAN)).tolist():
+                places = np.flatnonzero(words.inside(n))
+                places = places[(sizes[words.text[places]] == n) | (n == SPAN)]
+                owners = items.take(pa.array(words.text[places] + first))
+                yield pa.RecordBatch.from_arrays([pa.array(words.grams(n)[places].view(np.int64)), pa.array(np.full(len(places), n, np.int32)), owners], ["mark", "length", "item"])
+
+
+def _bit_filter(index: DataFrame) -> np.ndarray:
+    """Two bits for every mark, about 32 bits of room each while the width allows it."""
+    width = min(max((32 * index.count()).bit_length(), 6), FILTER_WIDTH)
+    low = lambda mark: mark.bitwiseAND(F.lit((1 << width) - 1))
+    bit = index.select(F.explode(F.array(low(F.col("mark")), low(F.shiftrightunsigned("mark", 32)))).alias("bit"))
+    filled = bit.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toArrow()
+    out = np.zeros(1 << (width - 6), np.int64)
+    out[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def _passes(marks: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether the filter holds both bits of each mark."""
+    mask = np.uint64(64 * len(bits) - 1)
+    held = lambda bit: (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return held(marks & mask) & held(marks >> np.uint64(32) & mask)
+
+
+def _hits(words: Words, length: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words and marks of the spans of this length that pass the filter."""
+    if length == SPAN:
+        prints = _fingerprints(words)
+        prints = prints[_passes(words.grams(GRAM)[prints], bits)]
+        # Extend each shared fingerprint to every span that can hold it.
+        places = np.unique((prints[:, None] - np.arange(SPAN - GRAM + 1)).ravel())
+        places = places[(places >= 0) & (places <= len(words.hashes) - SPAN)]
+        places = places[words.text[places] == words.text[places + SPAN - 1]]
+    else:
+        places = np.flatnonzero(words.inside(length))
+    marks = words.grams(length)[places]
+    passed = _passes(marks, bits)
+    return places[passed], marks[passed]
+
+
+def _scanner(bits, lengths: list[int], schema: pa.Schema):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in chunks(batch.column("body")):
+                words = words_of(data, offsets)
+                found = [_hits(words, n, bits.value) for n in lengths]
+                places = np.concatenate([p for p, _ in found] or [np.zeros(0, np.int64)])
+                marks = np.concatenate([m for _, m in found] or [np.zeros(0, np.uint64)])
+                sizes = np.repeat(np.array(lengths, np.int32), [len(p) for p, _ in found])
+                text = words.text[places]
+                order = np.argsort(text, kind="stable")
+                within = (places - words.first[text])[order].astype(np.int32)
+                hits = pa.StructArray.from_arrays([marks[order].view(np.int64), sizes[order], within], ["mark", "length", "place"])
+                bounds = np.searchsorted(text[order], np.arange(last - first + 1)).astype(np.int32)
+                made = {"n_words": pa.array(np.diff(words.first).astype(np.int64)), "hits": pa.ListArray.from_arrays(bounds, hits)}
+                rows = batch.slice(first, last - first)
+                yield pa.RecordBatch.from_arrays([made[f.name].cast(f.type) if f.name in made else rows.column(f.name) for f in schema], schema=schema)
 
+    return scan
 
-def _blocks(benchmark: DataFrame, text: str, key: str) -> Iterator[tuple[list[str], list[str]]]:
-    """The benchmark in blocks of bounded bytes; only one block is on the driver at a time."""
-    items, texts, size = [], [], 0
-    for row in benchmark.select(F.coalesce(F.col(key).cast("string"), F.lit("")), F.col(text)).where(F.col(text).isNotNull()).toLocalIterator():
-        items.append(row[0]), texts.append(row[1])
-        size += len(row[1])
-        if size >= BLOCK_BYTES:
-            yield items, texts
-            items, texts, size = [], [], 0
-    yield items, texts
+
+@F.pandas_udf(_SPANS)
+def _runs(places: pd.Series, lengths: pd.Series) -> pd.Series:
+    """The longest runs of words that spans of these places and lengths cover."""
+    out = []
+    for start, length in zip(places, lengths):
+        order = np.argsort(start)
+        start, end = start[order], np.maximum.accumulate((start + length)[order])
+        opens = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
+        closes = np.append(opens[1:], len(start)) - 1
+        out.append([{"start": int(a), "end": int(b)} for a, b in zip(start[opens], end[closes])])
+    return pd.Series(out)
 
 
 def find_benchmark_text(
@@ -164,35 +152,41 @@ def find_benchmark_text(
     lie in thirteen-word spans of items (or whole shorter items); ``n_hit`` is their
     total length; ``items`` has the ids of the items met, as sorted distinct strings.
     Null, empty and wordless texts have no words and no hits, on either side.  Items
-    without an id go by the empty string.  Input columns named like an added one are
-    replaced.
+    without an id go by the empty string.  Repeated rows stay, each with the same
+    finds; an empty table gives no rows, and an empty benchmark no hits.  Input columns
+    named like an added one are replaced.
+
+    With ``keep_text``, ``docs`` is read twice rather than stored again.
     """
+    items = benchmark.select(F.coalesce(F.col(item_key).cast("string"), F.lit("")).alias("item"), F.col(item_text).alias("body"))
+    index = freeze(items.mapInArrow(_marks, "mark bigint, length int, item string").distinct(), "benchmark-marks")
+    lengths = sorted(r[0] for r in index.where("length > 0").select("length").distinct().collect())
+
     keep = [c for c in carried(docs, ADDED) if c != text]
-    out = docs.select(
-        *[F.col(f"`{c}`").alias(f"in_{i}") for i, c in enumerate(keep)],
-        F.col(f"`{text}`").alias("body"),
-        F.lit(0).cast("bigint").alias("n_words"),
-        F.array().cast("array<string>").alias("items"),
-        F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
+    narrow = docs.select(*[F.col(f"`{c}`").alias(f"in_{i}") for i, c in enumerate(keep)], F.col(f"`{text}`").alias("body"))
+    schema = StructType([f for f in narrow.schema if keep_text or f.name != "body"]).add("n_words", "long")
+    schema = StructType([*schema, *narrow.select(F.array().cast(_HITS).alias("hits")).schema])
+    for field in schema:
+        field.nullable = True
+    bits = docs.sparkSession.sparkContext.broadcast(_bit_filter(index))
+    scanned = narrow.mapInArrow(_scanner(bits, lengths, to_arrow_schema(schema)), schema)
+    if not keep_text:
+        scanned = freeze(scanned, "benchmark-scan")
+
+    met = freeze(scanned.where(F.size("hits") > 0).withColumn("tag", F.monotonically_increasing_id()), "benchmark-hits")
+    found = (
+        met.select("tag", F.inline("hits")).join(index.where("length > 0"), ["mark", "length"])
+        .groupBy("tag").agg(F.sort_array(F.collect_set("item")).alias("items"), F.collect_set(F.struct("place", "length")).alias("hit"))
+        .select("tag", "items", _runs("hit.place", "hit.length").alias("spans"))
     )
-    indexes = [docs.sparkSession.sparkContext.broadcast(index_of(*block)) for block in _blocks(benchmark, item_text, item_key)]
-    for left, index in zip(range(len(indexes))[::-1], indexes):
-        columns = [f for f in out.schema if left or keep_text or f.name != "body"]
-        schema = StructType([StructField(f.name, f.dataType, True) for f in columns])
-        out = out.mapInArrow(_scanner(index, to_arrow_schema(schema)), schema)
+    clear = scanned.where(F.size("hits") == 0).select("*", F.lit(None).cast("array<string>").alias("items"), F.lit(None).cast(_SPANS).alias("spans"))
+    out = clear.drop("hits").unionByName(met.drop("hits").join(found, "tag", "left").drop("tag"))
     if keep_text:
         keep.append(text)
     names = [F.col("body" if c == text else f"in_{i}").alias(c) for i, c in enumerate(keep)]
-    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
-    return out.select(*names, "n_words", n_hit.alias("n_hit"), "items", "spans")
-
-
-def _scanner(index, schema: pa.Schema):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _scan(batch, index.value, schema)
-
-    return scan
+    spans = F.coalesce("spans", F.array().cast(_SPANS))
+    n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return out.select(*names, "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"), spans.alias("spans"))
 
 
 def contaminated() -> Column:

@@ -2,7 +2,7 @@
 
 A batch's texts already lie end to end in one buffer.  One pass over its bytes gives
 running polynomial sums, from which the 64-bit hash of any byte range follows by a
-subtraction and a multiplication.
+subtraction and a multiplication.  Words of over 256 bytes are hashed one by one.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh64_intdigest
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _CHUNK = 4 << 20  # bytes of text worked on at once; a longer text makes a chunk of its own
+_LONG = 256  # bytes; polynomial hashes of much longer words could be made to collide
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -43,6 +45,22 @@ def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return (sums[end] - sums[start]) * _powers(pow(_BASE, -1, 1 << 64), len(sums))[start]
 
 
+def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the words at ``start`` to ``end``; sums are held for one piece of the text at a time."""
+    out = np.zeros(len(start), np.uint64)
+    first = 0
+    while first < len(start):
+        low = start[first]
+        last = int(np.searchsorted(start, low + _CHUNK))
+        high = min(start[last - 1] + _LONG, len(data))
+        out[first:last] = range_hashes(prefix_sums(data[low:high]), start[first:last] - low, np.minimum(end[first:last], high) - low)
+        first = last
+    out = mixed(out)
+    for i in np.flatnonzero(end - start > _LONG):
+        out[i] = xxh64_intdigest(data[start[i] : end[i]])
+    return out
+
+
 @dataclass
 class Words:
     """The words of some texts: hash, text number and byte range of each, and the words of each text."""
@@ -90,8 +108,7 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
     opens[borders] = closes[borders] = True
     start, end = np.flatnonzero(opens), np.flatnonzero(closes)
     text = np.searchsorted(offsets, start, side="right") - 1
-    hashes = mixed(range_hashes(prefix_sums(data), start, end))
-    return Words(hashes, text, start, end, np.searchsorted(text, np.arange(len(offsets))))
+    return Words(_word_hashes(data, start, end), text, start, end, np.searchsorted(text, np.arange(len(offsets))))
 
 
 def chunks(texts: pa.Array, size: int = _CHUNK) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

@@ -99,6 +99,18 @@ def test_texts_made_to_share_a_polynomial_hash_stay(spark):
     assert [(r["doc_id"], r["n_removed"]) for r in sorted(rows)] == [(0, 0), (1, 0), (2, n)]
 
 
+def test_word_hashes_depend_on_the_word_alone(monkeypatch):
+    draw = random.Random(3)
+    sizes = [1, 3, 255, 256, 257, 1024, 5000]
+    distinct = ["".join(draw.choices("abcz09é", k=draw.choice(sizes))) for _ in range(60)]
+    told = [draw.choice(distinct) for _ in range(400)]
+    data = np.frombuffer(" ".join(told).encode(), np.uint8)
+    whole = words.words_of(data, np.array([0, len(data)])).hashes
+    monkeypatch.setattr(words, "_CHUNK", 700)
+    assert (words.words_of(data, np.array([0, len(data)])).hashes == whole).all()
+    assert len(set(zip(told, whole.tolist()))) == len(set(told)) == len(set(whole.tolist()))
+
+
 def test_text_counts(docs, texts):
     for r in quality.counted(docs.select("doc_id", "text")).collect():
         text = texts[r["doc_id"]] or ""
@@ -322,9 +334,10 @@ def test_license_texts_are_told_apart_and_measured(spark):
     assert [x["license"] for x in twice] == ["MIT", "MIT"]
 
 
-@pytest.mark.parametrize("block", [1 << 24, 300])
-def test_benchmark_text_is_found(spark, docs, texts, monkeypatch, block):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+@pytest.mark.parametrize("width, keep_text", [(28, True), (28, False), (6, True)])
+def test_benchmark_text_is_found(spark, docs, texts, monkeypatch, width, keep_text):
+    # With 64 bits, the filter lets nearly everything pass and the join has to decide.
+    monkeypatch.setattr(decontamination, "FILTER_WIDTH", width)
     items = {1: texts[3], 2: " ".join((texts[20] or "").split()[:50]), 3: "the onan", 4: None, 5: "", 6: texts[3]}
     windows: dict[tuple, set] = {}
     for i, text in items.items():
@@ -332,14 +345,18 @@ def test_benchmark_text_is_found(spark, docs, texts, monkeypatch, block):
         for at in range(max(1, len(words) - 12) if words else 0):
             windows.setdefault(tuple(words[at : at + 13]), set()).add(str(i))
     bench = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
-    for r in decontamination.find_benchmark_text(docs, bench).collect():
+    rows = decontamination.find_benchmark_text(docs, bench, keep_text=keep_text).collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(texts)
+    for r in rows:
         words, hit, met = ALNUM.findall(lower(texts[r["doc_id"]] or "")), set(), set()
         for n in {len(w) for w in windows}:
             for at in range(len(words) - n + 1):
                 if found := windows.get(tuple(words[at : at + n])):
                     hit |= set(range(at, at + n))
                     met |= found
-        assert (r["n_words"], r["n_hit"], r["items"], r["text"]) == (len(words), len(hit), sorted(met), texts[r["doc_id"]])
+        assert (r["n_words"], r["n_hit"], r["items"]) == (len(words), len(hit), sorted(met))
+        assert {i for s in r["spans"] for i in range(s["start"], s["end"])} == hit
+        assert not keep_text or r["text"] == texts[r["doc_id"]]
 
 
 def test_word_score_sums_over_all_segmentations():
@@ -377,7 +394,46 @@ def test_empty_tables_and_missing_keys(spark, docs):
             decontamination.find_benchmark_text(some, bench), lm_scoring.score_documents(some, vocabulary, lm_scoring.held_out("doc_id", 7, 2)),
         ]
         assert [r.count() for r in results] == [n] * len(results)
-        assert simhash.one_of_each(some, simhash.near_duplicates(some)).count() == n
+        assert simhash.one_of_each(some, simhash.near_duplicates(some)).count() == some.select("text").distinct().count()
+
+
+@pytest.fixture(scope="module")
+def planted(spark, tmp_path_factory):
+    """Invented tables: good texts, a short one, copies, near copies and a document with a benchmark passage."""
+    draw = random.Random(11)
+    text = lambda n: " ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(n))
+    passage = text(30)
+    long = text(3000)
+    rows = {i: text(300) for i in range(20)} | {20: text(20), 21: None, 22: "again and again " * 40, 30: long, 31: long + " end", 32: long, 40: text(100) + " " + passage}
+    folder = str(tmp_path_factory.mktemp("planted"))
+    docs = spark.createDataFrame([(i, t, "en", "ab"[i % 2]) for i, t in rows.items()] + [(5, rows[5], "en", "b")], "doc_id bigint, text string, lang string, source string")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, 1) for i in range(10)], "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([("q", passage)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("stage, gone", [("keep_good", [20, 21, 22]), ("keep_distinct", [5, 31, 32]), ("keep_uncontaminated", [40])])
+def test_filtering_stages_drop_what_they_should(spark, planted, stage, gone):
+    docs = spark.read.parquet(f"{planted}/documents.parquet")
+    left = getattr(jobs, stage)(spark, docs, planted)
+    assert left.columns == docs.columns
+    assert Counter(docs.collect()) - Counter(left.collect()) == Counter(r for r in docs.distinct().collect() if r["doc_id"] in gone)
+
+
+def test_mixing_stage_repeats_documents_as_planned(spark, planted):
+    docs = spark.read.parquet(f"{planted}/documents.parquet").where("doc_id < 20").distinct()
+    copies = Counter(r["doc_id"] for r in jobs.mix(spark, docs, planted).collect())
+    plan = {r["doc_id"]: r["copies"] for r in mixing.mix_sources(docs, jobs.WEIGHTS, jobs.SHARE, jobs.MOST).collect()}
+    assert copies == Counter(plan) and sum(plan.values()) > len(plan)
+
+
+def test_pipeline_runs_all_stages(spark, planted):
+    import corpus_pipeline
+
+    rows = corpus_pipeline.run(spark, planted).collect()
+    kept = {r["doc_id"] for r in rows}
+    assert kept <= {*range(20), 30} and 30 in kept and len(rows) > len(kept) > 10
 
 
 def test_pipeline_stages_hand_documents_on(spark, small_dir):
