@@ -1,6 +1,10 @@
 """Corpus jobs over a folder of tables, and the stages of the corpus pipeline.
 
 Each job reads the whole ``documents`` table and returns one row per document.
+
+Stages take any table with the columns of ``documents``, also an empty one, and hand on
+those columns.  Null and empty texts count as texts without words: the quality rules
+drop them, and each later stage treats them like any other text.
 """
 
 from __future__ import annotations
@@ -125,7 +129,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: keep the first document of each group of near copies."""
+    """Pipeline stage: keep the first document of each group of near copies, and one of repeated rows."""
     return one_of_each(docs, near_duplicates(docs))
 
 

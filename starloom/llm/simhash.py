@@ -197,7 +197,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, text: st
     return out
 
 
-def one_of_each(docs: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents that lead their group, and those without a key."""
-    leaders = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("leader")).distinct()
-    return docs.join(leaders, F.col(key) == F.col("leader"), "left").where(F.col("leader").isNotNull() | F.col(key).isNull()).drop("leader")
+def one_of_each(docs: DataFrame, groups: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One document of each group: the one whose key names the group.
+
+    Of rows that repeat both key and text, one stays.  Rows that share a key but not a
+    text all stay if the key leads its group.  Rows without a key belong to no group;
+    one of each text stays.
+    """
+    leaders = groups.where(F.col(key) == F.col("component_id")).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    single = docs.join(leaders.where("rows = 1").select(key), key, "left_semi")
+    several = docs.join(leaders.where("rows > 1").select(key), key, "left_semi").union(docs.where(F.col(key).isNull()))
+    return single.union(several.dropDuplicates([key, text]))
