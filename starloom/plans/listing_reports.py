@@ -43,9 +43,12 @@ def outlets_by_chain(rows: DataFrame) -> DataFrame:
     """Per restaurant name: listing rows, distinct cities, distinct (city, locality)."""
     return (
         rows.where(F.col("restaurant_name").isNotNull())
+        # The distinct counts repeat every row they read, so they read one row per place.
+        .groupBy("restaurant_name", "city", "locality")
+        .agg(_count())
         .groupBy("restaurant_name")
         .agg(
-            _count(),
+            F.sum("rows").alias("rows"),
             F.countDistinct("city").alias("cities"),
             F.countDistinct("city", "locality").alias("localities"),
         )

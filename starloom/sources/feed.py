@@ -98,8 +98,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def header_audit(lines: DataFrame, expected: str = SOURCE_HEADER) -> DataFrame:
     """Each file's header line and whether it equals ``expected`` exactly."""
-    cleaned = clean_lines(lines)
-    headers = cleaned.groupBy("file_name").agg(F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"))
+    first = clean_lines(lines.where("line_no = 1")).select("file_name", "line")
+    files = lines.select("file_name", F.lit(None).cast("string").alias("line"))
+    headers = first.union(files).groupBy("file_name").agg(F.max("line").alias("header"))
     return headers.withColumn("matches_expected", F.coalesce(F.col("header") == F.lit(expected), F.lit(False)))
 
 
