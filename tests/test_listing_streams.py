@@ -54,3 +54,11 @@ def test_city_counts_take_all_landed_files_at_once(spark, listings, scratch_dir)
     assert _batches(ST.city_counts(listings(), f"{scratch_dir}/ck", f"{scratch_dir}/t")) == 1
     assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/t").collect()] == [("Delhi", 7)]
     assert settings == {k: spark.conf.get(k, None) for k in ST._STATE_STORE}
+
+
+@pytest.mark.parametrize("limit, batches", [({}, 1), ({"max_files": 2}, 2), ({"max_files": 1}, 3)])
+def test_the_watermark_moves_with_files_not_batches(spark, listings, scratch_dir, limit, batches):
+    assert _batches(ST.daily_city_counts(listings(**limit), f"{scratch_dir}/ck", f"{scratch_dir}/t")) == batches
+    got = {(r.scrape_day - dt.date(2026, 3, 1)).days: r.rows for r in ST.daily_counts_table(spark, f"{scratch_dir}/t").collect()}
+    # Day 2 is late in the last file, as the second one moved the watermark to day 7.
+    assert got == {0: 3, 1: 1, 9: 1, 10: 1}
