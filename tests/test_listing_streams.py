@@ -62,3 +62,9 @@ def test_the_watermark_moves_with_files_not_batches(spark, listings, scratch_dir
     got = {(r.scrape_day - dt.date(2026, 3, 1)).days: r.rows for r in ST.daily_counts_table(spark, f"{scratch_dir}/t").collect()}
     # Day 2 is late in the last file, as the second one moved the watermark to day 7.
     assert got == {0: 3, 1: 1, 9: 1, 10: 1}
+
+
+def test_captures_of_one_batch_come_from_their_first_file(spark, listings, scratch_dir):
+    assert _batches(ST.dedupe_captures(listings(), f"{scratch_dir}/ck", f"{scratch_dir}/t")) == 1
+    got = {(r.source_file, r.line_no) for r in spark.read.parquet(f"{scratch_dir}/t").collect()}
+    assert got == {(r[0], r[1]) for rows in FILES for r in rows} - {("b.csv", 3)}
