@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from starloom.schema import ATTRIBUTES
 from starloom.streaming import listing_streams as ST
 
 UTC = dt.timezone.utc
@@ -68,3 +69,15 @@ def test_captures_of_one_batch_come_from_their_first_file(spark, listings, scrat
     assert _batches(ST.dedupe_captures(listings(), f"{scratch_dir}/ck", f"{scratch_dir}/t")) == 1
     got = {(r.source_file, r.line_no) for r in spark.read.parquet(f"{scratch_dir}/t").collect()}
     assert got == {(r[0], r[1]) for rows in FILES for r in rows} - {("b.csv", 3)}
+
+
+def test_ingest_takes_all_landed_files_at_once(spark, scratch_dir):
+    landed = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    files = [[(f"{i}.csv", 1, "header", landed), (f"{i}.csv", 2, f"Name {i},Delhi", landed)] for i in range(3)]
+    schema = "file_name string, line_no bigint, line string, landed_at timestamp"
+    _land(spark, f"{scratch_dir}/landed", files, schema)
+    stream = ST.file_stream(spark, f"{scratch_dir}/landed/*", spark.read.parquet(f"{scratch_dir}/landed/0").schema)
+    assert _batches(ST.ingest_files(stream, f"{scratch_dir}/ck", f"{scratch_dir}/t")) == 1
+    got = spark.read.parquet(f"{scratch_dir}/t")
+    assert got.columns == ["file_name", "line_no", *ATTRIBUTES]
+    assert sorted(r[:4] for r in got.collect()) == [(f"{i}.csv", 2, f"Name {i}", "Delhi") for i in range(3)]
