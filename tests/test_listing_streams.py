@@ -81,3 +81,9 @@ def test_ingest_takes_all_landed_files_at_once(spark, scratch_dir):
     got = spark.read.parquet(f"{scratch_dir}/t")
     assert got.columns == ["file_name", "line_no", *ATTRIBUTES]
     assert sorted(r[:4] for r in got.collect()) == [(f"{i}.csv", 2, f"Name {i}", "Delhi") for i in range(3)]
+
+
+def test_latest_state_takes_all_landed_files_at_once(spark, listings, scratch_dir):
+    assert _batches(ST.latest_outlet_state(listings(), f"{scratch_dir}/ck", f"{scratch_dir}/t")) == 1
+    got = {r.restaurant_name: (r.source_file, r.line_no) for r in ST.latest_state_table(spark, f"{scratch_dir}/t").collect()}
+    assert got == {"A": ("b.csv", 2), "B": ("b.csv", 3), "C": ("c.csv", 2)}
