@@ -20,6 +20,7 @@ neither a long document nor a large partition has to fit into memory as a whole.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,26 +57,29 @@ class Sentences:
 
 def allowed_cuts(size: int, doc_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(places, penalties)`` from 0 to ``size``; neighbours are at most a few tokens apart."""
-    known = np.unique(np.concatenate([[0, size], doc_ends, sentence_ends]))
-    gaps = np.diff(known)
-    extra = np.maximum(gaps - 1, 0) // _STEP
+    penalty = np.full(size + 1, -1, np.int8)  # by place; -1 where no cut is allowed
+    penalty[size] = WORD_CUT
+    penalty[sentence_ends] = SENTENCE_CUT
+    penalty[doc_ends] = 0
+    penalty[0] = 0
+    known = np.flatnonzero(penalty >= 0)
+    extra = np.maximum(np.diff(known) - 1, 0) // _STEP
     number = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
-    places = np.concatenate([known, np.repeat(known[:-1], extra) + number * _STEP])
-    penalties = np.full(len(places), WORD_CUT)
-    penalties[: len(known)][np.isin(known, sentence_ends)] = SENTENCE_CUT
-    penalties[: len(known)][np.isin(known, doc_ends)] = 0
-    penalties[0] = 0
-    order = np.argsort(places)
-    return places[order], penalties[order]
+    penalty[np.repeat(known[:-1], extra) + number * _STEP] = WORD_CUT
+    places = np.flatnonzero(penalty >= 0)
+    return places, penalty[places].astype(np.int64)
 
 
 def _short_windows(places: np.ndarray, window: int) -> tuple[list[int], list[int]]:
     """Pairs of places a power of two apart, shorter than a window; by ascending second place."""
+    index = np.full(places[-1] + 1, -1)  # by place; -1 where no cut is allowed
+    index[places] = np.arange(len(places))
     later, earlier = [], []
     for length in (1 << k for k in range((window - 1).bit_length())):
-        at = np.minimum(np.searchsorted(places, places - length), len(places) - 1)
-        hit = np.flatnonzero(places[at] == places - length)
-        later.append(hit)
+        first = int(np.searchsorted(places, length))
+        at = index[places[first:] - length]
+        hit = np.flatnonzero(at >= 0)
+        later.append(hit + first)
         earlier.append(at[hit])
     later, earlier = np.concatenate(later), np.concatenate(earlier)
     order = np.argsort(later, kind="stable")
@@ -90,25 +94,29 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, window: int, to_end: bo
     """
     later, earlier = _short_windows(places, window)
     later.append(-1)
-    pair = head = 0
+    pair, head = 0, 1
     at, extra = places.tolist(), penalties.tolist()
     cost, before = [0] * len(at), [0] * len(at)
-    queue, keys = [0], [0]  # places by rising cost + place; the head is the best start in reach
+    # Places by rising cost + place; the head is the best start in reach, and no key is below the one ahead of it.
+    queue, keys = [0, 0], [-math.inf, 0]
+    next_pair = later[0]
     for j in range(1, len(at)):
         place = at[j]
         while at[queue[head]] < place - window:
+            keys[head] = -math.inf
             head += 1
         start = queue[head]
         best = keys[head] + window - place
-        while later[pair] == j:
+        while next_pair == j:
             i = earlier[pair]
             pair += 1
+            next_pair = later[pair]
             if cost[i] + SHORT_SEQUENCE < best:
                 start, best = i, cost[i] + SHORT_SEQUENCE
         best += extra[j]
         cost[j], before[j] = best, start
         key = best + place
-        while len(queue) > head and keys[-1] >= key:
+        while keys[-1] >= key:
             queue.pop()
             keys.pop()
         queue.append(j)
