@@ -60,15 +60,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def stamp_of_files(spark: SparkSession, files: Iterable[str]) -> str:
-    """A digest of the files' names, sizes and times, which changes when a file does.
-
-    ``files`` are encoded URIs, as Spark lists its input; every folder is listed once.
-    """
+def _listed(spark: SparkSession, files: Iterable[str]) -> list[tuple[str, list[tuple[str, int, int]]]]:
+    """By folder: name, size and time of each of ``files``, encoded URIs as Spark lists its input."""
     wanted = {unquote(f) for f in files}
-    digest = hashlib.sha256()
+    out = []
     for folder in sorted({f.rpartition("/")[0] for f in wanted}):
         system, place = located(spark, folder)
         found = [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in system.listStatus(place)]
-        digest.update(repr((folder, sorted(f for f in found if f"{folder}/{f[0]}" in wanted))).encode())
+        out.append((folder, sorted(f for f in found if f"{folder}/{f[0]}" in wanted)))
+    return out
+
+
+def stored_bytes(spark: SparkSession, files: Iterable[str]) -> int:
+    """The size of ``files`` in all."""
+    return sum(size for _, found in _listed(spark, files) for _, size, _ in found)
+
+
+def stamp_of_files(spark: SparkSession, files: Iterable[str]) -> str:
+    """A digest of the files' names, sizes and times, which changes when a file does."""
+    digest = hashlib.sha256()
+    for found in _listed(spark, files):
+        digest.update(repr(found).encode())
     return digest.hexdigest()

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.spreading import spread
 from starloom.schema import ATTRIBUTES, ROW_KEY
 
 
@@ -36,12 +37,13 @@ def distinct_lines(df: DataFrame, key: Sequence[str] = ROW_KEY) -> DataFrame:
     column, so removing duplicate rows over the projected columns keeps exactly
     one row per key.  That plans as a partial and a final hash aggregate, with no
     sort and no hot values: a key holds at most the number of times a file was
-    loaded.  ``df`` must contain the key columns.
+    loaded.  Large tables are dealt into more parts than the session's default, so
+    that a task's rows do not grow with the table.  ``df`` must contain the key columns.
     """
     missing = [k for k in key if k not in df.columns]
     if missing:
         raise ValueError(f"line key columns missing: {missing}")
-    return df.distinct()
+    return spread(df, key).distinct()
 
 
 def listing_rows(
