@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from starloom.jobs import listing_jobs as L
 from starloom.operators import spreading
 from starloom.sources.listings import listing_rows
 
@@ -36,3 +37,8 @@ def test_distinct_lines_of_a_large_table(spark, tables):
     rows = listing_rows(spark, tables)
     assert _parts(spark, rows)
     assert sorted(r.line_no for r in rows.collect()) == list(range(600))
+
+
+def test_audit_of_a_large_table(spark, tables):
+    found = L.replacement_char_audit(spark, tables).collect()
+    assert sorted((r.source_file, r.rows) for r in found) == [(f"{i}.csv", 200) for i in range(3)]
