@@ -4,7 +4,7 @@
 exchange: every row of the table lands in one task.  :func:`dense_number` gives the
 same ids with a range-partitioned sort instead:
 
-1. ``orderBy`` range-partitions the rows on the sort key (Spark samples the key to
+1. A global sort range-partitions the rows on the sort key (Spark samples the key to
    pick balanced boundaries) and sorts each partition.
 2. ``monotonically_increasing_id`` records each row's partition (upper 31 bits)
    and its position inside that partition (lower 33 bits).
@@ -26,6 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.spreading import sort_all
 from starloom.session import scratch_path
 
 _POS = "__pos"
@@ -49,7 +50,7 @@ def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
 
 def dense_number(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
     """Append ``name``: ids 1..N following ``order_by``, as ``bigint``."""
-    ordered = df.orderBy(*order_by).withColumn(_POS, F.monotonically_increasing_id())
+    ordered = sort_all(df, order_by).withColumn(_POS, F.monotonically_increasing_id())
     frozen = freeze(ordered, "numbering").withColumn(_PART, F.shiftright(F.col(_POS), 33))
     sizes = frozen.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
     # One row per sort partition: a single-partition window over it is cheap.

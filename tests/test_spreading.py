@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.jobs import listing_jobs as L
+from starloom.jobs import star_jobs as S
 from starloom.operators import spreading
+from starloom.operators.numbering import dense_number
 from starloom.sources.listings import listing_rows
 
 
@@ -42,3 +45,11 @@ def test_distinct_lines_of_a_large_table(spark, tables):
 def test_audit_of_a_large_table(spark, tables):
     found = L.replacement_char_audit(spark, tables).collect()
     assert sorted((r.source_file, r.rows) for r in found) == [(f"{i}.csv", 200) for i in range(3)]
+
+
+def test_numbers_of_a_large_table_follow_the_order(spark, tables):
+    rows = listing_rows(spark, tables, ["votes"])
+    numbered = dense_number(rows, [F.col("votes").desc()], "id")
+    assert sorted((r.id, r.votes) for r in numbered.collect()) == [(i + 1, 599 - i) for i in range(600)]
+    assert _parts(spark, spreading.sort_all(rows, [F.col("votes").desc()]))
+    assert sorted(r.id for r in S.stage_listings(spark, tables).collect()) == list(range(1, 601))
