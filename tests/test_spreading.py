@@ -53,3 +53,8 @@ def test_numbers_of_a_large_table_follow_the_order(spark, tables):
     assert sorted((r.id, r.votes) for r in numbered.collect()) == [(i + 1, 599 - i) for i in range(600)]
     assert _parts(spark, spreading.sort_all(rows, [F.col("votes").desc()]))
     assert sorted(r.id for r in S.stage_listings(spark, tables).collect()) == list(range(1, 601))
+
+
+def test_latest_captures_of_a_large_table(spark, tables):
+    got = L.latest_outlet_snapshot(spark, tables).collect()
+    assert sorted(r.votes for r in got) == list(range(550, 600))
