@@ -11,6 +11,7 @@ from starloom.jobs import listing_jobs as L
 from starloom.jobs import star_jobs as S
 from starloom.operators import spreading
 from starloom.operators.numbering import dense_number
+from starloom.sources.csv_files import ingest_csv_files
 from starloom.sources.listings import listing_rows
 
 
@@ -55,6 +56,11 @@ def test_numbers_of_a_large_table_follow_the_order(spark, tables):
     assert sorted(r.id for r in S.stage_listings(spark, tables).collect()) == list(range(1, 601))
 
 
+def test_numbers_of_large_csv_files_follow_the_lines(spark, tables):
+    listing_rows(spark, tables).select("restaurant_name", "city").coalesce(1).write.option("header", "true").csv(f"{tables}/csv")
+    assert sorted(r.id for r in ingest_csv_files(spark, f"{tables}/csv", f"{tables}/staged").collect()) == list(range(1, 601))
+
+
 def test_latest_captures_of_a_large_table(spark, tables):
     got = L.latest_outlet_snapshot(spark, tables).collect()
     assert sorted(r.votes for r in got) == list(range(550, 600))
