@@ -12,7 +12,6 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.numbering import freeze
 from starloom.operators.ranking import top_k_per_group
 from starloom.operators.skyline import unbeaten
 from starloom.plans import history, landed_totals, listing_reports, outlet_attributes, outlet_names, outlet_periods, quality
@@ -357,9 +356,9 @@ def build_fact_with_outlet_versions(
     """The fact with each row's outlet version, published together with the outlet history."""
     root = _root(spark, "versioned-fact", output_root)
     measures = ["average_cost_for_two", "price_range", "votes"]
-    rows = _rows(spark, tables_dir, *OUTLET_KEY, "scraped_at", *outlet_periods.VERSIONED, *measures)
-    # The versions' ids are used twice, so they are fixed first.
-    versions = freeze(outlet_periods.outlet_versions(rows), "versions")
+    # Reloaded lines change no version, and the fact's numbering drops them.
+    rows = listing_columns(spark, tables_dir, [*OUTLET_KEY, "scraped_at", *outlet_periods.VERSIONED, *measures])
+    versions = outlet_periods.outlet_versions(rows)
     dim_db, fact_db = dimension_database or database_name("listing_dim", root), fact_database or database_name("listing_fact", root)
     fact = outlet_periods.fact_with_versions(rows, versions)
     publish_together([(dim_db, f"{root}/dimension", {"outlet_history": versions}), (fact_db, f"{root}/fact", {"versioned_fact": fact})], root)

@@ -44,13 +44,22 @@ def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
-def dense_number(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
-    """Append ``name``: ids 1..N following ``order_by``, as ``bigint``."""
-    ordered = sort_all(df, order_by).withColumn(_POS, F.monotonically_increasing_id())
+def dense_number(df: DataFrame, order_by: Sequence[Column], name: str, once: bool = False) -> DataFrame:
+    """Append ``name``: ids 1..N following ``order_by``, as ``bigint``.
+
+    With ``once``, rows that are equal in every column count as one.  They meet in the
+    sort, so this spares the shuffle that dropping them before would take.
+    """
+    return number_sorted(sort_all(df, order_by, once), name)
+
+
+def number_sorted(df: DataFrame, name: str) -> DataFrame:
+    """Append ``name``: ids 1..N in the order in which the partitions of ``df`` hold its rows."""
+    ordered = df.withColumn(_POS, F.monotonically_increasing_id())
     frozen = freeze(ordered, "numbering").withColumn(_PART, F.shiftright(F.col(_POS), 33))
     sizes = frozen.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
     # One row per sort partition: a single-partition window over it is cheap.

@@ -31,9 +31,16 @@ def spread(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df if parts is None else df.repartition(parts, *columns)
 
 
-def sort_all(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
-    """``df`` in order over all its partitions."""
+def spread_in_order(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """``df`` dealt into ranges of ``order_by``; rows that are equal in it share a part, so grouping by it needs no other shuffle."""
     parts = parts_for(df)
-    if parts is None:
+    return df.repartitionByRange(*order_by) if parts is None else df.repartitionByRange(parts, *order_by)
+
+
+def sort_all(df: DataFrame, order_by: Sequence[Column], once: bool = False) -> DataFrame:
+    """``df`` in order over all its partitions; with ``once``, of rows that are equal in every column only one is kept."""
+    if once:
+        return spread_in_order(df, order_by).distinct().sortWithinPartitions(*order_by)
+    if parts_for(df) is None:
         return df.orderBy(*order_by)
-    return df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+    return spread_in_order(df, order_by).sortWithinPartitions(*order_by)

@@ -8,14 +8,15 @@ before any window runs, so an outlet with very many rows does not fill a task.
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.numbering import dense_number
+from starloom.operators.numbering import dense_number, number_sorted
+from starloom.operators.spreading import spread, spread_in_order
 from starloom.plans.listing_reports import utc_date, week_start
-from starloom.schema import OUTLET_KEY
+from starloom.schema import OUTLET_KEY, ROW_KEY
 
 #: A change in one of these opens a new version of an outlet.
 VERSIONED = ["cuisines", "has_table_booking", "has_online_delivery", "rating_stars_out_of_5", "rating_in_text"]
@@ -56,47 +57,38 @@ def weekly_city_standing(rows: DataFrame) -> DataFrame:
     )
 
 
-def _beside(numbered: DataFrame, number: str, step: int, columns: list[str]) -> DataFrame:
-    """Add ``other``: the row ``step`` places on, or NULL where that is another outlet's."""
-    others = numbered.select((F.col(number) - F.lit(step)).alias(number), F.struct(*OUTLET_KEY, *columns).alias("other"))
-    same = reduce(and_, [F.col(f"other.{c}") == F.col(c) for c in OUTLET_KEY])
-    return numbered.join(others, number, "left").withColumn("other", F.when(same, F.col("other")))
-
-
 def outlet_versions(rows: DataFrame) -> DataFrame:
     """One row per period in which an outlet's listed attributes stayed the same.
 
-    Captures are numbered over all outlets, and neighbours are paired by an equi-join on
-    that number, so no task holds all captures of one outlet.
+    Outlets are dealt in order, each with all its captures in one part.  One shuffle thus
+    serves the latest row per capture time, the changes between neighbours and the numbering.
     """
-    captures = _identified(rows).groupBy(*OUTLET_KEY, "scraped_at").agg(
+    captures = spread_in_order(_identified(rows), [F.col(c).asc() for c in OUTLET_KEY]).groupBy(*OUTLET_KEY, "scraped_at").agg(
         F.max(F.struct("source_file", "line_no", *VERSIONED)).alias("state")
-    ).select(*OUTLET_KEY, "scraped_at", *[f"state.{c}" for c in VERSIONED])
-    order = [F.col(c).asc() for c in OUTLET_KEY]
-    paired = _beside(dense_number(captures, [*order, F.col("scraped_at").asc()], "capture"), "capture", -1, VERSIONED)
-    changed = reduce(or_, [~F.col(f"other.{c}").eqNullSafe(F.col(c)) for c in VERSIONED])
-    opening = paired.where(F.col("other").isNull() | changed).select(*OUTLET_KEY, *VERSIONED, F.col("scraped_at").alias("valid_from"))
-    numbered = dense_number(opening, [*order, F.col("valid_from").asc()], "outlet_version_id")
-    return _beside(numbered, "outlet_version_id", 1, ["valid_from"]).select(
-        "outlet_version_id", *OUTLET_KEY, *VERSIONED, "valid_from", F.col("other.valid_from").alias("valid_to")
-    )
+    ).select(*OUTLET_KEY, "scraped_at", F.struct(*[f"state.{c}" for c in VERSIONED]).alias("state"))
+    by_time = Window.partitionBy(*OUTLET_KEY).orderBy("scraped_at")
+    opening = captures.withColumn("earlier", F.lag("state").over(by_time)).where(~F.col("earlier").eqNullSafe(F.col("state")))
+    periods = opening.select(*OUTLET_KEY, "state.*", F.col("scraped_at").alias("valid_from"), F.lead("scraped_at").over(by_time).alias("valid_to"))
+    in_order = periods.sortWithinPartitions(*OUTLET_KEY, "valid_from")
+    return number_sorted(in_order, "outlet_version_id").select("outlet_version_id", *periods.columns)
 
 
 def fact_with_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """One fact row per listing row, with the version of its outlet at the time of capture.
 
     ``fact_id`` is the one that the star's fact gives the row, since name keys follow name
-    order.  Captures are reduced to one per outlet and time, and each takes the last version
-    that began by then.
+    order.  Rows and versions of an outlet are read in order of time, and each row takes the
+    last version that began by then.  ``rows`` may hold reloaded copies; the numbering drops them.
     """
-    numbered = dense_number(rows, [F.col("restaurant_name").asc_nulls_first(), F.col("source_file").asc(), F.col("line_no").asc()], "fact_id")
-    when = [*OUTLET_KEY, "scraped_at"]
+    columns = ["restaurant_name", *ROW_KEY, "scraped_at", "average_cost_for_two", "price_range", "votes"]
     began = versions.select(*OUTLET_KEY, F.col("valid_from").alias("scraped_at"), "outlet_version_id")
-    times = _identified(rows).select(*when).distinct().withColumn("outlet_version_id", F.lit(None).cast("bigint"))
+    both = _identified(rows).select("city", "locality", *columns).unionByName(began, allowMissingColumns=True)
     held = F.last("outlet_version_id", True).over(Window.partitionBy(*OUTLET_KEY).orderBy("scraped_at"))
-    known = times.unionByName(began).withColumn("outlet_version_id", held).distinct()
-    measures = ("average_cost_for_two", "price_range", "votes")
-    return numbered.join(known, when, "left").select("fact_id", "outlet_version_id", "scraped_at", *measures)
+    known = spread(both, OUTLET_KEY).withColumn("outlet_version_id", held).where("source_file IS NOT NULL")
+    others = rows.where(reduce(or_, [F.col(c).isNull() for c in OUTLET_KEY]))
+    facts = known.select(*columns, "outlet_version_id").unionByName(others.select(*columns), allowMissingColumns=True)
+    order = [F.col("restaurant_name").asc_nulls_first(), *[F.col(c).asc() for c in ROW_KEY]]
+    return dense_number(facts, order, "fact_id", once=True).select("fact_id", "outlet_version_id", *columns[3:])
 
 
 def beside_known_state(feed_rows: DataFrame, rows: DataFrame) -> DataFrame:

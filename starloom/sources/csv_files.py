@@ -8,12 +8,12 @@ followed by a read is an exact round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.columns import normalize_columns
-from starloom.operators.numbering import dense_number
+from starloom.operators.numbering import freeze
 from starloom.schema import ATTRIBUTES, SOURCE_SCHEMA
 from starloom.sources.tables import write_parquet
 
@@ -62,17 +62,25 @@ def source_order_id(files: DataFrame, name: str = "id") -> DataFrame:
     """Number rows 1..N in the order they were read: file path, split, position.
 
     ``files`` must come straight from a file scan.  The file path and the start
-    of the split come from the scan's hidden ``_metadata`` column; the position
-    inside a split is an arrival tag, which increases along a split.
+    of the split come from the scan's hidden ``_metadata`` column.  A task reads a
+    split from its first row to its last, so the arrival tags of a split have no gaps:
+    its rows only move on by the rows of the splits before it, without a sort.
     """
+    split = ["__file", "__block"]
     tagged = files.select(
         "*",
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__arrival"),
     )
-    order = [F.col("__file").asc(), F.col("__block").asc(), F.col("__arrival").asc()]
-    return dense_number(tagged, order, name).drop("__file", "__block", "__arrival")
+    # Another scan could deal the splits in another way, so the tags are stored.
+    tagged = freeze(tagged, "numbering")
+    splits = tagged.groupBy(*split).agg(F.count(F.lit(1)).alias("__size"), F.min("__arrival").alias("__first"))
+    # One row per split: a single-partition window over it is cheap.
+    before = F.sum("__size").over(Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("__size")
+    starts = splits.select(*split, (before - F.col("__first") + F.lit(1)).alias("__shift"))
+    numbered = tagged.join(F.broadcast(starts), split).withColumn(name, F.col("__arrival") + F.col("__shift"))
+    return numbered.drop(*split, "__arrival", "__shift")
 
 
 def ingest_csv_files(spark: SparkSession, path: str, staged: str, **options: str) -> DataFrame:

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.jobs import listing_jobs as L
 from starloom.jobs import star_jobs as S
-from starloom.operators import spreading
+from starloom.jobs import warehouse_jobs as W
+from starloom.operators import numbering, spreading
 from starloom.operators.numbering import dense_number
+from starloom.sources import csv_files
 from starloom.sources.csv_files import ingest_csv_files
 from starloom.sources.listings import listing_rows
 
 
 @pytest.fixture()
-def tables(spark, scratch_dir, monkeypatch):
-    """A table of 600 listing lines, 100 of them loaded twice, that counts as a large one."""
+def listings(spark, scratch_dir):
+    """A table of 600 listing lines, 100 of them loaded twice."""
     at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     columns = (
         "source_file string, line_no bigint, restaurant_name string, city string, locality string, cuisines string, "
@@ -29,10 +32,16 @@ def tables(spark, scratch_dir, monkeypatch):
                       at + dt.timedelta(hours=i), at)
     rows = [line(i) for i in range(600)] + [line(i) for i in range(100)]
     spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{scratch_dir}/outlet_listings.parquet")
-    monkeypatch.setattr(spreading, "BYTES_PER_PART", 200)
     return scratch_dir
 
 
+@pytest.fixture()
+def tables(listings, monkeypatch):
+    """The same table, counting as a large one."""
+    monkeypatch.setattr(spreading, "BYTES_PER_PART", 200)
+    return listings
+
+
 def _parts(spark, df) -> bool:
     return df.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -64,3 +73,34 @@ def test_numbers_of_large_csv_files_follow_the_lines(spark, tables):
 def test_latest_captures_of_a_large_table(spark, tables):
     got = L.latest_outlet_snapshot(spark, tables).collect()
     assert sorted(r.votes for r in got) == list(range(550, 600))
+
+
+def _shuffles(df) -> int:
+    return len(re.findall(r"(?<!Broadcast)Exchange (?:hash|range|Single)", df._jdf.queryExecution().executedPlan().toString()))
+
+
+@pytest.fixture()
+def stored(monkeypatch):
+    """The number of shuffles before each storing of numbered rows."""
+    found, freeze = [], numbering.freeze
+
+    def counting(df, label="frozen"):
+        found.append(_shuffles(df))
+        return freeze(df, label)
+
+    monkeypatch.setattr(numbering, "freeze", counting)
+    monkeypatch.setattr(csv_files, "freeze", counting)
+    return found
+
+
+def test_outlet_history_takes_one_shuffle(spark, listings, stored):
+    # All captures of an outlet are alike, so each has one version.
+    assert sorted(r.outlet_version_id for r in L.build_outlet_history(spark, listings).collect()) == list(range(1, 51))
+    assert stored == [1]
+
+
+def test_versioned_fact_moves_its_rows_twice(spark, listings, stored):
+    got = L.build_fact_with_outlet_versions(spark, listings).collect()
+    assert sorted(r.fact_id for r in got) == list(range(1, 601))
+    # Two of the four carry one row per part, for the numbers of the versions.
+    assert stored == [1, 4]
