@@ -56,9 +56,9 @@ def _stage_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, tables_dir: str, number_fact: bool = True) -> Star:
-    # Distinct attribute values do not depend on reloaded copies of lines, so the
-    # dimensions read the table without the de-duplicating shuffle.
-    values = listing_columns(spark, tables_dir, DIMENSIONS)
+    # Distinct attribute values do not depend on reloaded copies of lines, and the fact's
+    # numbering drops them, so both read the table without the de-duplicating shuffle.
+    values = listing_columns(spark, tables_dir, ATTRIBUTES)
     return build_star(_stage_rows(spark, tables_dir), number_fact=number_fact, values=values)
 
 

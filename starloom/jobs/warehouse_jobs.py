@@ -20,10 +20,10 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.jobs.builds import Build
 from starloom.jobs.star_jobs import databases, publish
-from starloom.operators.numbering import freeze
 from starloom.plans import city_reports
 from starloom.plans.star import Star, build_dimensions, build_fact, build_star, measure_dimensions
 from starloom.schema import ATTRIBUTES, DIMENSIONS
@@ -52,16 +52,19 @@ def refreshed_star(
     """Rebuild and publish the star over the typed listings plus the parsed feed; the names of its databases.
 
     The parsed feed rows are staged first; the star is then built from both sources in
-    one run, ordering rows of a name by file path, then line.  ``fact_source`` beside the
-    fact says which file each fact row came from.
+    one run, ordering rows of a name by file path, then line.  Reloaded copies of listing
+    lines are dropped as the fact is numbered.  ``fact_source`` beside the fact says which
+    file each fact row came from.
     """
     staged_feed = f"{root}/staged_feed"
     write_parquet(feed.parse_lines(feed_lines(spark, tables_dir)), staged_feed)
-    listed = listing_rows(spark, tables_dir).withColumnRenamed("source_file", "file")
-    parsed = spark.read.parquet(staged_feed).withColumnRenamed("file_name", "file").drop("landed_at")
-    both = listed.select("file", "line_no", *ATTRIBUTES).unionByName(parsed.select("file", "line_no", *ATTRIBUTES))
+    # The mark keeps a parsed row apart from an equal listing row.
+    listed = listing_columns(spark, tables_dir, ATTRIBUTES).select(F.col("source_file").alias("file"), "line_no", F.lit(False).alias("parsed"), *ATTRIBUTES)
+    parsed = spark.read.parquet(staged_feed).select(F.col("file_name").alias("file"), "line_no", F.lit(True).alias("parsed"), *ATTRIBUTES)
+    both = listed.unionByName(parsed)
     dims, sizes, _ = build_dimensions(both)
-    fact = freeze(build_fact(both, dims, sizes, order_within_name=("file", "line_no"), dimension_bytes=sizes.in_bytes, keep=["file"]), "fact")
+    # Its ids are stored with the numbering, so the fact can be read twice.
+    fact = build_fact(both, dims, sizes, order_within_name=("file", "line_no", "parsed"), dimension_bytes=sizes.in_bytes, keep=["file"], once=True)
     dim_db, fact_db = databases(root, dimension_database, fact_database)
     facts = {"fact_table": fact.drop("file"), "fact_source": fact.select("fact_id", "file")}
     publish_together([(dim_db, f"{root}/dimension", dims), (fact_db, f"{root}/fact", facts)], root)
@@ -89,7 +92,7 @@ def city_summary_through_star(
 ) -> DataFrame:
     """Publish the star, then answer the overview row per city from its tables alone."""
     root = _root(spark, "summary-star", output_root)
-    star = build_star(listing_rows(spark, tables_dir), values=listing_columns(spark, tables_dir, DIMENSIONS))
+    star = build_star(listing_rows(spark, tables_dir), values=listing_columns(spark, tables_dir, ATTRIBUTES))
     dim_db, fact_db = publish(star.dimensions, star.fact, root, dimension_database, fact_database)
     return city_reports.city_summary(published_star(spark, dim_db, fact_db))
 

@@ -210,6 +210,7 @@ def build_fact(
     number: bool = True,
     dimension_bytes: dict[str, int] | None = None,
     keep: Sequence[str] = (),
+    once: bool = False,
 ) -> DataFrame:
     """The fact: ``fact_id``, one key per dimension in ``key_order``, the measures.
 
@@ -217,6 +218,7 @@ def build_fact(
     restaurant name; they must make the order total.  With ``number`` false the
     fact has no ``fact_id`` and needs no global sort, which is all that reports
     over the keys require.  Columns of ``order_within_name`` named in ``keep`` stay, last.
+    With ``once``, ``staged`` may hold reloaded copies of rows; the numbering drops them.
     """
     needed = list(key_order) + list(measures) + list(order_within_name)
     fact = staged.select(*needed)
@@ -229,7 +231,7 @@ def build_fact(
     if not number:
         return fact.select(*columns)
     order = [F.col("restaurant_name_id").asc_nulls_first()] + [F.col(c).asc() for c in order_within_name]
-    return dense_number(fact, order, "fact_id").select("fact_id", *columns, *keep)
+    return dense_number(fact, order, "fact_id", once).select("fact_id", *columns, *keep)
 
 
 def dimension_columns(staged: DataFrame, position: Sequence[str] = ("id", "source_file", "line_no", "file")) -> list[str]:
@@ -251,18 +253,18 @@ def build_star(
 ) -> Star:
     """Dimensions and fact from the same staged rows, always together.
 
-    ``values`` may supply rows with exactly the distinct attribute values of
-    ``staged`` more cheaply (such as the table before reloaded copies of lines
-    are dropped); the dimensions are then built from it.
+    ``values`` may supply the rows of ``staged`` more cheaply, before reloaded copies of
+    lines are dropped; the dimensions and the numbered fact are then built from it.
     """
     attributes = dimension_columns(staged, position=("id", *order_within_name))
     if sorted(attributes) != sorted(DIMENSIONS):
         raise ValueError(f"staged columns give dimensions {attributes}, expected {DIMENSIONS}")
     dims, rows, stacked = build_dimensions(staged if values is None else values, attributes)
     sizes = rows.in_bytes
+    copies = values is not None and number_fact
     fact = build_fact(
-        staged, dims, rows, order_within_name=order_within_name, broadcast_rows=broadcast_rows, number=number_fact,
-        dimension_bytes=sizes,
+        values if copies else staged, dims, rows, order_within_name=order_within_name, broadcast_rows=broadcast_rows,
+        number=number_fact, dimension_bytes=sizes, once=copies,
     )
     return Star(dimensions=dims, fact=fact, dimension_rows=rows, stacked=stacked, staged=staged,
                 broadcast_rows=broadcast_rows, dimension_bytes=sizes)

@@ -104,3 +104,18 @@ def test_versioned_fact_moves_its_rows_twice(spark, listings, stored):
     assert sorted(r.fact_id for r in got) == list(range(1, 601))
     # Two of the four carry one row per part, for the numbers of the versions.
     assert stored == [1, 4]
+
+
+def test_fact_drops_reloaded_lines_as_it_is_numbered(spark, listings, stored):
+    assert sorted(r.fact_id for r in S.build_fact(spark, listings).collect()) == list(range(1, 601))
+    assert stored[-1] == 1
+
+
+def test_refreshed_fact_drops_reloaded_lines_as_it_is_numbered(spark, listings, stored):
+    # A landed file with the name of a listed one; its line equals a listing line and still counts.
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    line = "Caf\ufffd 3,Delhi,Park,Cafe,100,No,Yes,4.0,Good,1,3"
+    feed = spark.createDataFrame([("0.csv", 3, line, at)] * 2, "file_name string, line_no bigint, line string, landed_at timestamp")
+    feed.write.parquet(f"{listings}/feed_lines.parquet")
+    assert sorted(r.fact_id for r in W.refresh_star_with_feed(spark, listings).collect()) == list(range(1, 602))
+    assert stored[-1] == 1
