@@ -283,7 +283,7 @@ def best_value_outlets_by_city(spark: SparkSession, tables_dir: str) -> DataFram
 
 def fill_missing_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing rows with missing attributes taken from other captures of the same outlet."""
-    return outlet_attributes.fill_missing_attributes(_rows(spark, tables_dir, *ATTRIBUTES, "scraped_at"))
+    return outlet_attributes.fill_missing_attributes(listing_columns(spark, tables_dir, [*ATTRIBUTES, "scraped_at"]))
 
 
 def delivery_rating_gap_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:

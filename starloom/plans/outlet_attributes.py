@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.spreading import spread_in_order
 from starloom.plans.history import LATEST_OUTLET_SNAPSHOT_SQL
 from starloom.schema import ATTRIBUTES, OUTLET_KEY, ROW_KEY
+from starloom.sources.listings import distinct_lines
 
 #: Attributes that an outlet always has, so that a missing one can be taken from another capture.
 FILLED = ["cuisines", "average_cost_for_two", "has_table_booking", "has_online_delivery", "price_range"]
@@ -17,16 +22,21 @@ def fill_missing_attributes(rows: DataFrame) -> DataFrame:
 
     A value comes from the latest capture up to the row's own that has one, else from the
     earliest later one; captures of the same time are settled by the greatest file, then line.
-    Rows are first reduced to one per outlet and capture time, and only these are sorted.
+    Every outlet is read once up and once down the time, each row taking the best value met so
+    far.  ``rows`` may hold reloaded copies, which are dropped where an outlet's rows meet.
     """
-    when = [*OUTLET_KEY, "scraped_at"]
-    latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct(*ROW_KEY, c)))[c]
-    times = rows.dropna(subset=OUTLET_KEY).groupBy(*when).agg(*[latest(c).alias(c) for c in FILLED])
-    by_time = Window.partitionBy(*OUTLET_KEY).orderBy("scraped_at")
-    before, after = by_time.rowsBetween(Window.unboundedPreceding, 0), by_time.rowsBetween(1, Window.unboundedFollowing)
-    known = times.select(*when, *[F.coalesce(F.last(c, True).over(before), F.first(c, True).over(after)).alias(f"known_{c}") for c in FILLED])
-    filled = {c: F.coalesce(c, f"known_{c}") for c in FILLED}
-    return rows.join(known, when, "left").withColumns(filled).select(*ROW_KEY, *ATTRIBUTES)
+    identified = reduce(and_, [F.col(c).isNotNull() for c in OUTLET_KEY])
+    outlets = spread_in_order(rows.where(identified), [F.col(c).asc() for c in OUTLET_KEY]).distinct()
+    own = Window.partitionBy(*OUTLET_KEY)
+    time = F.unix_micros("scraped_at")
+
+    def nearest(column: str, closeness: Column, order: Column) -> Column:
+        known = F.when(F.col(column).isNotNull(), F.struct(closeness.alias("closeness"), *ROW_KEY, column))
+        return F.max(known).over(own.orderBy(order))[column]
+
+    filled = {c: F.coalesce(c, nearest(c, time, F.col("scraped_at").asc()), nearest(c, -time, F.col("scraped_at").desc())) for c in FILLED}
+    others = distinct_lines(rows.where(~identified))
+    return outlets.withColumns(filled).unionByName(others).select(*ROW_KEY, *ATTRIBUTES)
 
 
 def delivery_rating_gap_by_city(outlets: DataFrame) -> DataFrame:

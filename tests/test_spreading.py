@@ -119,3 +119,9 @@ def test_refreshed_fact_drops_reloaded_lines_as_it_is_numbered(spark, listings,
     feed.write.parquet(f"{listings}/feed_lines.parquet")
     assert sorted(r.fact_id for r in W.refresh_star_with_feed(spark, listings).collect()) == list(range(1, 602))
     assert stored[-1] == 1
+
+
+def test_filling_attributes_moves_every_row_once(spark, listings):
+    filled = L.fill_missing_attributes(spark, listings)
+    assert _shuffles(filled) == 2  # rows with an outlet, and the others
+    assert sorted(r.line_no for r in filled.collect()) == list(range(600))
