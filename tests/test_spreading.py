@@ -121,6 +121,14 @@ def test_refreshed_fact_drops_reloaded_lines_as_it_is_numbered(spark, listings,
     assert stored[-1] == 1
 
 
+def test_csv_rows_are_numbered_without_a_shuffle(spark, listings, stored):
+    for i in (2, 0, 1):
+        spark.range(5).selectExpr(f"concat('{i}-', id) AS name").coalesce(1).write.option("header", "true").csv(f"{listings}/csv/{i}")
+    rows = ingest_csv_files(spark, f"{listings}/csv/*", f"{listings}/staged").orderBy("id").collect()
+    assert [(r.id, r.restaurant_name) for r in rows] == [(5 * i + j + 1, f"{i}-{j}") for i in range(3) for j in range(5)]
+    assert stored == [0]
+
+
 def test_filling_attributes_moves_every_row_once(spark, listings):
     filled = L.fill_missing_attributes(spark, listings)
     assert _shuffles(filled) == 2  # rows with an outlet, and the others
