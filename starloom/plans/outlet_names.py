@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.numbering import freeze
 from starloom.schema import OUTLET_KEY
 
 #: The character that stands for bytes which could not be decoded.
@@ -64,11 +65,17 @@ def one_typo_apart(rows: DataFrame) -> DataFrame:
     equals it without one character.  So only true pairs meet, besides equal hashes, which a last
     comparison rules out.  ``rows`` holds each listing row once.
     """
-    names = rows.where("restaurant_name IS NOT NULL").groupBy(F.col("restaurant_name").alias("name")).agg(F.count(F.lit(1)).alias("rows"))
+    # Every step below starts from the names and their places, so these are counted once.
+    counted = freeze(rows.where("restaurant_name IS NOT NULL").groupBy(*OUTLET_KEY).agg(F.count(F.lit(1)).alias("rows")), "places")
+    places = counted.select(*OUTLET_KEY).dropna()
+    in_place = F.col("city").isNotNull() & F.col("locality").isNotNull()
+    spread = freeze(counted.groupBy(F.col("restaurant_name").alias("name")).agg(F.sum("rows").alias("rows"), F.count_if(in_place).alias("places")), "names")
+    names = spread.select("name")
     length = F.length("name")
     short = names.where(length > 0).select("name", length.alias("length"), F.explode(F.sequence(F.lit(1), length)).alias("at"))
     rest = F.concat(F.expr("substring(name, 1, at - 1)"), F.expr("substring(name, at + 1)"))
-    short = short.select("name", "length", "at", F.xxhash64(rest).alias("rest"))
+    # By estimate these lists are as small as the names; the hint keeps them from being broadcast.
+    short = short.select("name", "length", "at", F.xxhash64(rest).alias("rest")).hint("merge")
     other = short.withColumnRenamed("name", "other_name")
     replaced = short.join(other, ["length", "at", "rest"]).select("name", "other_name")
     whole = names.select(F.col("name").alias("other_name"), length.alias("shorter"), F.xxhash64("name").alias("rest"))
@@ -76,8 +83,6 @@ def one_typo_apart(rows: DataFrame) -> DataFrame:
     both = replaced.where("name < other_name").unionByName(deleted.select(F.least("name", "other_name").alias("name"), F.greatest("name", "other_name").alias("other_name")))
     pairs = both.where(F.levenshtein("name", "other_name", 1) == 1).distinct()
 
-    places = rows.select("restaurant_name", "city", "locality").dropna().distinct()
-    spread = names.join(places.groupBy(F.col("restaurant_name").alias("name")).agg(F.count(F.lit(1)).alias("places")), "name", "left").fillna(0, ["places"])
     known = pairs.join(spread, "name").withColumnsRenamed({"rows": "name_rows", "places": "name_places"})
     known = known.join(spread.withColumnsRenamed({"name": "other_name", "rows": "other_rows"}), "other_name")
     # The name with fewer places is looked up at those of the other.
