@@ -1,8 +1,8 @@
 """How outlets stood over time: weekly standings, versions, and what was known at a landing.
 
 An outlet is one ``(restaurant_name, city, locality)``, compared exactly; rows missing any
-of the three are left out.  Rows are reduced to one per outlet and week, capture or landing
-before any window runs, so an outlet with very many rows does not fill a task.
+of the three are left out.  Windows run over the rows of one outlet at a time, for most
+questions reduced to one per week, capture or landing before; a task holds all of an outlet's.
 """
 
 from __future__ import annotations

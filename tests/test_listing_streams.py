@@ -66,7 +66,10 @@ def test_the_watermark_moves_with_files_not_batches(spark, listings, scratch_dir
 
 
 def test_captures_of_one_batch_come_from_their_first_file(spark, listings, scratch_dir):
-    assert _batches(ST.dedupe_captures(listings(), f"{scratch_dir}/ck", f"{scratch_dir}/t")) == 1
+    query = ST.dedupe_captures(listings(), f"{scratch_dir}/ck", f"{scratch_dir}/t")
+    assert _batches(query) == 1
+    # Counting the stored keys would cost a lookup for each.
+    assert all(s.numRowsTotal == 0 for p in query.recentProgress for s in p.stateOperators)
     got = {(r.source_file, r.line_no) for r in spark.read.parquet(f"{scratch_dir}/t").collect()}
     assert got == {(r[0], r[1]) for rows in FILES for r in rows} - {("b.csv", 3)}
 

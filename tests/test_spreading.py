@@ -13,6 +13,7 @@ from starloom.jobs import star_jobs as S
 from starloom.jobs import warehouse_jobs as W
 from starloom.operators import numbering, spreading
 from starloom.operators.numbering import dense_number
+from starloom.plans.outlet_periods import outlet_versions
 from starloom.sources import csv_files
 from starloom.sources.csv_files import ingest_csv_files
 from starloom.sources.listings import listing_rows
@@ -133,3 +134,16 @@ def test_filling_attributes_moves_every_row_once(spark, listings):
     filled = L.fill_missing_attributes(spark, listings)
     assert _shuffles(filled) == 2  # rows with an outlet, and the others
     assert sorted(r.line_no for r in filled.collect()) == list(range(600))
+
+
+def test_versions_begin_where_an_attribute_appears_or_goes(spark):
+    at = lambda day: dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc)
+    row = lambda i, name, day, stars: ("a.csv", i, name, "Delhi", "Park", at(day), "Cafe", "No", "Yes", stars, None)
+    rows = [row(1, "A", 1, None), row(2, "A", 2, None), row(3, "A", 3, 4.0), row(4, "A", 4, 4.0), row(5, "A", 5, None), row(6, "B", 5, None)]
+    columns = (
+        "source_file string, line_no bigint, restaurant_name string, city string, locality string, scraped_at timestamp, cuisines string, "
+        "has_table_booking string, has_online_delivery string, rating_stars_out_of_5 double, rating_in_text string"
+    )
+    got = outlet_versions(spark.createDataFrame(rows, columns)).orderBy("outlet_version_id")
+    days = got.selectExpr("outlet_version_id", "restaurant_name", "day(valid_from)", "day(valid_to)").collect()
+    assert [tuple(r) for r in days] == [(1, "A", 1, 3), (2, "A", 3, 5), (3, "A", 5, None), (4, "B", 5, None)]
