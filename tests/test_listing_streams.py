@@ -74,6 +74,24 @@ def test_captures_of_one_batch_come_from_their_first_file(spark, listings, scrat
     assert got == {(r[0], r[1]) for rows in FILES for r in rows} - {("b.csv", 3)}
 
 
+def _stores(query) -> set[int]:
+    query.awaitTermination()
+    return {s.numStateStoreInstances for p in query.recentProgress for s in p.stateOperators}
+
+
+@pytest.fixture()
+def two_parts(spark, monkeypatch):
+    """A full micro-batch fills two parts of a shuffle."""
+    monkeypatch.setattr(ST, "BATCH_BYTES", 2 * ST.BYTES_PER_PART)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    yield
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_dedupe_keeps_no_more_stores_than_a_batch_fills(listings, scratch_dir, two_parts):
+    assert _stores(ST.dedupe_captures(listings(), f"{scratch_dir}/ck", f"{scratch_dir}/t")) == {2}
+
+
 def test_ingest_takes_all_landed_files_at_once(spark, scratch_dir):
     landed = dt.datetime(2026, 3, 1, tzinfo=UTC)
     files = [[(f"{i}.csv", 1, "header", landed), (f"{i}.csv", 2, f"Name {i},Delhi", landed)] for i in range(3)]
