@@ -108,3 +108,7 @@ def test_latest_state_takes_all_landed_files_at_once(spark, listings, scratch_di
     assert _batches(ST.latest_outlet_state(listings(), f"{scratch_dir}/ck", f"{scratch_dir}/t")) == 1
     got = {r.restaurant_name: (r.source_file, r.line_no) for r in ST.latest_state_table(spark, f"{scratch_dir}/t").collect()}
     assert got == {"A": ("b.csv", 2), "B": ("b.csv", 3), "C": ("c.csv", 2)}
+
+
+def test_latest_state_keeps_no_more_stores_than_a_batch_fills(listings, scratch_dir, two_parts):
+    assert _stores(ST.latest_outlet_state(listings(), f"{scratch_dir}/ck", f"{scratch_dir}/t")) == {2}
