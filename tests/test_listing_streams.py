@@ -112,3 +112,10 @@ def test_latest_state_takes_all_landed_files_at_once(spark, listings, scratch_di
 
 def test_latest_state_keeps_no_more_stores_than_a_batch_fills(listings, scratch_dir, two_parts):
     assert _stores(ST.latest_outlet_state(listings(), f"{scratch_dir}/ck", f"{scratch_dir}/t")) == {2}
+
+
+def test_ingest_keeps_no_more_stores_than_a_batch_fills(spark, scratch_dir, two_parts):
+    line = ("a.csv", 2, "Name,Delhi", dt.datetime(2026, 3, 1, tzinfo=UTC))
+    _land(spark, f"{scratch_dir}/landed", [[line]], "file_name string, line_no bigint, line string, landed_at timestamp")
+    stream = ST.file_stream(spark, f"{scratch_dir}/landed/*", spark.read.parquet(f"{scratch_dir}/landed/0").schema)
+    assert _stores(ST.ingest_files(stream, f"{scratch_dir}/ck", f"{scratch_dir}/t")) == {2}
