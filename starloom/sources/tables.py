@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.numbering import freeze
+from starloom.operators.spreading import spread
 from starloom.sources.files import full_name, names_in, path_exists, read_text, write_text
 from starloom.sources.versions import Buckets, replace_tables
 
@@ -210,7 +211,7 @@ def upsert_latest(
     merged = updates
     if _has_rows(spark, table):
         current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-        merged = freeze(best(current.drop(BUCKET).unionByName(updates)), "upsert")
+        merged = freeze(best(spread(current.drop(BUCKET).unionByName(updates), key)), "upsert")
     (
         merged.select("*", bucket).hint("rebalance", BUCKET)  # a large bucket is written by several tasks
         .write.mode("overwrite")

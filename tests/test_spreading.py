@@ -15,6 +15,7 @@ from starloom.operators import numbering, spreading
 from starloom.operators.numbering import dense_number
 from starloom.plans.outlet_periods import outlet_versions
 from starloom.sources import csv_files
+from starloom.sources import tables as upserts
 from starloom.sources.csv_files import ingest_csv_files
 from starloom.sources.listings import listing_rows
 
@@ -76,6 +77,23 @@ def test_latest_captures_of_a_large_table(spark, tables):
     assert sorted(r.votes for r in got) == list(range(550, 600))
 
 
+def test_upserts_into_a_large_table_are_merged_in_many_parts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "BYTES_PER_PART", 200)
+    merged, freeze = {}, upserts.freeze
+
+    def counting(df, label="frozen"):
+        merged[label] = _parts(spark, df)
+        return freeze(df, label)
+
+    monkeypatch.setattr(upserts, "freeze", counting)
+    rows = spark.range(60).selectExpr("id AS k", "1 AS t")
+    upserts.upsert_latest(rows, f"{scratch_dir}/t", ["k"], F.col("t"))
+    upserts.upsert_latest(rows.where("k < 20").withColumn("t", F.col("k").cast("int") % 3), f"{scratch_dir}/t", ["k"], F.col("t"))
+    assert merged["upsert"]
+    got = {r.k: r.t for r in upserts.read_upserted(spark, f"{scratch_dir}/t").collect()}
+    assert got == {k: 2 if k < 20 and k % 3 == 2 else 1 for k in range(60)}
+
+
 def _shuffles(df) -> int:
     return len(re.findall(r"(?<!Broadcast)Exchange (?:hash|range|Single)", df._jdf.queryExecution().executedPlan().toString()))
 
