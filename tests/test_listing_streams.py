@@ -114,6 +114,31 @@ def test_latest_state_keeps_no_more_stores_than_a_batch_fills(listings, scratch_
     assert _stores(ST.latest_outlet_state(listings(), f"{scratch_dir}/ck", f"{scratch_dir}/t")) == {2}
 
 
+@pytest.fixture()
+def many_parts(spark):
+    """The session shuffles into far more parts than it can run tasks at once."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_latest_state_keeps_a_store_for_every_task_that_runs_at_once(spark, listings, scratch_dir, many_parts):
+    expected = max(4, spark.sparkContext.defaultParallelism)
+    assert _stores(ST.latest_outlet_state(listings(), f"{scratch_dir}/ck", f"{scratch_dir}/t")) == {expected}
+
+
+def test_ingest_remembers_line_keys_in_a_store_for_every_task(spark, scratch_dir, many_parts):
+    landed = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    long_line = ("a.csv", 2, "Name," + "x" * 100_000, landed)
+    _land(spark, f"{scratch_dir}/landed", [[long_line, long_line]], "file_name string, line_no bigint, line string, landed_at timestamp")
+    stream = ST.file_stream(spark, f"{scratch_dir}/landed/*", spark.read.parquet(f"{scratch_dir}/landed/0").schema)
+    query = ST.ingest_files(stream, f"{scratch_dir}/ck", f"{scratch_dir}/t")
+    assert _stores(query) == {max(4, spark.sparkContext.defaultParallelism)}
+    assert sum(s.customMetrics["rocksdbTotalBytesWritten"] for p in query.recentProgress for s in p.stateOperators) < 10_000
+    assert spark.read.parquet(f"{scratch_dir}/t").count() == 1
+
+
 def test_ingest_keeps_no_more_stores_than_a_batch_fills(spark, scratch_dir, two_parts):
     line = ("a.csv", 2, "Name,Delhi", dt.datetime(2026, 3, 1, tzinfo=UTC))
     _land(spark, f"{scratch_dir}/landed", [[line]], "file_name string, line_no bigint, line string, landed_at timestamp")
