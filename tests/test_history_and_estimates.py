@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.jobs import listing_jobs as L
 from starloom.jobs import star_jobs as S
+from starloom.jobs import model_jobs
 from starloom.jobs.model_jobs import rating_from_attributes_model
 from starloom.plans import history
 from starloom.sources.tables import read_upserted
@@ -204,3 +206,21 @@ def test_rating_model_beats_city_mean(spark, medium_dir, scratch_dir):
     model = math.sqrt(sum((truth[k][0] - v) ** 2 for k, v in predicted.items()) / len(predicted))
     baseline = math.sqrt(sum((y - b) ** 2 for y, b in truth.values()) / len(truth))
     assert model <= 0.95 * baseline
+
+
+def test_the_rating_model_is_trained_on_parts_of_bounded_size(spark, scratch_dir, monkeypatch):
+    class Trained(Exception):
+        pass
+
+    class Watcher:
+        def fit(self, train):
+            raise Trained(train.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first())
+
+    monkeypatch.setattr(model_jobs, "ROWS_PER_PART", 50)
+    monkeypatch.setattr(model_jobs, "rating_pipeline", Watcher)
+    columns = [F.lit("x").alias(c) for c in model_jobs.CATEGORICAL] + [F.lit(1).alias(c) for c in model_jobs.NUMERIC]
+    rows = spark.range(2000).coalesce(1).select(F.lit("a.csv").alias("source_file"), F.col("id").alias("line_no"), *columns, F.lit(3.5).alias(model_jobs.LABEL))
+    with pytest.raises(Trained) as seen:
+        model_jobs.train_and_score(rows, f"{scratch_dir}/model")
+    total, largest = seen.value.args[0]
+    assert total == 1000 and largest <= 2 * 50
